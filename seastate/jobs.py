@@ -9,8 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seastate.plans import accuracy, marts, silver
+from seastate.plans import (
+    accuracy, bronze_audit, checks, conditions, forecast_analysis, marts, silver, sites,
+)
 from seastate.sources.tables import read_table
+from seastate.storage import new_run_dir
+
+# Load time up to which ``silver_as_of`` rebuilds silver by default.
+DEFAULT_AS_OF = "2026-01-01 00:00:00"
 
 
 # --- Layers shared by many jobs -------------------------------------------------
@@ -128,3 +134,198 @@ def accuracy_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_bias_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per forecast day, a least-squares line from forecast to observed height."""
     return accuracy.forecast_bias_correction(accuracy_pairs(spark, data_dir))
+
+
+# --- Sea-state analytics --------------------------------------------------------
+
+def daily_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sea state per station on the Los Angeles calendar day."""
+    return conditions.daily_conditions(conditions_mart(spark, data_dir))
+
+
+def hourly_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly sea state per station on the UTC hour."""
+    return conditions.hourly_conditions(conditions_mart(spark, data_dir))
+
+
+def monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wave-height climatology per station and calendar month."""
+    return conditions.monthly_climatology(conditions_mart(spark, data_dir))
+
+
+def swell_direction_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations per swell compass point per station."""
+    return conditions.swell_direction_histogram(conditions_mart(spark, data_dir))
+
+
+def steepness_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steepness classes per station and month."""
+    return conditions.steepness_mix_by_month(conditions_mart(spark, data_dir))
+
+
+def rolling_wave_height_24h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 24-hour mean wave height at every observation."""
+    return conditions.rolling_wave_height_24h(conditions_mart(spark, data_dir))
+
+
+def big_wave_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of observations at or above 4 m with gaps of at most 90 minutes."""
+    return conditions.big_wave_events(conditions_mart(spark, data_dir))
+
+
+def top_wave_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three highest-wave UTC days per station."""
+    return conditions.top_wave_days(conditions_mart(spark, data_dir))
+
+
+def conditions_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and mean wave height by zone and station with subtotals."""
+    return conditions.conditions_rollup(conditions_mart(spark, data_dir),
+                                        read_table(spark, data_dir, "stations"))
+
+
+def station_wave_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations ranked by mean wave height within each month."""
+    return conditions.station_wave_rank(conditions_mart(spark, data_dir))
+
+
+def wave_height_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate wave-height percentiles per station."""
+    return conditions.wave_height_percentiles(conditions_mart(spark, data_dir))
+
+
+def wave_height_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations over three standard deviations from their station-month mean."""
+    return conditions.wave_height_anomalies(conditions_mart(spark, data_dir))
+
+
+def hourly_series_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free hourly wave-height series with interpolated hours flagged."""
+    return conditions.hourly_series_filled(
+        conditions.hourly_conditions(conditions_mart(spark, data_dir)))
+
+
+def distinct_observation_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and estimated distinct observed hours per station, from bronze."""
+    return conditions.distinct_observation_hours(
+        read_table(spark, data_dir, "raw_buoy_observations"))
+
+
+# --- Forecast evolution -----------------------------------------------------------
+
+def latest_forecast_per_valid_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest forecast issued no later than each location's valid hour."""
+    return forecast_analysis.latest_forecast_per_valid_hour(silver_forecasts(spark, data_dir))
+
+
+def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each valid hour's forecast from one issue to the next."""
+    return forecast_analysis.forecast_revisions(silver_forecasts(spark, data_dir))
+
+
+def forecast_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of the issues made for one location and valid hour."""
+    return forecast_analysis.forecast_spread(silver_forecasts(spark, data_dir))
+
+
+def forecast_issue_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct issues per forecast location and UTC day."""
+    return forecast_analysis.forecast_issue_cadence(silver_forecasts(spark, data_dir))
+
+
+# --- Bronze audits and sites -----------------------------------------------------
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows per table, source file and load, with table totals."""
+    return bronze_audit.load_audit(read_table(spark, data_dir, "raw_buoy_observations"),
+                                   read_table(spark, data_dir, "raw_marine_forecasts"))
+
+
+def duplicate_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated and conflicting bronze keys per station."""
+    return bronze_audit.duplicate_load_report(
+        read_table(spark, data_dir, "raw_buoy_observations"))
+
+
+def observation_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations whose loaded versions disagree, with the changed measures."""
+    return bronze_audit.observation_corrections(
+        read_table(spark, data_dir, "raw_buoy_observations"))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load delay buckets per station."""
+    return bronze_audit.late_arrival_report(
+        read_table(spark, data_dir, "raw_buoy_observations"))
+
+
+def station_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest observation and load per station, and hours since, at the last load."""
+    return bronze_audit.station_freshness(
+        read_table(spark, data_dir, "raw_buoy_observations"),
+        read_table(spark, data_dir, "stations"))
+
+
+def sensor_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of NULLs per station and measure in silver observations."""
+    return bronze_audit.sensor_null_rates(silver_observations(spark, data_dir))
+
+
+def observation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting gaps longer than two hours per station."""
+    return bronze_audit.observation_gaps(silver_observations(spark, data_dir))
+
+
+def silver_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver observations as they stood at the start of 2026."""
+    return silver.observations_as_of(read_table(spark, data_dir, "raw_buoy_observations"),
+                                     DEFAULT_AS_OF)
+
+
+def nearest_forecast_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest forecast location of every station by great-circle distance."""
+    return sites.nearest_forecast_location(read_table(spark, data_dir, "stations"),
+                                           read_table(spark, data_dir, "raw_marine_forecasts"))
+
+
+def unmatched_forecast_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast locations that match no station exactly."""
+    return sites.unmatched_forecast_locations(
+        read_table(spark, data_dir, "raw_marine_forecasts"),
+        read_table(spark, data_dir, "stations"))
+
+
+def stations_without_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations with no forecast at their exact coordinates."""
+    return sites.stations_without_forecasts(
+        read_table(spark, data_dir, "stations"),
+        read_table(spark, data_dir, "raw_buoy_observations"),
+        read_table(spark, data_dir, "raw_marine_forecasts"))
+
+
+# --- Data checks ---------------------------------------------------------------------
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of the silver key columns."""
+    return checks.check_not_null(silver_observations(spark, data_dir),
+                                 silver_forecasts(spark, data_dir))
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unexpected steepness values in silver observations."""
+    return checks.check_accepted_values(silver_observations(spark, data_dir))
+
+
+def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duplicated keys on silver and bronze for both models."""
+    raw_obs = read_table(spark, data_dir, "raw_buoy_observations")
+    raw_fc = read_table(spark, data_dir, "raw_marine_forecasts")
+    return checks.check_unique_key(raw_obs, raw_fc, silver.latest_observations(raw_obs),
+                                   silver.latest_forecasts(raw_fc))
+
+
+def quality_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven silver tests as one run; violating rows are stored for inspection."""
+    return checks.quality_test_run(silver_observations(spark, data_dir),
+                                   silver_forecasts(spark, data_dir),
+                                   new_run_dir(spark, "quality_test_run"))

@@ -60,3 +60,10 @@ FROM (
   FROM raw_marine_forecasts) ranked
 WHERE rn = 1
 """
+
+
+def observations_as_of_sql(load_time: str) -> str:
+    """``LATEST_OBSERVATIONS_SQL`` restricted to rows loaded by ``load_time``."""
+    return LATEST_OBSERVATIONS_SQL.replace(
+        "FROM raw_buoy_observations)",
+        f"FROM raw_buoy_observations WHERE _loaded_at <= TIMESTAMP '{load_time}')")
