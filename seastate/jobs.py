@@ -10,11 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seastate.plans import (
-    accuracy, bronze_audit, checks, conditions, forecast_analysis, marts, silver, sites,
+    accuracy, bronze_audit, checks, conditions, forecast_analysis, marts, pipelines, silver,
+    sites,
 )
+from seastate.sources import buoy_text, forecast_json
 from seastate.sources.tables import read_table
 from seastate.storage import new_run_dir
 
+# Load stamp given to rows that the load jobs append to bronze.
+DEFAULT_LOAD_TIME = "2026-04-02 00:00:00"
+
 # Load time up to which ``silver_as_of`` rebuilds silver by default.
 DEFAULT_AS_OF = "2026-01-01 00:00:00"
 
@@ -329,3 +334,74 @@ def quality_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.quality_test_run(silver_observations(spark, data_dir),
                                    silver_forecasts(spark, data_dir),
                                    new_run_dir(spark, "quality_test_run"))
+
+
+# --- Ingest and loads ------------------------------------------------------------
+
+def buoy_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse landed text payloads; store rejects, per-pull snapshots and counts."""
+    return pipelines.ingest_buoy_feeds(read_table(spark, data_dir, "buoy_feeds"),
+                                       new_run_dir(spark, "buoy_feed_ingest"))
+
+
+def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed text payloads and lines the buoy ingest cannot use, with reasons."""
+    payloads = buoy_text.dedupe_payloads(read_table(spark, data_dir, "buoy_feeds"))
+    return buoy_text.feed_rejects(buoy_text.parse_feed_lines(payloads))
+
+
+def feed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted met and wave lines and merged rows per pull."""
+    feeds = read_table(spark, data_dir, "buoy_feeds")
+    parsed = buoy_text.parse_feed_lines(buoy_text.dedupe_payloads(feeds))
+    return buoy_text.pull_row_counts(feeds.select("station_id", "pulled_at"), parsed,
+                                     buoy_text.merge_feeds(parsed))
+
+
+def feed_header_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header layouts per station and feed with first and last use."""
+    return buoy_text.header_variants(read_table(spark, data_dir, "buoy_feeds"))
+
+
+def forecast_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten landed forecast responses; store rejects and per-issue snapshots."""
+    return pipelines.ingest_forecast_pulls(read_table(spark, data_dir, "forecast_pulls"),
+                                           new_run_dir(spark, "forecast_feed_ingest"))
+
+
+def forecast_pull_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed forecast pulls that cannot be flattened, with reasons."""
+    return forecast_json.pull_rejects(read_table(spark, data_dir, "forecast_pulls"))
+
+
+def buoy_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append landed observation snapshot rows to a bronze table."""
+    warehouse = new_run_dir(spark, "buoy_snapshot_load")
+    return pipelines.load_observation_snapshot_rows(
+        read_table(spark, data_dir, "buoy_snapshots"), warehouse, DEFAULT_LOAD_TIME)
+
+
+def forecast_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append landed forecast snapshot rows to a bronze table."""
+    warehouse = new_run_dir(spark, "forecast_snapshot_load")
+    return pipelines.load_forecast_snapshot_rows(
+        read_table(spark, data_dir, "forecast_snapshots"), warehouse, DEFAULT_LOAD_TIME)
+
+
+def transform_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild silver, marts and views from bronze, run the checks, return accuracy."""
+    acc, _ = pipelines.transform_refresh(
+        read_table(spark, data_dir, "raw_buoy_observations"),
+        read_table(spark, data_dir, "raw_marine_forecasts"),
+        read_table(spark, data_dir, "stations"), new_run_dir(spark, "transform_refresh"))
+    return acc
+
+
+def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest feeds, load snapshots into bronze, rebuild everything, run the checks."""
+    tables = [read_table(spark, data_dir, name) for name in (
+        "buoy_feeds", "forecast_pulls", "buoy_snapshots", "forecast_snapshots",
+        "raw_buoy_observations", "raw_marine_forecasts", "stations")]
+    return pipelines.scheduled_refresh(
+        *tables,
+        new_run_dir(spark, "scheduled_refresh"), DEFAULT_LOAD_TIME)
