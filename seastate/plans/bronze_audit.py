@@ -222,3 +222,9 @@ FROM (SELECT station_id, "timestamp",
 WHERE "timestamp" - prev > INTERVAL 120 MINUTE
 """
 
+
+HOURLY_LOAD_STATS_SQL = """
+SELECT station_id, date_trunc('hour', "timestamp") AS hour, count(*) AS rows_loaded,
+  count(DISTINCT "timestamp") AS distinct_times, max(_loaded_at) AS last_loaded_at
+FROM raw_buoy_observations WHERE "timestamp" IS NOT NULL GROUP BY 1, 2
+"""

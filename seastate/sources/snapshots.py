@@ -69,31 +69,28 @@ def _footer_layouts(batches: Iterator[pd.DataFrame], wanted: tuple[str, ...]
         yield pd.DataFrame({"path": batch["path"], "layout": layouts})
 
 
-def snapshot_layouts(spark: SparkSession, folder: str, glob: str,
-                     wanted: tuple[str, ...]) -> DataFrame:
-    """``(path, layout)`` for every file in ``folder`` matching ``glob``.
-
-    Files are listed by the binary-file source without reading their
-    contents (the content column is pruned), and footers are read inside
-    tasks, so listing scales with the cluster rather than the driver.
-    """
+def read_snapshot_files(spark: SparkSession, folder: str, glob: str,
+                        target: T.StructType) -> DataFrame:
+    """All rows of the snapshot files in ``folder`` matching ``glob``, conformed
+    to ``target`` (see ``read_snapshot_paths``). No matching file gives zero rows."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .load(folder).select("path"))
-    return files.mapInPandas(lambda it: _footer_layouts(it, wanted),
-                             "path string, layout string")
+    return read_snapshot_paths(spark, files, target)
 
 
-def read_snapshot_files(spark: SparkSession, folder: str, glob: str,
+def read_snapshot_paths(spark: SparkSession, files: DataFrame,
                         target: T.StructType) -> DataFrame:
-    """All rows of the matching snapshot files, conformed to ``target``.
+    """All rows of the snapshot files listed in ``files.path``, conformed to ``target``.
 
     Columns absent from a file are NULL, extra ones are dropped, and each
     file's own types are cast to ``target``'s. ``_source_file`` is the file
-    name and ``_source_row`` the row's position in its file. A folder with
-    no matching file gives zero rows.
+    name and ``_source_row`` the row's position in its file. Footers are
+    read inside tasks; only the distinct layouts and their file lists reach
+    the driver, which is what it needs to plan one scan per layout.
     """
     wanted = tuple(f.name for f in target.fields)
-    groups = (snapshot_layouts(spark, folder, glob, wanted)
+    groups = (files.mapInPandas(lambda it: _footer_layouts(it, wanted),
+                                "path string, layout string")
               .groupBy("layout").agg(F.collect_list("path").alias("paths")).collect())
     parts = []
     for g in groups:
@@ -166,16 +163,22 @@ def forecast_bronze_rows(snap: DataFrame, load_time) -> DataFrame:
         "_source_file", F.col("_source_row").cast("bigint").alias("_source_row"))
 
 
+# Column layout of a landed snapshot file (station and pull time are in its name).
+OBSERVATION_FILE_LAYOUT = T.StructType(
+    [f for f in BUOY_SNAPSHOTS.fields if f.name != "source_file"])
+FORECAST_FILE_LAYOUT = T.StructType(
+    [f for f in FORECAST_SNAPSHOTS.fields if f.name != "source_file"])
+
+
 def read_observation_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Landed ``buoy_*.parquet`` files, conformed to the snapshot layout."""
-    target = T.StructType([f for f in BUOY_SNAPSHOTS.fields if f.name != "source_file"])
-    return read_snapshot_files(spark, folder, OBSERVATION_SNAPSHOT_GLOB, target)
+    return read_snapshot_files(spark, folder, OBSERVATION_SNAPSHOT_GLOB,
+                               OBSERVATION_FILE_LAYOUT)
 
 
 def read_forecast_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Landed ``marine_*.parquet`` files, conformed to the snapshot layout."""
-    target = T.StructType([f for f in FORECAST_SNAPSHOTS.fields if f.name != "source_file"])
-    return read_snapshot_files(spark, folder, FORECAST_SNAPSHOT_GLOB, target)
+    return read_snapshot_files(spark, folder, FORECAST_SNAPSHOT_GLOB, FORECAST_FILE_LAYOUT)
 
 
 # --- Snapshots written by this package's own ingest --------------------------------

@@ -1,0 +1,62 @@
+"""A stored table that changes only by whole, committed versions.
+
+Each merge writes a complete new version folder; only after that write has
+succeeded is the version number appended to the table's commit log. Readers
+take the newest logged version, so a merge that fails part-way leaves the
+table exactly as it was, and an executor lost mid-write costs a retry, not
+a corrupt table.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType()),
+                            T.StructField("rows", T.LongType())])
+
+
+class VersionedTable:
+    """A Parquet table at ``path`` with committed versions ``v=<n>``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
+                 partition_by: tuple[str, ...] = ()):
+        self.spark, self.path, self.schema = spark, path, schema
+        self.partition_by = partition_by
+        self.log_path = os.path.join(path, "commits")
+
+    def _version_path(self, version: int) -> str:
+        return os.path.join(self.path, "versions", f"v={version:012d}")
+
+    def current_version(self) -> int:
+        """Newest committed version; 0 when nothing was committed yet."""
+        try:
+            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
+        except AnalysisException:
+            return 0
+        latest = log.agg(F.max("version")).first()[0]
+        return int(latest or 0)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table at ``version`` (default: the newest committed one)."""
+        v = self.current_version() if version is None else version
+        if v == 0:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._version_path(v))
+
+    def commit(self, df: DataFrame) -> int:
+        """Write ``df`` as the next version and log it; returns the new version."""
+        v = self.current_version() + 1
+        target = self._version_path(v)
+        writer = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.mode("overwrite").parquet(target)
+        rows = self.spark.read.schema(self.schema).parquet(target).count()
+        (self.spark.createDataFrame([(v, rows)], _LOG_SCHEMA)
+         .write.mode("append").parquet(self.log_path))
+        return v
