@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seastate.plans import (
-    accuracy, bronze_audit, checks, conditions, forecast_analysis, marts, pipelines, silver,
-    sites,
+    accuracy, bronze_audit, checks, conditions, forecast_analysis, marts, models, pipelines,
+    silver, sites,
 )
 from seastate.sources import buoy_text, forecast_json
 from seastate.sources.tables import read_table
@@ -405,3 +405,17 @@ def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipelines.scheduled_refresh(
         *tables,
         new_run_dir(spark, "scheduled_refresh"), DEFAULT_LOAD_TIME)
+
+
+# --- Models ------------------------------------------------------------------------
+
+def station_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations grouped by their monthly wave climate with k-means."""
+    return models.station_climate_clusters(conditions_mart(spark, data_dir))
+
+
+def wave_height_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-hour wave-height model scored on held-out recent hours."""
+    return models.wave_height_nowcast(conditions_mart(spark, data_dir),
+                                      silver_forecasts(spark, data_dir),
+                                      read_table(spark, data_dir, "stations"))

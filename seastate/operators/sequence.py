@@ -52,14 +52,14 @@ def with_neighbour(df: DataFrame, by: Sequence[str], time_col: str, values: Sequ
 def running_count(df: DataFrame, by: Sequence[str], time_col: str, flag: str,
                   out: str) -> DataFrame:
     """Add ``out``: how many rows of the same key up to and including this one, in
-    ``time_col`` order, have ``flag`` true.
+    ``time_col`` order, have ``flag`` true (NULL counts as false).
 
     Counts are taken per (key, day) and offset by the totals of earlier days,
     which come from a one-row-per-(key, day) summary.
     """
     by = list(by)
     d = df.withColumn("_day", F.col(time_col).cast("date")).withColumn(
-        "_f", F.col(flag).cast("long"))
+        "_f", F.coalesce(F.col(flag).cast("long"), F.lit(0)))
     w_in = (Window.partitionBy(*by, "_day").orderBy(time_col)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     d = d.withColumn("_local", F.sum("_f").over(w_in))
