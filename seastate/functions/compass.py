@@ -21,8 +21,8 @@ def degrees_to_compass(deg: Column | str) -> Column:
     """
     d = F.col(deg) if isinstance(deg, str) else deg
     half = WEDGE_DEGREES / 2
-    expr = F.when(d.isNull(), F.lit(None).cast("string"))
+    # Wedges are tested in order, so each arm needs only its upper edge.
+    expr = F.when(d.isNull(), F.lit(None).cast("string")).when(d < half, COMPASS_POINTS[0])
     for i, label in enumerate(COMPASS_POINTS[1:], start=1):
-        lo = half + (i - 1) * WEDGE_DEGREES
-        expr = expr.when((d >= lo) & (d < lo + WEDGE_DEGREES), F.lit(label))
+        expr = expr.when(d < half + i * WEDGE_DEGREES, F.lit(label))
     return expr.otherwise(F.lit(COMPASS_POINTS[0]))

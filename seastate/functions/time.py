@@ -61,24 +61,31 @@ def epoch_micros(ts: Column | str) -> Column:
 
     ``timestamp_diff`` and casts to ``TIMESTAMP`` read naive times in the
     session zone, which shifts differences that span a daylight-saving
-    change. Rebuilding the instant from its fields in UTC does not.
+    change. Whole days (a date cast and ``datediff``) plus the clock fields
+    are pure arithmetic on the wall-clock value.
     """
     ts = _col(ts)
-    instant = F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
-                               F.minute(ts), F.extract(F.lit("SECOND"), ts), F.lit("UTC"))
-    return F.unix_micros(instant)
+    days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    micros = (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    return (days * (24 * MICROS_PER_HOUR) + F.hour(ts).cast("long") * MICROS_PER_HOUR
+            + F.minute(ts).cast("long") * MICROS_PER_MINUTE + micros)
 
 
 def _whole_units(start: Column | str, end: Column | str, unit_micros: int) -> Column:
-    return F.floor((epoch_micros(end) - epoch_micros(start)) / F.lit(unit_micros))
+    diff = epoch_micros(end) - epoch_micros(start)
+    # Floor division on whole numbers: exact, unlike a double quotient.
+    return ((diff - F.pmod(diff, F.lit(unit_micros))) / F.lit(unit_micros)).cast("long")
 
 
 def lead_hours(issued: Column | str, valid: Column | str) -> Column:
     """Hour boundaries crossed from ``issued`` to ``valid`` (negative when earlier).
 
-    10:59 to 11:00 is one hour; both ends are floored before counting.
+    10:59 to 11:00 is one hour: whole days between the two dates times 24,
+    plus the difference of the hour fields, so minutes never matter.
     """
-    return _whole_units(hour_floor(issued), hour_floor(valid), MICROS_PER_HOUR)
+    i, v = _col(issued), _col(valid)
+    return (F.datediff(v.cast("date"), i.cast("date")).cast("long") * 24
+            + F.hour(v).cast("long") - F.hour(i).cast("long"))
 
 
 def minutes_between(start: Column | str, end: Column | str) -> Column:

@@ -9,7 +9,7 @@ from seastate.functions import epoch_micros, hours_between
 from seastate.functions.time import MICROS_PER_HOUR
 from seastate.operators.sequence import with_neighbour
 from seastate.plans.silver import LATEST_OBSERVATIONS_SQL
-from seastate.schemas import OBSERVATION_MEASURES
+from seastate.schemas import OBSERVATION_MEASURES, OBSERVATION_TEXT_MEASURES
 
 
 def load_audit(raw_obs: DataFrame, raw_fc: DataFrame) -> DataFrame:
@@ -29,20 +29,22 @@ def load_audit(raw_obs: DataFrame, raw_fc: DataFrame) -> DataFrame:
         per_table(raw_fc, "raw_marine_forecasts"))
 
 
-def _measures_tuple() -> F.Column:
-    return F.struct(*[F.col(m) for m in OBSERVATION_MEASURES])
+def _versions(raw_obs: DataFrame) -> DataFrame:
+    """Distinct measure tuples per (station, time) with how many bronze rows hold each.
 
+    Grouping on the key plus all twenty measures is a hash aggregation whose
+    map-side partial step already collapses exact reloads, which are most of
+    the repetition in bronze, before anything is shuffled.
+    """
+    return (raw_obs.where(F.col("timestamp").isNotNull())
+            .groupBy("station_id", "timestamp", *OBSERVATION_MEASURES)
+            .agg(F.count(F.lit(1)).alias("_n")))
 
-def duplicate_load_report(raw_obs: DataFrame) -> DataFrame:
-    """Per station: rows, keys, keys loaded more than once, keys whose versions differ.
 
-    Two aggregations: per (station, timestamp) -- fine-grained, so a hot
-    station spreads across many tasks -- then per station over those keys.
-    """
-    keys = (raw_obs.where(F.col("timestamp").isNotNull())
-            .groupBy("station_id", "timestamp")
-            .agg(F.count(F.lit(1)).alias("_rows"),
-                 F.count_distinct(_measures_tuple()).alias("_versions")))
+def duplicate_load_report(raw_obs: DataFrame) -> DataFrame:
+    """Per station: rows, keys, keys loaded more than once, keys whose versions differ."""
+    keys = (_versions(raw_obs).groupBy("station_id", "timestamp")
+            .agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_versions")))
     return keys.groupBy("station_id").agg(
         F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("keys"),
         F.count(F.when(F.col("_rows") > 1, 1)).alias("repeated_keys"),
@@ -52,24 +54,27 @@ def duplicate_load_report(raw_obs: DataFrame) -> DataFrame:
 def observation_corrections(raw_obs: DataFrame) -> DataFrame:
     """Each (station, time) whose loaded versions disagree, and which measures changed.
 
-    A measure changed when it takes more than one value in the group, NULL
-    counting as a value of its own: its minimum and maximum differ, or some
-    but not all rows hold it. Those are plain aggregates, so the whole report
-    is one map-side-combined pass plus a single distinct count of versions.
+    Works on the distinct versions of each key (a handful), not on every
+    bronze copy. A numeric measure changed when its minimum and maximum
+    differ or only some versions hold it; a text measure changed when its
+    set of values, NULL included, has more than one element.
     """
-    per_measure = []
+    aggs = [F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions")]
     for m in OBSERVATION_MEASURES:
-        per_measure += [F.min(m).alias(f"_lo_{m}"), F.max(m).alias(f"_hi_{m}"),
-                        F.count(m).alias(f"_n_{m}")]
-    g = (raw_obs.where(F.col("timestamp").isNotNull())
-         .groupBy("station_id", "timestamp")
-         .agg(F.count(F.lit(1)).alias("rows"),
-              F.count_distinct(_measures_tuple()).alias("versions"),
-              *per_measure))
+        if m in OBSERVATION_TEXT_MEASURES:
+            # A one-field struct keeps NULL as a value of its own in the set.
+            aggs.append(F.size(F.collect_set(F.struct(F.col(m).alias("v")))).alias(f"_k_{m}"))
+        else:
+            aggs += [F.min(m).alias(f"_lo_{m}"), F.max(m).alias(f"_hi_{m}"),
+                     F.count(m).alias(f"_n_{m}")]
+    g = _versions(raw_obs).groupBy("station_id", "timestamp").agg(*aggs)
 
     def changed(m: str) -> F.Column:
+        if m in OBSERVATION_TEXT_MEASURES:
+            return F.col(f"_k_{m}") > 1
         n = F.col(f"_n_{m}")
-        return (F.col(f"_lo_{m}") != F.col(f"_hi_{m}")) | ((n > 0) & (n < F.col("rows")))
+        return ((F.col(f"_lo_{m}") != F.col(f"_hi_{m}"))
+                | ((n > 0) & (n < F.col("versions"))))
 
     names = F.array_sort(F.filter(
         F.array(*[F.when(changed(m), F.lit(m)) for m in OBSERVATION_MEASURES]),
