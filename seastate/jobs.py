@@ -131,6 +131,13 @@ def forecast_skill_vs_persistence(spark: SparkSession, data_dir: str) -> DataFra
                                                   conditions_mart(spark, data_dir))
 
 
+def forecast_skill_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast MAE against the persistence baseline per station and lead time."""
+    return accuracy.forecast_skill_vs_persistence(
+        accuracy_pairs(spark, data_dir), conditions_mart(spark, data_dir),
+        by=("station_id", "lead_time_hours"))
+
+
 def accuracy_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 100 seeded random accuracy pairs per lead time."""
     return accuracy.accuracy_stratified_sample(accuracy_pairs(spark, data_dir))
@@ -148,6 +155,12 @@ def daily_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return conditions.daily_conditions(conditions_mart(spark, data_dir))
 
 
+def daily_conditions_station_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sea state per station on its own local calendar day."""
+    return conditions.daily_conditions_station_zone(conditions_mart(spark, data_dir),
+                                                    read_table(spark, data_dir, "stations"))
+
+
 def hourly_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly sea state per station on the UTC hour."""
     return conditions.hourly_conditions(conditions_mart(spark, data_dir))

@@ -163,8 +163,10 @@ def forecast_asof_accuracy(forecasts: DataFrame, conditions: DataFrame,
         .alias("wave_height_error_m"))
 
 
-def forecast_skill_vs_persistence(pairs: DataFrame, conditions: DataFrame) -> DataFrame:
-    """Forecast error against a persistence baseline at each non-negative lead.
+def forecast_skill_vs_persistence(pairs: DataFrame, conditions: DataFrame,
+                                  by: tuple[str, ...] = ("lead_time_hours",)) -> DataFrame:
+    """Forecast error against a persistence baseline at each non-negative lead
+    (grouped by ``by``, for example per station and lead).
 
     The persistence value of a pair is the station's last non-NULL wave
     height observed at or before the issue time, found with a bucketed as-of
@@ -185,7 +187,7 @@ def forecast_skill_vs_persistence(pairs: DataFrame, conditions: DataFrame) -> Da
               .where(F.col("forecast_wave_height_m").isNotNull()
                      & F.col("observed_wave_height_m").isNotNull()
                      & F.col("persistence_m").isNotNull()))
-    agg = scored.groupBy("lead_time_hours").agg(
+    agg = scored.groupBy(*by).agg(
         F.count(F.lit(1)).alias("pairs"),
         exact_mean(F.col("wave_height_abs_error_m")).alias("mae_forecast_m"),
         exact_mean(F.abs(F.col("observed_wave_height_m") - F.col("persistence_m")))
@@ -336,6 +338,12 @@ FROM scored WHERE persistence_m IS NOT NULL
 GROUP BY lead_time_hours
 """
 
+FORECAST_SKILL_BY_SITE_SQL = FORECAST_SKILL_VS_PERSISTENCE_SQL.replace(
+    "SELECT p.lead_time_hours,", "SELECT p.station_id, p.lead_time_hours,").replace(
+    "SELECT lead_time_hours, count(*) AS pairs,",
+    "SELECT station_id, lead_time_hours, count(*) AS pairs,").replace(
+    "GROUP BY lead_time_hours", "GROUP BY station_id, lead_time_hours")
+
 FORECAST_BIAS_CORRECTION_SQL = ACCURACY_PAIRS_SQL + f""",
 g AS (
   SELECT CAST(floor(lead_time_hours / 24) AS INTEGER) AS lead_day, count(*) AS pairs,

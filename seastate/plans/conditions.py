@@ -37,6 +37,27 @@ def daily_conditions(conditions: DataFrame, zone: str = DEFAULT_LOCAL_ZONE) -> D
                  exact_mean(F.col("water_temp_c")).alias("mean_water_temp_c")))
 
 
+def daily_conditions_station_zone(conditions: DataFrame, stations: DataFrame,
+                                  fallback_zone: str = "UTC") -> DataFrame:
+    """Daily sea state on each station's own local calendar day.
+
+    The zone comes from the station registry (``fallback_zone`` when it is
+    missing or the station is unregistered); conversion takes the zone as a
+    column, so one pass serves stations in any number of zones.
+    """
+    zones = stations.select("station_id", "time_zone")
+    rows = (_timed(conditions).join(zones, "station_id", "left")
+            .withColumn("time_zone", F.coalesce(F.col("time_zone"), F.lit(fallback_zone))))
+    return (rows.withColumn("local_date",
+                            utc_to_local("timestamp", F.col("time_zone")).cast("date"))
+            .groupBy("station_id", "time_zone", "local_date")
+            .agg(F.count(F.lit(1)).alias("observations"),
+                 F.max("wave_height_m").alias("max_wave_height_m"),
+                 exact_mean(F.col("wave_height_m")).alias("mean_wave_height_m"),
+                 F.max("wind_speed_ms").alias("max_wind_speed_ms"),
+                 exact_mean(F.col("water_temp_c")).alias("mean_water_temp_c")))
+
+
 def hourly_conditions(conditions: DataFrame) -> DataFrame:
     """Per station and UTC hour: counts, mean wave and swell height, peak wind."""
     return (_timed(conditions).withColumn("hour", hour_floor("timestamp"))
@@ -237,6 +258,17 @@ SELECT station_id,
 FROM surf_conditions WHERE "timestamp" IS NOT NULL GROUP BY 1, 2
 """
 
+DAILY_CONDITIONS_STATION_ZONE_SQL = _SC + """
+SELECT c.station_id, coalesce(s.time_zone, 'UTC') AS time_zone,
+  CAST(timezone(coalesce(s.time_zone, 'UTC'), timezone('UTC', c."timestamp")) AS DATE)
+    AS local_date,
+  count(*) AS observations, max(wave_height_m) AS max_wave_height_m,
+  avg(wave_height_m) AS mean_wave_height_m, max(wind_speed_ms) AS max_wind_speed_ms,
+  avg(water_temp_c) AS mean_water_temp_c
+FROM surf_conditions c LEFT JOIN stations s ON s.station_id = c.station_id
+WHERE c."timestamp" IS NOT NULL GROUP BY 1, 2, 3
+"""
+
 HOURLY_CONDITIONS_SQL = _SC + """
 SELECT station_id, date_trunc('hour', "timestamp") AS hour, count(*) AS observations,
   avg(wave_height_m) AS mean_wave_height_m, avg(swell_height_m) AS mean_swell_height_m,

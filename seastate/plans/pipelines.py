@@ -112,11 +112,16 @@ def transform_refresh(raw_obs: DataFrame, raw_fc: DataFrame, stations: DataFrame
                       out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Rebuild silver, the three marts and their views from bronze, then check.
 
-    Returns ``(accuracy_rows, check_report)``. Silver is written once and
+    Bronze is registered as ``raw_*`` views and each rebuilt layer under its
+    model name (``stg_*``, ``fct_*``), so every layer can be queried in SQL.
+    Returns ``(accuracy_rows, check_report)``; the report and the violating
+    rows are stored under ``out_dir/checks``. Silver is written once and
     every mart reads the stored copy, so each window shuffle runs once per
     refresh however many marts use it.
     """
     spark = raw_obs.sparkSession
+    raw_obs.createOrReplaceTempView("raw_buoy_observations")
+    raw_fc.createOrReplaceTempView("raw_marine_forecasts")
 
     def store(df: DataFrame, name: str) -> DataFrame:
         path = os.path.join(out_dir, name)
@@ -130,8 +135,10 @@ def transform_refresh(raw_obs: DataFrame, raw_fc: DataFrame, stations: DataFrame
     cond = store(marts.surf_conditions(s_obs), "conditions")
     fc = store(marts.marine_forecasts(s_fc), "forecasts")
     acc = store(accuracy.forecast_accuracy_by_site(fc, cond, stations), "accuracy")
-    report = checks.quality_test_run(s_obs, s_fc, os.path.join(out_dir, "checks"))
-    return acc.select(*accuracy.BY_SITE_COLUMNS), report
+    report_path = os.path.join(out_dir, "checks", "report")
+    (checks.quality_test_run(s_obs, s_fc, os.path.join(out_dir, "checks"))
+     .write.mode("errorifexists").parquet(report_path))
+    return acc.select(*accuracy.BY_SITE_COLUMNS), spark.read.parquet(report_path)
 
 
 def scheduled_refresh(feeds: DataFrame, pulls: DataFrame, landed_obs: DataFrame,

@@ -32,6 +32,8 @@ CASES = {
     "forecast_skill_vs_persistence": accuracy.FORECAST_SKILL_VS_PERSISTENCE_SQL,
     "forecast_bias_correction": accuracy.FORECAST_BIAS_CORRECTION_SQL,
     "daily_conditions": conditions.DAILY_CONDITIONS_SQL,
+    "daily_conditions_station_zone": conditions.DAILY_CONDITIONS_STATION_ZONE_SQL,
+    "forecast_skill_by_site": accuracy.FORECAST_SKILL_BY_SITE_SQL,
     "hourly_conditions": conditions.HOURLY_CONDITIONS_SQL,
     "monthly_climatology": conditions.MONTHLY_CLIMATOLOGY_SQL,
     "swell_direction_histogram": conditions.SWELL_DIRECTION_HISTOGRAM_SQL,
