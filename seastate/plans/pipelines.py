@@ -44,7 +44,8 @@ def ingest_buoy_feeds(feeds: DataFrame, run_dir: str) -> DataFrame:
 
 
 def ingest_forecast_pulls(pulls: DataFrame, run_dir: str) -> DataFrame:
-    """Validate landed forecast responses once; store rejects and hourly snapshots."""
+    """Validate landed forecast responses once; store rejects, rows per pull and
+    hourly snapshots under ``run_dir``; return the hourly rows as stored."""
     spark = pulls.sparkSession
     parsed_path = os.path.join(run_dir, "parsed_pulls")
     (forecast_json.parse_pulls(forecast_json.dedupe_pulls(pulls))
@@ -53,6 +54,8 @@ def ingest_forecast_pulls(pulls: DataFrame, run_dir: str) -> DataFrame:
     (parsed.where(F.col("reason").isNotNull())
      .select("pull_id", "latitude", "longitude", "pulled_at", "reason")
      .write.mode("errorifexists").parquet(os.path.join(run_dir, "pull_rejects")))
+    (forecast_json.pull_row_counts(parsed)
+     .write.mode("errorifexists").parquet(os.path.join(run_dir, "pull_row_counts")))
     snap_path = snapshots.snapshot_folder(run_dir, "forecast")
     snapshots.write_forecast_snapshots(forecast_json.flatten_pulls(parsed), snap_path)
     return (spark.read.parquet(snap_path)

@@ -76,6 +76,13 @@ def flatten_pulls(parsed: DataFrame) -> DataFrame:
         *[F.get(F.col(v), F.col("_i")).alias(v) for v in FORECAST_VARIABLES])
 
 
+def pull_row_counts(parsed: DataFrame) -> DataFrame:
+    """Hourly rows each pull yields (0 for a rejected pull), with its reason."""
+    return parsed.select("pull_id", "latitude", "longitude", "pulled_at", "reason",
+                         F.when(F.col("reason").isNull(), F.size("_time"))
+                         .otherwise(F.lit(0)).cast("bigint").alias("rows"))
+
+
 def ingest_forecast_pulls(pulls: DataFrame) -> DataFrame:
     """Landed forecast responses to one row per location, issue and valid hour."""
     return flatten_pulls(parse_pulls(dedupe_pulls(pulls))).select(*FLAT_COLUMNS)

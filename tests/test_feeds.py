@@ -105,3 +105,12 @@ def test_pull_rejects_in_order(spark):
     got = sorted((r["pull_id"], r["reason"])
                  for r in forecast_json.pull_rejects(pulls(spark, rows)).collect())
     assert got == [(1, "null_body"), (2, "bad_json"), (3, "no_hourly"), (4, "length_mismatch")]
+
+
+def test_forecast_rows_per_pull(spark):
+    good = json.dumps({"hourly": {"time": ["2024-01-15T10:00", "2024-01-15T11:00"]}})
+    parsed = forecast_json.parse_pulls(pulls(spark, [(1, 1.0, 2.0, PULL, good),
+                                                     (2, 1.0, 2.0, PULL, "{")]))
+    got = sorted((r["pull_id"], r["rows"]) for r in
+                 forecast_json.pull_row_counts(parsed).collect())
+    assert got == [(1, 2), (2, 0)]
