@@ -39,7 +39,6 @@ OBSERVATION_KEY = ("station_id", "timestamp")
 FORECAST_KEY = ("latitude", "longitude", "forecast_issued_at", "valid_time")
 # Version order of bronze rows: the greatest tuple is the latest load.
 LOAD_ORDER = ("_loaded_at", "_source_file", "_source_row")
-LOAD_COLUMNS = LOAD_ORDER
 
 # Steepness classes a silver observation may carry (NULL is also accepted).
 STEEPNESS_CLASSES = ("SWELL", "VERY_STEEP", "STEEP", "AVERAGE")

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from seastate.functions import instant_to_utc_ntz, parse_pull_stamp
 from seastate.schemas import (
     BUOY_SNAPSHOTS, FEED_FIELD_TO_COLUMN, FORECAST_SNAPSHOTS, FORECAST_VARIABLES,
-    INGESTED_OBSERVATIONS, OBSERVATION_MEASURES, RAW_BUOY_OBSERVATIONS, RAW_MARINE_FORECASTS,
+    INGESTED_OBSERVATIONS, RAW_BUOY_OBSERVATIONS,
 )
 
 OBSERVATION_SNAPSHOT_GLOB = "buoy_*.parquet"
@@ -210,18 +210,5 @@ def read_observation_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(INGESTED_OBSERVATIONS).parquet(folder)
 
 
-def bronze_from_ingested(snap: DataFrame, load_time) -> DataFrame:
-    """Own-layout observation snapshots as bronze rows: station from the column."""
-    return snap.select(
-        "station_id", "timestamp", *OBSERVATION_MEASURES,
-        F.lit(load_time).cast("timestamp_ntz").alias("_loaded_at"),
-        F.col("_metadata.file_name").alias("_source_file"),
-        F.col("_metadata.row_index").alias("_source_row"))
-
-
 def snapshot_folder(base: str, kind: str) -> str:
     return os.path.join(base, f"{kind}_snapshots")
-
-
-BRONZE_SCHEMAS = {"raw_buoy_observations": RAW_BUOY_OBSERVATIONS,
-                  "raw_marine_forecasts": RAW_MARINE_FORECASTS}

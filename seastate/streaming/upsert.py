@@ -9,8 +9,7 @@ from pyspark.sql import types as T
 
 from seastate.operators.latest import latest_per_key
 from seastate.schemas import (
-    FORECAST_KEY, LOAD_FIELDS, LOAD_ORDER, OBSERVATION_KEY, RAW_BUOY_OBSERVATIONS,
-    RAW_MARINE_FORECASTS, SILVER_FORECASTS, SILVER_OBSERVATIONS,
+    FORECAST_KEY, LOAD_ORDER, OBSERVATION_KEY, RAW_BUOY_OBSERVATIONS, RAW_MARINE_FORECASTS,
 )
 from seastate.streaming.store import VersionedTable
 
@@ -53,9 +52,3 @@ def observation_store(spark: SparkSession, path: str) -> SilverStore:
 def forecast_store(spark: SparkSession, path: str) -> SilverStore:
     """Silver forecasts keyed by location, issue time and valid hour."""
     return SilverStore(spark, path, RAW_MARINE_FORECASTS, FORECAST_KEY)
-
-
-SILVER_WITH_ORDER = {
-    "observations": T.StructType(SILVER_OBSERVATIONS.fields + LOAD_FIELDS),
-    "forecasts": T.StructType(SILVER_FORECASTS.fields + LOAD_FIELDS),
-}

@@ -43,3 +43,22 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert len(schemas) >= 3
     for unused in ("pres:", "dewp:", "wind_wave_period:", "station_name:", "time_zone:"):
         assert all(unused not in s for s in schemas), unused
+
+
+def _exchanges(text: str) -> list[str]:
+    return [line for line in text.splitlines() if "hashpartitioning(" in line]
+
+
+def test_row_level_windows_split_stations_by_day(spark, small_dir):
+    import re
+
+    for name, bucket in (("rolling_wave_height_24h", "_home"), ("big_wave_events", "_day"),
+                         ("observation_gaps", "_day"), ("forecast_skill_vs_persistence", "_day")):
+        parts = _exchanges(formatted(getattr(jobs, name)(spark, small_dir)))
+        assert any(re.search(rf"hashpartitioning\(station_id#\d+, {bucket}#\d+", p)
+                   for p in parts), name
+
+
+def test_sample_prunes_each_lead_time_before_shuffle(spark, small_dir):
+    text = formatted(jobs.accuracy_stratified_sample(spark, small_dir))
+    assert "WindowGroupLimit" in text and "Partial" in text

@@ -1,6 +1,4 @@
-import datetime as dt
 
-from pyspark.sql import functions as F
 
 from seastate.plans import accuracy, marts, silver
 from tests.helpers import fc_row, obs_row, raw_fc, raw_obs, rows_of, stations, ts
