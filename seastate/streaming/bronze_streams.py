@@ -68,15 +68,17 @@ def stream_hourly_load_stats(spark: SparkSession, landing: str, state_dir: str,
              .agg(F.count(F.lit(1)).alias("rows_loaded"),
                   F.collect_set("timestamp").alias("_times"),
                   F.max("_loaded_at").alias("last_loaded_at")))
-    table = VersionedTable(spark, os.path.join(state_dir, "stats"), HOURLY_STATS)
+    table = VersionedTable(spark, os.path.join(state_dir, "stats"), HOURLY_STATS,
+                           lambda df: F.col("hour").cast("date"))
 
     def upsert(changed: DataFrame, _id: int) -> None:
         fresh = changed.select("station_id", "hour", "rows_loaded",
                                F.size("_times").cast("bigint").alias("distinct_times"),
                                "last_loaded_at")
-        kept = table.read().join(fresh.select("station_id", "hour"), ["station_id", "hour"],
-                                 "left_anti")
-        table.commit(kept.unionByName(fresh))
+        parts = table.touched_parts(fresh)
+        kept = table.read(parts).join(fresh.select("station_id", "hour"),
+                                      ["station_id", "hour"], "left_anti")
+        table.commit(kept.unionByName(fresh), parts)
 
     _run(stats, upsert, os.path.join(state_dir, "_checkpoint"), mode="update")
     return table.read()
@@ -93,19 +95,21 @@ def stream_forecast_accuracy(spark: SparkSession, landing: str, forecasts: DataF
     """
     store = observation_store(spark, os.path.join(state_dir, "silver"))
     pairs_table = VersionedTable(spark, os.path.join(state_dir, "pairs"),
-                                 _pairs_schema(spark, forecasts, stations))
+                                 _pairs_schema(spark, forecasts, stations),
+                                 lambda df: F.col("observed_at").cast("date"))
     keys = ["station_id", "observed_at"]
 
     def handle(batch: DataFrame, _id: int) -> None:
         store.merge(batch)
         touched = batch.select("station_id", F.col("timestamp").alias("observed_at")).distinct()
-        silver_now = store.read_silver()
+        silver_now = store.read_silver(store.table.touched_parts(batch))
         touched_obs = silver_now.join(
             touched.withColumnRenamed("observed_at", "timestamp"), ["station_id", "timestamp"])
         fresh = accuracy.forecast_accuracy_by_site(
             forecasts, marts.surf_conditions(touched_obs), stations)
-        kept = pairs_table.read().join(touched, keys, "left_anti")
-        pairs_table.commit(kept.unionByName(fresh))
+        parts = pairs_table.touched_parts(touched.where(F.col("observed_at").isNotNull()))
+        kept = pairs_table.read(parts).join(touched, keys, "left_anti")
+        pairs_table.commit(kept.unionByName(fresh), parts)
 
     _run(_bronze_stream(spark, landing, files_per_batch), handle,
          os.path.join(state_dir, "_checkpoint"))

@@ -1,10 +1,13 @@
-"""A stored table that changes only by whole, committed versions.
+"""A stored table that changes only by committed, partition-level rewrites.
 
-Each merge writes a complete new version folder; only after that write has
-succeeded is the version number appended to the table's commit log. Readers
-take the newest logged version, so a merge that fails part-way leaves the
-table exactly as it was, and an executor lost mid-write costs a retry, not
-a corrupt table.
+Rows are grouped into partitions by a date column (for example the
+observation date). A commit rewrites only the partitions its batch touches,
+writing them under a new commit folder; only after that write succeeds are
+the partitions and the commit number appended to a small commit log. Readers
+take, for every partition, its newest logged commit. So a merge costs the
+partitions it touches, not the whole table; a commit that fails part-way is
+never logged and leaves the table exactly as it was; and a retried commit
+reuses the same folder, overwriting any partial files.
 """
 
 from __future__ import annotations
@@ -12,51 +15,87 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType()),
+_LOG_SCHEMA = T.StructType([T.StructField("commit", T.LongType()),
+                            T.StructField("part", T.StringType()),
                             T.StructField("rows", T.LongType())])
+_NULL_PART = "none"
 
 
 class VersionedTable:
-    """A Parquet table at ``path`` with committed versions ``v=<n>``."""
+    """A Parquet table at ``path`` partitioned by ``part_of(row)`` (a date).
+
+    ``part_of`` maps a DataFrame to the partition column expression; a
+    table without it is a single partition.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 partition_by: tuple[str, ...] = ()):
+                 part_of=None):
         self.spark, self.path, self.schema = spark, path, schema
-        self.partition_by = partition_by
-        self.log_path = os.path.join(path, "commits")
-
-    def _version_path(self, version: int) -> str:
-        return os.path.join(self.path, "versions", f"v={version:012d}")
+        self.part_of = part_of or (lambda df: F.lit("all"))
+        self.log_path = os.path.join(path, "log")
 
-    def current_version(self) -> int:
-        """Newest committed version; 0 when nothing was committed yet."""
+    def _log(self) -> DataFrame | None:
         try:
-            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
         except AnalysisException:
-            return 0
-        latest = log.agg(F.max("version")).first()[0]
-        return int(latest or 0)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table at ``version`` (default: the newest committed one)."""
-        v = self.current_version() if version is None else version
-        if v == 0:
+            return None
+
+    def _commit_dir(self, commit: int) -> str:
+        return os.path.join(self.path, "commits", f"c={commit:012d}")
+
+    def _current(self) -> list:
+        """``(part, commit, rows)`` of the newest commit of every partition."""
+        log = self._log()
+        if log is None:
+            return []
+        return (log.groupBy("part")
+                .agg(F.max_by(F.struct("commit", "rows"), F.col("commit")).alias("c"))
+                .select("part", "c.commit", "c.rows").collect())
+
+    def part_key(self, df: DataFrame) -> Column:
+        return F.coalesce(self.part_of(df).cast("string"), F.lit(_NULL_PART))
+
+    def read(self, parts: list[str] | None = None) -> DataFrame:
+        """The committed table, or only the given partitions of it."""
+        wanted = None if parts is None else set(parts)
+        paths = [os.path.join(self._commit_dir(r["commit"]), f"p={r['part']}")
+                 for r in self._current()
+                 if r["rows"] > 0 and (wanted is None or r["part"] in wanted)]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(v))
-
-    def commit(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and log it; returns the new version."""
-        v = self.current_version() + 1
-        target = self._version_path(v)
-        writer = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.mode("overwrite").parquet(target)
-        rows = self.spark.read.schema(self.schema).parquet(target).count()
-        (self.spark.createDataFrame([(v, rows)], _LOG_SCHEMA)
-         .write.mode("append").parquet(self.log_path))
-        return v
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def commit(self, replacement: DataFrame, parts: list[str]) -> int:
+        """Replace partitions ``parts`` with ``replacement`` (rows of those
+        partitions only) as one commit; returns the commit number."""
+        log = self._log()
+        commit = 1 if log is None else int(log.agg(F.max("commit")).first()[0] or 0) + 1
+        target = self._commit_dir(commit)
+        cols = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
+        # REBALANCE keeps each date's rows together where they are small and
+        # lets AQE split a large date over several tasks, so files stay few
+        # without one task ever holding a whole busy day.
+        (replacement.select(*cols, self.part_key(replacement).alias("p"))
+         .hint("rebalance", "p")
+         .write.mode("overwrite").partitionBy("p").parquet(target))
+        try:
+            # Declaring ``p`` as a string stops Spark inferring dates from folder names.
+            written = self.spark.read.schema(
+                T.StructType(self.schema.fields + [T.StructField("p", T.StringType())]))
+            counts = {r["p"]: r["n"] for r in written.parquet(target)
+                      .groupBy("p").agg(F.count(F.lit(1)).alias("n")).collect()}
+        except AnalysisException:
+            counts = {}  # nothing was written: every listed partition is now empty
+        entries = [(commit, p, int(counts.get(p, 0))) for p in parts]
+        if entries:
+            (self.spark.createDataFrame(entries, _LOG_SCHEMA)
+             .write.mode("append").parquet(self.log_path))
+        return commit
+
+    def touched_parts(self, batch: DataFrame) -> list[str]:
+        """Distinct partitions of ``batch`` (one value per date it covers)."""
+        return [r[0] for r in batch.select(self.part_key(batch).alias("p")).distinct().collect()]

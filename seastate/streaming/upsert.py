@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seastate.operators.latest import latest_per_key
@@ -27,28 +28,36 @@ def merge_latest(stored: DataFrame, batch: DataFrame, keys: Sequence[str],
 
 
 class SilverStore:
-    """A stored silver table with its load-order columns, merged batch by batch."""
+    """A stored silver table with its load-order columns, merged batch by batch.
+
+    The table is partitioned by the date of its time key, which is part of
+    the key, so every version of a key lives in one partition and a merge
+    rewrites only the dates its batch touches.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 keys: Sequence[str]):
+                 keys: Sequence[str], date_column: str):
         self.keys = tuple(keys)
-        self.table = VersionedTable(spark, path, schema)
+        self.table = VersionedTable(spark, path, schema,
+                                    lambda df: F.col(date_column).cast("date"))
 
     def merge(self, batch: DataFrame) -> int:
         """Merge one batch of bronze rows; the stored table changes only if it succeeds."""
-        return self.table.commit(merge_latest(self.table.read(), batch, self.keys))
+        parts = self.table.touched_parts(batch)
+        merged = merge_latest(self.table.read(parts), batch, self.keys)
+        return self.table.commit(merged, parts)
 
-    def read_silver(self) -> DataFrame:
-        """The stored table without the load-order columns."""
+    def read_silver(self, parts: list[str] | None = None) -> DataFrame:
+        """The stored table (or some date partitions) without the load-order columns."""
         data = [c for c in self.table.schema.fieldNames() if c not in LOAD_ORDER]
-        return self.table.read().select(*data)
+        return self.table.read(parts).select(*data)
 
 
 def observation_store(spark: SparkSession, path: str) -> SilverStore:
     """Silver observations keyed by (station_id, timestamp)."""
-    return SilverStore(spark, path, RAW_BUOY_OBSERVATIONS, OBSERVATION_KEY)
+    return SilverStore(spark, path, RAW_BUOY_OBSERVATIONS, OBSERVATION_KEY, "timestamp")
 
 
 def forecast_store(spark: SparkSession, path: str) -> SilverStore:
     """Silver forecasts keyed by location, issue time and valid hour."""
-    return SilverStore(spark, path, RAW_MARINE_FORECASTS, FORECAST_KEY)
+    return SilverStore(spark, path, RAW_MARINE_FORECASTS, FORECAST_KEY, "valid_time")
