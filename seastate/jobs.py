@@ -21,7 +21,7 @@ from seastate.storage import new_run_dir
 DEFAULT_LOAD_TIME = "2026-04-02 00:00:00"
 
 # Load time up to which ``silver_as_of`` rebuilds silver by default.
-DEFAULT_AS_OF = "2026-01-01 00:00:00"
+DEFAULT_AS_OF = silver.DEFAULT_AS_OF
 
 
 # --- Layers shared by many jobs -------------------------------------------------

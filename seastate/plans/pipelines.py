@@ -9,6 +9,7 @@ from the raw payloads.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,18 @@ from seastate.schemas import OBSERVATION_MEASURES
 from seastate.sources import bronze, buoy_text, forecast_json, snapshots
 
 
+def in_parallel(*steps):
+    """Run independent steps (each submits its own Spark jobs) concurrently.
+
+    Spark schedules jobs from several threads at once, so small stages of
+    independent outputs overlap instead of leaving executors idle. Returns
+    the steps' results in order; the first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def ingest_buoy_feeds(feeds: DataFrame, run_dir: str) -> DataFrame:
     """Parse landed text payloads once; store rejects, snapshots and pull counts.
 
@@ -32,10 +45,12 @@ def ingest_buoy_feeds(feeds: DataFrame, run_dir: str) -> DataFrame:
     buoy_text.parse_feed_lines(payloads).write.mode("errorifexists").parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
 
-    buoy_text.feed_rejects(parsed).write.mode("errorifexists").parquet(
-        os.path.join(run_dir, "feed_rejects"))
     snap_path = snapshots.snapshot_folder(run_dir, "observation")
-    snapshots.write_observation_snapshots(buoy_text.merge_feeds(parsed), snap_path)
+    in_parallel(
+        lambda: buoy_text.feed_rejects(parsed).write.mode("errorifexists").parquet(
+            os.path.join(run_dir, "feed_rejects")),
+        lambda: snapshots.write_observation_snapshots(buoy_text.merge_feeds(parsed),
+                                                      snap_path))
     merged = snapshots.read_observation_snapshots(spark, snap_path)
     pulls = feeds.select("station_id", "pulled_at")
     (buoy_text.pull_row_counts(pulls, parsed, merged)
@@ -51,13 +66,15 @@ def ingest_forecast_pulls(pulls: DataFrame, run_dir: str) -> DataFrame:
     (forecast_json.parse_pulls(forecast_json.dedupe_pulls(pulls))
      .write.mode("errorifexists").parquet(parsed_path))
     parsed = spark.read.parquet(parsed_path)
-    (parsed.where(F.col("reason").isNotNull())
-     .select("pull_id", "latitude", "longitude", "pulled_at", "reason")
-     .write.mode("errorifexists").parquet(os.path.join(run_dir, "pull_rejects")))
-    (forecast_json.pull_row_counts(parsed)
-     .write.mode("errorifexists").parquet(os.path.join(run_dir, "pull_row_counts")))
     snap_path = snapshots.snapshot_folder(run_dir, "forecast")
-    snapshots.write_forecast_snapshots(forecast_json.flatten_pulls(parsed), snap_path)
+    in_parallel(
+        lambda: (parsed.where(F.col("reason").isNotNull())
+                 .select("pull_id", "latitude", "longitude", "pulled_at", "reason")
+                 .write.mode("errorifexists").parquet(os.path.join(run_dir, "pull_rejects"))),
+        lambda: (forecast_json.pull_row_counts(parsed).write.mode("errorifexists")
+                 .parquet(os.path.join(run_dir, "pull_row_counts"))),
+        lambda: snapshots.write_forecast_snapshots(forecast_json.flatten_pulls(parsed),
+                                                   snap_path))
     return (spark.read.parquet(snap_path)
             .select(*forecast_json.FLAT_COLUMNS))
 
@@ -133,14 +150,21 @@ def transform_refresh(raw_obs: DataFrame, raw_fc: DataFrame, stations: DataFrame
         stored.createOrReplaceTempView(VIEW_NAMES[name])
         return stored
 
-    s_obs = store(silver.latest_observations(raw_obs), "silver_observations")
-    s_fc = store(silver.latest_forecasts(raw_fc), "silver_forecasts")
-    cond = store(marts.surf_conditions(s_obs), "conditions")
-    fc = store(marts.marine_forecasts(s_fc), "forecasts")
-    acc = store(accuracy.forecast_accuracy_by_site(fc, cond, stations), "accuracy")
+    s_obs, s_fc = in_parallel(
+        lambda: store(silver.latest_observations(raw_obs), "silver_observations"),
+        lambda: store(silver.latest_forecasts(raw_fc), "silver_forecasts"))
     report_path = os.path.join(out_dir, "checks", "report")
-    (checks.quality_test_run(s_obs, s_fc, os.path.join(out_dir, "checks"))
-     .write.mode("errorifexists").parquet(report_path))
+
+    def run_checks() -> None:
+        (checks.quality_test_run(s_obs, s_fc, os.path.join(out_dir, "checks"))
+         .write.mode("errorifexists").parquet(report_path))
+
+    def build_marts() -> DataFrame:
+        cond, fc = in_parallel(lambda: store(marts.surf_conditions(s_obs), "conditions"),
+                               lambda: store(marts.marine_forecasts(s_fc), "forecasts"))
+        return store(accuracy.forecast_accuracy_by_site(fc, cond, stations), "accuracy")
+
+    acc, _ = in_parallel(build_marts, run_checks)
     return acc.select(*accuracy.BY_SITE_COLUMNS), spark.read.parquet(report_path)
 
 

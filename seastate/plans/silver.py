@@ -62,8 +62,15 @@ WHERE rn = 1
 """
 
 
+# Load time up to which the as-of rebuild runs when no other is given.
+DEFAULT_AS_OF = "2026-01-01 00:00:00"
+
+
 def observations_as_of_sql(load_time: str) -> str:
     """``LATEST_OBSERVATIONS_SQL`` restricted to rows loaded by ``load_time``."""
     return LATEST_OBSERVATIONS_SQL.replace(
         "FROM raw_buoy_observations)",
         f"FROM raw_buoy_observations WHERE _loaded_at <= TIMESTAMP '{load_time}')")
+
+
+SILVER_AS_OF_SQL = observations_as_of_sql(DEFAULT_AS_OF)

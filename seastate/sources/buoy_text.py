@@ -27,6 +27,8 @@ TIME_FIELDS = ("YY", "MM", "DD", "hh", "mm")
 # A decimal number: optional sign, digits with an optional fraction.
 NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 _TOKEN = r"\S+"
+# One field of a line that must be numeric: a decimal number or a missing marker.
+_NUMERIC_FIELD = r"(?:[+-]?(?:\d+(?:\.\d*)?|\.\d+)|MM|N/A)"
 
 # Reject reasons, in the order lines are tested.
 EMPTY_PAYLOAD = "empty_payload"
@@ -55,14 +57,25 @@ def header_tokens(body: Column) -> Column:
     return F.regexp_extract_all(F.regexp_replace(first, r"^#", ""), F.lit(_TOKEN), 0)
 
 
-def _field(tokens: Column, header: Column, name: str) -> Column:
-    """The token under header field ``name``; NULL when the header lacks it."""
-    pos = F.array_position(header, F.lit(name))
+# Every field looked up by name. Position columns are named by index, not by
+# field name: column names are case-insensitive, and month ``MM`` and minute
+# ``mm`` would collide.
+_LOOKUP_FIELDS = (*TIME_FIELDS, *FEED_FIELD_TO_COLUMN)
+
+
+def _position_column(name: str) -> str:
+    return f"_at{_LOOKUP_FIELDS.index(name)}"
+
+
+def _field(tokens: Column, name: str) -> Column:
+    """The token under header field ``name`` (NULL when the header lacks it),
+    using the field's position, computed once per payload."""
+    pos = F.col(_position_column(name))
     return F.when(pos > 0, F.get(tokens, (pos - 1).cast("int")))
 
 
-def _value(tokens: Column, header: Column, name: str) -> Column:
-    tok = _field(tokens, header, name)
+def _value(tokens: Column, name: str) -> Column:
+    tok = _field(tokens, name)
     return F.when(~tok.isin(*MISSING_TOKENS), tok)
 
 
@@ -83,27 +96,41 @@ def parse_feed_lines(payloads: DataFrame) -> DataFrame:
         "header": header_tokens(F.col("body")),
         "_empty": F.col("body").isNull() | (F.coalesce(F.size(data_lines), F.lit(0)) == 0),
     })
-    lines = (with_header.where(~F.col("_empty"))
-             .select(*ident, "header",
+    # One pattern per payload for a whole well-formed line: each field is a
+    # number (or missing marker) except the label fields, which are free text.
+    # It is built once per payload; lines then need a single regex match, and
+    # the compiled pattern is reused across a payload's consecutive lines.
+    line_shape = F.concat(
+        F.lit(r"^\s*"),
+        F.array_join(F.transform(F.col("header"), lambda h: F.when(
+            h.isin(*TEXT_FEED_FIELDS), F.lit(_TOKEN)).otherwise(F.lit(_NUMERIC_FIELD))),
+            r"\s+"),
+        F.lit(r"\s*$"))
+    fields = _LOOKUP_FIELDS
+    positions = [F.array_position(F.col("header"), F.lit(f)).alias(_position_column(f))
+                 for f in fields]
+    lines = (with_header.where(~F.col("_empty")).withColumn("_shape", line_shape)
+             .select(*ident, "header", "_shape", *positions,
                      F.posexplode(F.split(F.col("body"), "\n")).alias("_pos", "_line"))
              .where((F.col("_pos") >= 2) & ~F.col("_line").rlike(r"^\s*$")))
 
     tokens = F.regexp_extract_all(F.col("_line"), F.lit(_TOKEN), 0)
-    lines = lines.select(*ident, "header", (F.col("_pos") + 1).cast("int").alias("line_no"),
-                         tokens.alias("tokens"))
+    lines = lines.select(*ident, "header", *[_position_column(f) for f in fields],
+                         (F.col("_pos") + 1).cast("int").alias("line_no"),
+                         tokens.alias("tokens"), F.regexp_like(F.col("_line"), F.col("_shape"))
+                         .alias("_well_formed"))
     t, h = F.col("tokens"), F.col("header")
-    y, mo, d, hh, mi = [_field(t, h, f).try_cast("int") for f in TIME_FIELDS]
+    y, mo, d, hh, mi = [_field(t, f).try_cast("int") for f in TIME_FIELDS]
     ts = F.try_make_timestamp_ntz(y, mo, d, hh, mi, F.lit(0))
-    numeric_ok = F.forall(
-        F.arrays_zip(h.alias("name"), t.alias("tok")),
-        lambda z: z["name"].isin(*TEXT_FEED_FIELDS) | z["tok"].isin(*MISSING_TOKENS)
-        | z["tok"].rlike(NUMBER_PATTERN))
+    # With the token count already equal to the header's, a line that fails
+    # its payload's shape has a field that is neither a number nor a marker.
+    numeric_ok = F.col("_well_formed")
     reason = (F.when(F.size(t) != F.size(h), F.lit(BAD_TOKEN_COUNT))
               .when(ts.isNull(), F.lit(BAD_DATE))
               .when(~numeric_ok, F.lit(BAD_NUMBER)))
     measures = []
     for field, column in FEED_FIELD_TO_COLUMN.items():
-        v = _value(t, h, field)
+        v = _value(t, field)
         measures.append((v if field in TEXT_FEED_FIELDS else v.try_cast("double")).alias(column))
     parsed = lines.select(*ident, "line_no", reason.alias("reason"), "header",
                           ts.alias("timestamp"), *measures)

@@ -56,7 +56,7 @@ CASES = {
     "station_freshness": bronze_audit.STATION_FRESHNESS_SQL,
     "sensor_null_rates": bronze_audit.SENSOR_NULL_RATES_SQL,
     "observation_gaps": bronze_audit.OBSERVATION_GAPS_SQL,
-    "silver_as_of": silver.observations_as_of_sql(jobs.DEFAULT_AS_OF),
+    "silver_as_of": silver.SILVER_AS_OF_SQL,
     "nearest_forecast_location": sites.NEAREST_FORECAST_LOCATION_SQL,
     "unmatched_forecast_locations": sites.UNMATCHED_FORECAST_LOCATIONS_SQL,
     "stations_without_forecasts": sites.STATIONS_WITHOUT_FORECASTS_SQL,
