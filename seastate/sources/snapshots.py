@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seastate.functions import instant_to_utc_ntz, parse_pull_stamp
+from seastate.functions import instant_to_utc_ntz, month_start, parse_pull_stamp
 from seastate.schemas import (
     BUOY_SNAPSHOTS, FEED_FIELD_TO_COLUMN, FORECAST_SNAPSHOTS, FORECAST_VARIABLES,
     INGESTED_OBSERVATIONS, RAW_BUOY_OBSERVATIONS,
@@ -184,25 +184,28 @@ def read_forecast_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame
 # --- Snapshots written by this package's own ingest --------------------------------
 
 def write_observation_snapshots(ingested: DataFrame, folder: str) -> None:
-    """Append parsed observation rows as snapshots, one partition per pull date.
+    """Append parsed observation rows as snapshots, one partition per pull month.
 
     Each pull's rows carry ``station_id`` and ``pulled_at`` as columns and are
     written contiguously (sorted within each file); types are fixed by the
-    ingest schema, so later scans never meet drift.
+    ingest schema, so later scans never meet drift. Month folders keep files
+    large (a pull is only a few hundred rows) while still pruning by time;
+    ``REBALANCE`` groups a month's rows into few files and lets AQE split a
+    busy month over several tasks.
     """
     cols = [F.col(f.name).cast(f.dataType) for f in INGESTED_OBSERVATIONS.fields]
-    (ingested.select(*cols).withColumn("pull_date", F.col("pulled_at").cast("date"))
-     .repartition("pull_date")
+    (ingested.select(*cols).withColumn("pull_month", month_start("pulled_at"))
+     .hint("rebalance", "pull_month")
      .sortWithinPartitions("station_id", "pulled_at", "timestamp")
-     .write.mode("append").partitionBy("pull_date").parquet(folder))
+     .write.mode("append").partitionBy("pull_month").parquet(folder))
 
 
 def write_forecast_snapshots(flat: DataFrame, folder: str) -> None:
-    """Append flattened forecast rows as snapshots, one partition per issue date."""
-    (flat.withColumn("issue_date", F.col("forecast_issued_at").cast("date"))
-     .repartition("issue_date")
+    """Append flattened forecast rows as snapshots, one partition per issue month."""
+    (flat.withColumn("issue_month", month_start("forecast_issued_at"))
+     .hint("rebalance", "issue_month")
      .sortWithinPartitions("latitude", "longitude", "forecast_issued_at", "valid_time")
-     .write.mode("append").partitionBy("issue_date").parquet(folder))
+     .write.mode("append").partitionBy("issue_month").parquet(folder))
 
 
 def read_observation_snapshots(spark: SparkSession, folder: str) -> DataFrame:
