@@ -159,14 +159,19 @@ def merge_feeds(parsed: DataFrame) -> DataFrame:
     wave feed's otherwise. Unmatched times drop; repeated lines multiply.
     """
     ok = parsed.where(F.col("reason").isNull())
+    return merge_sides(ok.where(F.col("feed") == MET_FEED), ok.where(F.col("feed") == WAVE_FEED))
+
+
+def merge_sides(met_lines: DataFrame, wave_lines: DataFrame) -> DataFrame:
+    """Join accepted met lines with accepted wave lines of the same pull and time."""
     keys = ["station_id", "pulled_at", "timestamp"]
 
-    def side(feed: str, tag: str) -> DataFrame:
-        return ok.where(F.col("feed") == feed).select(
+    def side(lines: DataFrame, tag: str) -> DataFrame:
+        return lines.select(
             *keys, F.col("header").alias(f"{tag}_header"),
             *[F.col(c).alias(f"{tag}_{c}") for c in OBSERVATION_MEASURES])
 
-    met, wave = side(MET_FEED, "m"), side(WAVE_FEED, "w")
+    met, wave = side(met_lines, "m"), side(wave_lines, "w")
     joined = met.join(wave, keys)
     wave_only = {FEED_FIELD_TO_COLUMN[f] for f in WAVE_FEED_OWNED_FIELDS}
     field_of = {c: f for f, c in FEED_FIELD_TO_COLUMN.items()}

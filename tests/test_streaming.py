@@ -68,3 +68,24 @@ def test_incremental_load_never_rereads_a_file(spark, small_dir, scratch):
     got = sorted((r["station_id"], r["wvht"]) for r in
                  incremental.read_incremental_bronze(spark, table_path, "observations").collect())
     assert got == [("1", 1.0), ("2", 2.0)]
+
+
+def test_feed_stream_pairs_feeds_landing_apart_and_ignores_repeats(spark, scratch):
+    from seastate.schemas import BUOY_FEEDS
+    from seastate.streaming import feeds
+    from tests.test_feeds import MET, PULL, WAVE
+
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+
+    def land(rows):
+        spark.createDataFrame(rows, BUOY_FEEDS).write.mode("append").parquet(landing)
+
+    land([(1, "46225", "txt", PULL, MET)])
+    feeds.stream_buoy_feeds(spark, landing, out)
+    assert feeds.read_stream_output(spark, out, "observations").count() == 0
+    # The wave feed lands later, with a repeat of the met payload under a new id.
+    land([(2, "46225", "spec", PULL, WAVE), (3, "46225", "txt", PULL, MET)])
+    feeds.stream_buoy_feeds(spark, landing, out)
+    feeds.stream_buoy_feeds(spark, landing, out)
+    rows = feeds.read_stream_output(spark, out, "observations").collect()
+    assert sorted(r["timestamp"].minute for r in rows) == [10, 40]
