@@ -96,7 +96,7 @@ def test_coverage_summary_of_empty_mart(spark):
     assert tuple(marts.coverage_summary(empty).first()) == (0, None, None)
 
 
-def test_marts_have_contract_columns(spark):
+def test_marts_have_expected_columns(spark):
     obs = marts.surf_conditions(silver.latest_observations(raw_obs(spark, [])))
     assert obs.columns[:3] == ["station_id", "timestamp", "timestamp_local"]
     assert len(obs.columns) == 22
