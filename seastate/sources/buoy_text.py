@@ -41,14 +41,14 @@ def dedupe_payloads(feeds: DataFrame) -> DataFrame:
     """One payload per distinct (station_id, feed, pulled_at, body), keeping the
     smallest ``payload_id``.
 
-    Grouping uses a SHA-256 digest of the body, so the body travels through
-    the shuffle once (inside the kept struct) rather than also as a key;
-    partial aggregation drops map-side copies before the exchange.
+    The body is a grouping key, so it travels through the shuffle once and
+    the only aggregation buffer is a long: the plan is a hash aggregation
+    whose map-side partial step drops a re-landed copy before the exchange,
+    with no sort of large bodies.
     """
-    keyed = feeds.withColumn("_digest", F.sha2(F.col("body"), 256))
-    kept = (keyed.groupBy("station_id", "feed", "pulled_at", "_digest")
-            .agg(F.min_by(F.struct("payload_id", "body"), F.col("payload_id")).alias("_p")))
-    return kept.select("_p.payload_id", "station_id", "feed", "pulled_at", "_p.body")
+    return (feeds.groupBy("station_id", "feed", "pulled_at", "body")
+            .agg(F.min("payload_id").alias("payload_id"))
+            .select("payload_id", "station_id", "feed", "pulled_at", "body"))
 
 
 def header_tokens(body: Column) -> Column:
@@ -68,15 +68,24 @@ def _position_column(name: str) -> str:
 
 
 def _field(tokens: Column, name: str) -> Column:
-    """The token under header field ``name`` (NULL when the header lacks it),
-    using the field's position, computed once per payload."""
-    pos = F.col(_position_column(name))
-    return F.when(pos > 0, F.get(tokens, (pos - 1).cast("int")))
+    """The token under header field ``name``, using the field's 0-based index,
+    computed once per payload; ``get`` gives NULL when the header lacks it."""
+    return F.get(tokens, F.col(_position_column(name)))
 
 
-def _value(tokens: Column, name: str) -> Column:
-    tok = _field(tokens, name)
-    return F.when(~tok.isin(*MISSING_TOKENS), tok)
+def _value(tokens: Column, numbers: Column, name: str) -> Column:
+    """A measure under its field: text fields with missing markers nulled;
+    numbers from the line's tokens cast once to ``array<double>`` by
+    ``try_cast``, which also turns a missing marker into NULL.
+
+    Each line evaluates about thirty of these in one generated method, so
+    each is one array lookup: a method over the JIT's size limit would run
+    as interpreted bytecode.
+    """
+    if name in TEXT_FEED_FIELDS:
+        tok = _field(tokens, name)
+        return F.when(~tok.isin(*MISSING_TOKENS), tok)
+    return _field(numbers, name)
 
 
 def parse_feed_lines(payloads: DataFrame) -> DataFrame:
@@ -107,17 +116,22 @@ def parse_feed_lines(payloads: DataFrame) -> DataFrame:
             r"\s+"),
         F.lit(r"\s*$"))
     fields = _LOOKUP_FIELDS
-    positions = [F.array_position(F.col("header"), F.lit(f)).alias(_position_column(f))
-                 for f in fields]
-    lines = (with_header.where(~F.col("_empty")).withColumn("_shape", line_shape)
-             .select(*ident, "header", "_shape", *positions,
+    positions = [(F.array_position(F.col("header"), F.lit(f)).cast("int") - 1)
+                 .alias(_position_column(f)) for f in fields]
+    # Positions and shape are columns of the payload row before the explode, so
+    # they are computed once per payload rather than inside the generator.
+    lines = (with_header.where(~F.col("_empty")).select(*ident, "body", "header",
+                                                         line_shape.alias("_shape"), *positions)
+             .select(*ident, "header", "_shape", *[_position_column(f) for f in fields],
                      F.posexplode(F.split(F.col("body"), "\n")).alias("_pos", "_line"))
              .where((F.col("_pos") >= 2) & ~F.col("_line").rlike(r"^\s*$")))
 
     tokens = F.regexp_extract_all(F.col("_line"), F.lit(_TOKEN), 0)
     lines = lines.select(*ident, "header", *[_position_column(f) for f in fields],
                          (F.col("_pos") + 1).cast("int").alias("line_no"),
-                         tokens.alias("tokens"), F.regexp_like(F.col("_line"), F.col("_shape"))
+                         tokens.alias("tokens"),
+                         tokens.try_cast("array<double>").alias("_numbers"),
+                         F.regexp_like(F.col("_line"), F.col("_shape"))
                          .alias("_well_formed"))
     t, h = F.col("tokens"), F.col("header")
     y, mo, d, hh, mi = [_field(t, f).try_cast("int") for f in TIME_FIELDS]
@@ -130,8 +144,7 @@ def parse_feed_lines(payloads: DataFrame) -> DataFrame:
               .when(~numeric_ok, F.lit(BAD_NUMBER)))
     measures = []
     for field, column in FEED_FIELD_TO_COLUMN.items():
-        v = _value(t, field)
-        measures.append((v if field in TEXT_FEED_FIELDS else v.try_cast("double")).alias(column))
+        measures.append(_value(t, F.col("_numbers"), field).alias(column))
     parsed = lines.select(*ident, "line_no", reason.alias("reason"), "header",
                           ts.alias("timestamp"), *measures)
 
