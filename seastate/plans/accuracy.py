@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from seastate.functions import hour_floor
 from seastate.operators.stats import error_summary, exact_mean
 from seastate.plans.marts import MARINE_FORECASTS_SQL, SURF_CONDITIONS_SQL
+from seastate.storage import cut_lineage
 
 # The single site the project was first built for, and its forecast location.
 DEFAULT_STATION = "590001"
@@ -171,10 +172,19 @@ def forecast_skill_vs_persistence(pairs: DataFrame, conditions: DataFrame,
     The persistence value of a pair is the station's last non-NULL wave
     height observed at or before the issue time, found with a bucketed as-of
     lookup that never gathers a whole station in one task.
+
+    The scored pairs are read twice (for their distinct issues and for the
+    scoring), so the narrow, filtered pairs are stored once in the shared
+    checkpoint folder rather than rebuilt from bronze for each use.
     """
     from seastate.operators.asof import asof_latest
 
-    valid = pairs.where(F.col("lead_time_hours") >= 0)
+    keep = list(dict.fromkeys([*by, "station_id", "forecast_issued_at",
+                               "wave_height_abs_error_m", "observed_wave_height_m"]))
+    valid = cut_lineage(pairs.where((F.col("lead_time_hours") >= 0)
+                                    & F.col("forecast_wave_height_m").isNotNull()
+                                    & F.col("observed_wave_height_m").isNotNull())
+                        .select(*keep))
     issues = valid.select("station_id", "forecast_issued_at").distinct()
     series = (conditions.where(F.col("timestamp").isNotNull()
                                & F.col("wave_height_m").isNotNull())
@@ -184,9 +194,7 @@ def forecast_skill_vs_persistence(pairs: DataFrame, conditions: DataFrame,
                             event_time="forecast_issued_at", series_time="timestamp",
                             values=["persistence_m"])
     scored = (valid.join(persisted, ["station_id", "forecast_issued_at"])
-              .where(F.col("forecast_wave_height_m").isNotNull()
-                     & F.col("observed_wave_height_m").isNotNull()
-                     & F.col("persistence_m").isNotNull()))
+              .where(F.col("persistence_m").isNotNull()))
     agg = scored.groupBy(*by).agg(
         F.count(F.lit(1)).alias("pairs"),
         exact_mean(F.col("wave_height_abs_error_m")).alias("mae_forecast_m"),
