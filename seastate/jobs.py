@@ -103,6 +103,13 @@ def forecast_error_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame
     return accuracy.error_by_lead_time(accuracy_pairs(spark, data_dir))
 
 
+def forecast_error_by_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wave-height forecast error per compass sector of the observed wave direction."""
+    return accuracy.error_by_observed_direction(forecasts_mart(spark, data_dir),
+                                                conditions_mart(spark, data_dir),
+                                                read_table(spark, data_dir, "stations"))
+
+
 def forecast_error_by_site_and_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wave-height error per station and lead time."""
     return accuracy.error_by_site_and_lead(accuracy_pairs(spark, data_dir))
@@ -166,6 +173,11 @@ def hourly_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return conditions.hourly_conditions(conditions_mart(spark, data_dir))
 
 
+def swell_window_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours per station and UTC day with swell inside a surfable band."""
+    return conditions.swell_window_hours(conditions_mart(spark, data_dir))
+
+
 def monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wave-height climatology per station and calendar month."""
     return conditions.monthly_climatology(conditions_mart(spark, data_dir))
@@ -432,3 +444,4 @@ def wave_height_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.wave_height_nowcast(conditions_mart(spark, data_dir),
                                       silver_forecasts(spark, data_dir),
                                       read_table(spark, data_dir, "stations"))
+

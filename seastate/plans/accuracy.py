@@ -106,6 +106,31 @@ def error_by_site_and_lead(pairs: DataFrame) -> DataFrame:
                                 F.col("wave_height_abs_error_m"))))
 
 
+def error_by_observed_direction(forecasts: DataFrame, conditions: DataFrame,
+                                stations: DataFrame) -> DataFrame:
+    """Wave-height error per compass sector of the observed mean wave direction.
+
+    Scores forecasts issued at or before their valid hour (lead >= 0) against
+    their own station's observations, grouped by the sector the sea came from
+    (``wave_direction_compass`` of the conditions mart; NULL where the buoy
+    reported no direction), so a directional bias shows up as one sector's
+    bias standing apart. The pairing is the by-site equi-join with the
+    direction carried along; the seventeen groups aggregate map-side, so a
+    dominant sector never gathers its rows in one task.
+    """
+    sites = stations.select("station_id", "latitude", "longitude")
+    fc = (_forecast_side(forecasts).where(F.col("lead_time_hours") >= 0)
+          .join(sites, ["latitude", "longitude"]))
+    obs = conditions.select(
+        "station_id", hour_floor("timestamp").alias("valid_time"),
+        F.col("wave_height_m").alias("observed_wave_height_m"),
+        F.col("wave_direction_compass").alias("observed_wave_direction_compass"))
+    error = F.col("observed_wave_height_m") - F.col("forecast_wave_height_m")
+    return (_with_both_heights(fc.join(obs, ["station_id", "valid_time"]))
+            .groupBy("observed_wave_direction_compass")
+            .agg(*error_summary(error, F.abs(error))))
+
+
 def lead_day(lead_hours_col) -> F.Column:
     """Forecast day of a lead time: -24..-1 is day -1, 0..23 is day 0."""
     return F.floor(lead_hours_col / 24).cast("int")
@@ -309,6 +334,19 @@ SELECT CAST(date_trunc('month', valid_time) AS DATE) AS month,
 FROM pairs WHERE {_BOTH_HEIGHTS_SQL} GROUP BY 1, 2
 """
 
+ERROR_BY_OBSERVED_DIRECTION_SQL = _accuracy_base_sql() + f"""
+SELECT o.wave_direction_compass AS observed_wave_direction_compass,
+  count(*) AS pairs, avg(o.wave_height_m - f.wave_height_m) AS bias_m,
+  avg(abs(o.wave_height_m - f.wave_height_m)) AS mae_m,
+  sqrt(avg((o.wave_height_m - f.wave_height_m) * (o.wave_height_m - f.wave_height_m))) AS rmse_m
+FROM marine_forecasts f
+JOIN stations s ON s.latitude = f.latitude AND s.longitude = f.longitude
+JOIN surf_conditions o ON o.station_id = s.station_id
+ AND f.valid_time = date_trunc('hour', o."timestamp")
+WHERE f.lead_time_hours >= 0 AND f.wave_height_m IS NOT NULL AND o.wave_height_m IS NOT NULL
+GROUP BY 1
+"""
+
 FORECAST_ASOF_ACCURACY_SQL = _accuracy_base_sql() + """
 SELECT station_id, observed_at, forecast_issued_at, forecast_wave_height_m,
   observed_wave_height_m, observed_wave_height_m - forecast_wave_height_m AS wave_height_error_m

@@ -58,6 +58,40 @@ def daily_conditions_station_zone(conditions: DataFrame, stations: DataFrame,
                  exact_mean(F.col("water_temp_c")).alias("mean_water_temp_c")))
 
 
+# A surfable swell band: about 3 to 10 feet of swell at a period of 10 s or more.
+SWELL_WINDOW_MIN_HEIGHT_M = 0.9
+SWELL_WINDOW_MAX_HEIGHT_M = 3.0
+SWELL_WINDOW_MIN_PERIOD_S = 10.0
+
+
+def swell_window_hours(conditions: DataFrame,
+                       min_height_m: float = SWELL_WINDOW_MIN_HEIGHT_M,
+                       max_height_m: float = SWELL_WINDOW_MAX_HEIGHT_M,
+                       min_period_s: float = SWELL_WINDOW_MIN_PERIOD_S) -> DataFrame:
+    """Per station and UTC day: hours with swell reported, and hours inside the band.
+
+    An hour is observed when some observation in it reports both swell height
+    and period, and is a window hour when every such observation has a height
+    in ``[min_height_m, max_height_m]`` and a period of at least
+    ``min_period_s``. The test uses the hour's lowest and highest values, so
+    it is exact (no mean whose last bits depend on summation order decides a
+    threshold). Two map-side-combined aggregations: station-hour extremes,
+    then counts per station-day; a busy station spreads over its hours.
+    """
+    reported = _timed(conditions).where(F.col("swell_height_m").isNotNull()
+                                        & F.col("swell_period_s").isNotNull())
+    hours = (reported.withColumn("hour", hour_floor("timestamp"))
+             .groupBy("station_id", "hour")
+             .agg(F.min("swell_height_m").alias("_lo"), F.max("swell_height_m").alias("_hi"),
+                  F.min("swell_period_s").alias("_period")))
+    in_band = ((F.col("_lo") >= F.lit(min_height_m)) & (F.col("_hi") <= F.lit(max_height_m))
+               & (F.col("_period") >= F.lit(min_period_s)))
+    return (hours.withColumn("date", F.col("hour").cast("date"))
+            .groupBy("station_id", "date")
+            .agg(F.count(F.lit(1)).alias("observed_hours"),
+                 F.count_if(in_band).cast("long").alias("window_hours")))
+
+
 def hourly_conditions(conditions: DataFrame) -> DataFrame:
     """Per station and UTC hour: counts, mean wave and swell height, peak wind."""
     return (_timed(conditions).withColumn("hour", hour_floor("timestamp"))
@@ -387,3 +421,16 @@ SELECT station_id, hour + k * INTERVAL 1 HOUR AS hour,
   k > 0 AS filled
 FROM steps
 """
+
+SWELL_WINDOW_HOURS_SQL = _SC + f"""
+, h AS (
+  SELECT station_id, date_trunc('hour', "timestamp") AS hour, min(swell_height_m) AS lo,
+    max(swell_height_m) AS hi, min(swell_period_s) AS period
+  FROM surf_conditions
+  WHERE "timestamp" IS NOT NULL AND swell_height_m IS NOT NULL AND swell_period_s IS NOT NULL
+  GROUP BY 1, 2)
+SELECT station_id, CAST(hour AS DATE) AS date, count(*) AS observed_hours,
+  count(*) FILTER (WHERE lo >= {SWELL_WINDOW_MIN_HEIGHT_M} AND hi <= {SWELL_WINDOW_MAX_HEIGHT_M}
+    AND period >= {SWELL_WINDOW_MIN_PERIOD_S}) AS window_hours
+FROM h GROUP BY 1, 2
+"""

@@ -28,6 +28,7 @@ CASES = {
     "forecast_error_by_lead_time": accuracy.ERROR_BY_LEAD_TIME_SQL,
     "forecast_error_by_site_and_lead": accuracy.ERROR_BY_SITE_AND_LEAD_SQL,
     "forecast_error_by_month_and_lead": accuracy.ERROR_BY_MONTH_AND_LEAD_SQL,
+    "forecast_error_by_direction": accuracy.ERROR_BY_OBSERVED_DIRECTION_SQL,
     "forecast_asof_accuracy": accuracy.FORECAST_ASOF_ACCURACY_SQL,
     "forecast_skill_vs_persistence": accuracy.FORECAST_SKILL_VS_PERSISTENCE_SQL,
     "forecast_bias_correction": accuracy.FORECAST_BIAS_CORRECTION_SQL,
@@ -35,6 +36,7 @@ CASES = {
     "daily_conditions_station_zone": conditions.DAILY_CONDITIONS_STATION_ZONE_SQL,
     "forecast_skill_by_site": accuracy.FORECAST_SKILL_BY_SITE_SQL,
     "hourly_conditions": conditions.HOURLY_CONDITIONS_SQL,
+    "swell_window_hours": conditions.SWELL_WINDOW_HOURS_SQL,
     "monthly_climatology": conditions.MONTHLY_CLIMATOLOGY_SQL,
     "swell_direction_histogram": conditions.SWELL_DIRECTION_HISTOGRAM_SQL,
     "steepness_mix_by_month": conditions.STEEPNESS_MIX_BY_MONTH_SQL,
