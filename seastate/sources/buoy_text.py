@@ -145,8 +145,14 @@ def parse_feed_lines(payloads: DataFrame) -> DataFrame:
     measures = []
     for field, column in FEED_FIELD_TO_COLUMN.items():
         measures.append(_value(t, F.col("_numbers"), field).alias(column))
-    parsed = lines.select(*ident, "line_no", reason.alias("reason"), "header",
-                          ts.alias("timestamp"), *measures)
+    # The checked values come out of a one-row generator. A filter on them
+    # (accepted or rejected lines) then stays above it instead of being pushed
+    # below the projections with every alias inlined, which would repeat the
+    # line tokenisation once per reference (about seven times per line).
+    checked = F.inline(F.array(F.struct(reason.alias("reason"), ts.alias("timestamp"),
+                                        *measures)))
+    parsed = lines.select(*ident, "line_no", "header", checked).select(
+        *ident, "line_no", "reason", "header", "timestamp", *OBSERVATION_MEASURES)
 
     # Payloads that yield no data line at all: decided per payload row, no join.
     empty = (with_header.where(F.col("_empty"))
