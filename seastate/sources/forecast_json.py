@@ -34,10 +34,11 @@ def dedupe_pulls(pulls: DataFrame) -> DataFrame:
 
 def parse_pulls(pulls: DataFrame) -> DataFrame:
     """Each pull with its ``time`` array, variable arrays and reject ``reason``."""
-    doc = F.try_parse_json(F.col("body"))
-    parsed = pulls.withColumn("_doc", doc).select(
-        "pull_id", "latitude", "longitude", "pulled_at", F.col("body").isNull().alias("_null"),
-        F.col("_doc").isNull().alias("_bad"),
+    ident = ["pull_id", "latitude", "longitude", "pulled_at"]
+    docs = pulls.select(*ident, F.col("body").isNull().alias("_null"),
+                        F.try_parse_json(F.col("body")).alias("_doc"))
+    parsed = docs.select(
+        *ident, "_null", F.col("_doc").isNull().alias("_bad"),
         F.try_variant_get("_doc", "$.hourly.time", "array<string>").alias("_time"),
         *[F.try_variant_get("_doc", f"$.hourly.{v}", "array<double>").alias(v)
           for v in FORECAST_VARIABLES])
@@ -49,7 +50,12 @@ def parse_pulls(pulls: DataFrame) -> DataFrame:
               .when(F.col("_bad"), F.lit(BAD_JSON))
               .when(F.col("_time").isNull(), F.lit(NO_HOURLY))
               .when(mismatch, F.lit(LENGTH_MISMATCH)))
-    return parsed.withColumn("reason", reason).drop("_null", "_bad")
+    # The arrays and reason come out of a one-row generator, so a filter on
+    # the reason stays above it: pushed below the projections with aliases
+    # inlined, it would parse the JSON body once per reference.
+    checked = F.inline(F.array(F.struct(
+        "_time", *FORECAST_VARIABLES, reason.alias("reason"))))
+    return parsed.select(*ident, checked)
 
 
 def pull_rejects(pulls: DataFrame) -> DataFrame:
