@@ -15,7 +15,7 @@ from seastate.plans import (
 )
 from seastate.sources import buoy_text, forecast_json
 from seastate.sources.tables import read_table
-from seastate.storage import new_run_dir
+from seastate.storage import cut_lineage, new_run_dir
 
 # Load stamp given to rows that the load jobs append to bronze.
 DEFAULT_LOAD_TIME = "2026-04-02 00:00:00"
@@ -378,9 +378,11 @@ def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted met and wave lines and merged rows per pull."""
     feeds = read_table(spark, data_dir, "buoy_feeds")
-    parsed = buoy_text.parse_feed_lines(buoy_text.dedupe_payloads(feeds))
+    # Parsed once: the narrow lines feed both the line counts and the merge.
+    parsed = cut_lineage(buoy_text.parse_feed_lines(buoy_text.dedupe_payloads(feeds))
+                         .select("station_id", "pulled_at", "feed", "reason", "timestamp"))
     return buoy_text.pull_row_counts(feeds.select("station_id", "pulled_at"), parsed,
-                                     buoy_text.merge_feeds(parsed))
+                                     buoy_text.merged_keys(parsed))
 
 
 def feed_header_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,11 +42,17 @@ def dedupe_payloads(feeds: DataFrame) -> DataFrame:
     smallest ``payload_id``.
 
     The body is a grouping key, so it travels through the shuffle once and
-    the only aggregation buffer is a long: the plan is a hash aggregation
-    whose map-side partial step drops a re-landed copy before the exchange,
-    with no sort of large bodies.
+    the only aggregation buffer is a long: a hash aggregation with no sort
+    of large bodies. The one exchange is an explicit hash repartition to the
+    session's shuffle partition count, which the aggregation reuses. Parsing
+    runs in those partitions and turns each body into hundreds of lines, so
+    it is CPU-heavy per shuffled byte; adaptive execution would otherwise
+    coalesce the partitions by bytes into a few tasks. Payloads of one hot
+    station spread by pull time and body.
     """
-    return (feeds.groupBy("station_id", "feed", "pulled_at", "body")
+    keys = ["station_id", "feed", "pulled_at", "body"]
+    parts = int(feeds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (feeds.repartition(parts, *keys).groupBy(*keys)
             .agg(F.min("payload_id").alias("payload_id"))
             .select("payload_id", "station_id", "feed", "pulled_at", "body"))
 
@@ -204,6 +210,15 @@ def merge_sides(met_lines: DataFrame, wave_lines: DataFrame) -> DataFrame:
     return joined.select(*keys, *cols)
 
 
+def merged_keys(parsed: DataFrame) -> DataFrame:
+    """The keys of the rows ``merge_feeds`` would produce (same inner join, same
+    multiplicity), without building the measures: enough to count them."""
+    keys = ["station_id", "pulled_at", "timestamp"]
+    ok = parsed.where(F.col("reason").isNull())
+    return (ok.where(F.col("feed") == MET_FEED).select(*keys)
+            .join(ok.where(F.col("feed") == WAVE_FEED).select(*keys), keys))
+
+
 def pull_row_counts(payloads: DataFrame, parsed: DataFrame, merged: DataFrame) -> DataFrame:
     """Accepted met lines, accepted wave lines and merged rows per pull."""
     pull = ["station_id", "pulled_at"]
