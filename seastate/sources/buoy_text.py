@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seastate.operators.payloads import first_landed_copy
 from seastate.schemas import (
     FEED_FIELD_TO_COLUMN, OBSERVATION_MEASURES, TEXT_FEED_FIELDS, WAVE_FEED_OWNED_FIELDS,
 )
@@ -39,22 +40,8 @@ BAD_NUMBER = "bad_number"
 
 def dedupe_payloads(feeds: DataFrame) -> DataFrame:
     """One payload per distinct (station_id, feed, pulled_at, body), keeping the
-    smallest ``payload_id``.
-
-    The body is a grouping key, so it travels through the shuffle once and
-    the only aggregation buffer is a long: a hash aggregation with no sort
-    of large bodies. The one exchange is an explicit hash repartition to the
-    session's shuffle partition count, which the aggregation reuses. Parsing
-    runs in those partitions and turns each body into hundreds of lines, so
-    it is CPU-heavy per shuffled byte; adaptive execution would otherwise
-    coalesce the partitions by bytes into a few tasks. Payloads of one hot
-    station spread by pull time and body.
-    """
-    keys = ["station_id", "feed", "pulled_at", "body"]
-    parts = int(feeds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (feeds.repartition(parts, *keys).groupBy(*keys)
-            .agg(F.min("payload_id").alias("payload_id"))
-            .select("payload_id", "station_id", "feed", "pulled_at", "body"))
+    smallest ``payload_id``."""
+    return first_landed_copy(feeds, ["station_id", "feed", "pulled_at", "body"], "payload_id")
 
 
 def header_tokens(body: Column) -> Column:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seastate.operators.payloads import first_landed_copy
 from seastate.schemas import FORECAST_VARIABLES
 
 # Reject reasons, in the order a pull is tested.
@@ -25,11 +26,8 @@ LENGTH_MISMATCH = "length_mismatch"
 
 def dedupe_pulls(pulls: DataFrame) -> DataFrame:
     """One pull per distinct (latitude, longitude, pulled_at, body), keeping the
-    smallest ``pull_id``; the body is grouped by its SHA-256 digest."""
-    kept = (pulls.withColumn("_digest", F.sha2(F.col("body"), 256))
-            .groupBy("latitude", "longitude", "pulled_at", "_digest")
-            .agg(F.min_by(F.struct("pull_id", "body"), F.col("pull_id")).alias("_p")))
-    return kept.select("_p.pull_id", "latitude", "longitude", "pulled_at", "_p.body")
+    smallest ``pull_id``."""
+    return first_landed_copy(pulls, ["latitude", "longitude", "pulled_at", "body"], "pull_id")
 
 
 def parse_pulls(pulls: DataFrame) -> DataFrame:

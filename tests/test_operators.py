@@ -1,4 +1,4 @@
-"""Bucketed sequence operators against brute-force versions on small rows."""
+"""Bucketed sequence operators and payload dedupe against brute-force versions on small rows."""
 
 import datetime as dt
 import random
@@ -131,3 +131,23 @@ def test_nearest_location_matches_brute_force(spark):
         g = got[sid]
         assert (g[0], g[1]) == (want[1], want[2]) and abs(g[2] - want[0]) < 1e-6
     assert got["EXACT"][2] == 0.0
+
+
+def test_first_landed_copy_matches_brute_force(spark):
+    from seastate.operators.payloads import first_landed_copy
+    # Made-up payloads: repeated copies under new ids, NULL bodies, one site busy.
+    rows = []
+    for i in range(60):
+        site = "A" if i % 3 else f"S{i % 5}"
+        body = None if i % 11 == 0 else f"body-{i % 7}"
+        rows.append((100 - i, site, i % 4, body))
+    df = spark.createDataFrame(rows, "id long, site string, pull int, body string")
+    want = {}
+    for pid, site, pull, body in rows:
+        key = (site, pull, body)
+        want[key] = min(want.get(key, pid), pid)
+    got = {(r["site"], r["pull"], r["body"]): r["id"]
+           for r in first_landed_copy(df, ["site", "pull", "body"], "id").collect()}
+    assert got == want
+    assert first_landed_copy(df, ["site", "pull", "body"], "id").columns == [
+        "id", "site", "pull", "body"]
