@@ -175,24 +175,30 @@ def merge_feeds(parsed: DataFrame) -> DataFrame:
 
 
 def merge_sides(met_lines: DataFrame, wave_lines: DataFrame) -> DataFrame:
-    """Join accepted met lines with accepted wave lines of the same pull and time."""
-    keys = ["station_id", "pulled_at", "timestamp"]
-
-    def side(lines: DataFrame, tag: str) -> DataFrame:
-        return lines.select(
-            *keys, F.col("header").alias(f"{tag}_header"),
-            *[F.col(c).alias(f"{tag}_{c}") for c in OBSERVATION_MEASURES])
+    """Join accepted met lines with accepted wave lines of the same pull and time.
 
-    met, wave = side(met_lines, "m"), side(wave_lines, "w")
-    joined = met.join(wave, keys)
+    Which fields the met header carries travels through the join as one
+    ``long`` bit mask per met line instead of the header array, so the join
+    shuffles a few bytes per line for it, and each merged field tests a bit.
+    """
+    keys = ["station_id", "pulled_at", "timestamp"]
     wave_only = {FEED_FIELD_TO_COLUMN[f] for f in WAVE_FEED_OWNED_FIELDS}
     field_of = {c: f for f, c in FEED_FIELD_TO_COLUMN.items()}
+    shared = [c for c in OBSERVATION_MEASURES if c not in wave_only]
+    present = sum(F.when(F.array_contains(F.col("header"), F.lit(field_of[c])),
+                         F.lit(1 << bit)).otherwise(F.lit(0))
+                  for bit, c in enumerate(shared)).cast("long")
+
+    met = met_lines.select(*keys, present.alias("m_fields"),
+                           *[F.col(c).alias(f"m_{c}") for c in shared])
+    wave = wave_lines.select(*keys, *[F.col(c).alias(f"w_{c}") for c in OBSERVATION_MEASURES])
+    joined = met.join(wave, keys)
     cols = []
     for c in OBSERVATION_MEASURES:
         if c in wave_only:
             cols.append(F.col(f"w_{c}").alias(c))
         else:
-            met_has = F.array_contains(F.col("m_header"), F.lit(field_of[c]))
+            met_has = F.shiftright(F.col("m_fields"), shared.index(c)).bitwiseAND(1) == 1
             cols.append(F.when(met_has, F.col(f"m_{c}")).otherwise(F.col(f"w_{c}")).alias(c))
     return joined.select(*keys, *cols)
 
