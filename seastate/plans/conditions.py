@@ -14,6 +14,7 @@ from seastate.operators.sequence import running_count, with_neighbour
 from seastate.operators.stats import exact_mean
 from seastate.plans.marts import SURF_CONDITIONS_SQL
 from seastate.schemas import STEEPNESS_CLASSES
+from seastate.storage import cut_lineage
 
 
 def _timed(conditions: DataFrame) -> DataFrame:
@@ -173,14 +174,19 @@ def big_wave_events(conditions: DataFrame, threshold_m: float = 4.0,
     A run breaks at a lower reading or a gap over ``max_gap_minutes``. Each
     row learns its predecessor and a running run number through per-day
     windows plus a per-day summary, so no task holds a whole station.
+
+    Both steps read their input twice (rows and day summary), so the narrow
+    rows, and then the rows at or above the threshold, are stored once in
+    the checkpoint folder instead of rebuilding silver from bronze four times.
     """
     rows = _with_height(conditions).select("station_id", "timestamp", "wave_height_m")
-    rows = rows.withColumn("_big", F.col("wave_height_m") >= F.lit(threshold_m))
+    rows = cut_lineage(rows.withColumn("_big", F.col("wave_height_m") >= F.lit(threshold_m)))
     rows = with_neighbour(rows, ["station_id"], "timestamp", ["_big"], "previous", "_p")
     gap_ok = (epoch_micros("timestamp") - epoch_micros("_ptimestamp")
               <= F.lit(max_gap_minutes * 60 * 1_000_000))
     starts = F.col("_big") & ~(F.coalesce(F.col("_p_big"), F.lit(False)) & gap_ok)
-    big = rows.where("_big").withColumn("_start", starts)
+    big = cut_lineage(rows.where("_big").withColumn("_start", starts)
+                      .select("station_id", "timestamp", "wave_height_m", "_start"))
     numbered = running_count(big, ["station_id"], "timestamp", "_start", "_event")
     return (numbered.groupBy("station_id", "_event")
             .agg(F.min("timestamp").alias("event_start"),
