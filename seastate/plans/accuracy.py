@@ -199,8 +199,9 @@ def forecast_skill_vs_persistence(pairs: DataFrame, conditions: DataFrame,
     lookup that never gathers a whole station in one task.
 
     The scored pairs are read twice (for their distinct issues and for the
-    scoring), so the narrow, filtered pairs are stored once in the shared
-    checkpoint folder rather than rebuilt from bronze for each use.
+    scoring) and the as-of lookup reads its series twice, so both are stored
+    narrow, once, in the shared checkpoint folder rather than rebuilt from
+    bronze for each use.
     """
     from seastate.operators.asof import asof_latest
 
@@ -211,10 +212,10 @@ def forecast_skill_vs_persistence(pairs: DataFrame, conditions: DataFrame,
                                     & F.col("observed_wave_height_m").isNotNull())
                         .select(*keep))
     issues = valid.select("station_id", "forecast_issued_at").distinct()
-    series = (conditions.where(F.col("timestamp").isNotNull()
-                               & F.col("wave_height_m").isNotNull())
-              .select("station_id", "timestamp",
-                      F.col("wave_height_m").alias("persistence_m")))
+    series = cut_lineage(conditions.where(F.col("timestamp").isNotNull()
+                                          & F.col("wave_height_m").isNotNull())
+                         .select("station_id", "timestamp",
+                                 F.col("wave_height_m").alias("persistence_m")))
     persisted = asof_latest(issues, series, by=["station_id"],
                             event_time="forecast_issued_at", series_time="timestamp",
                             values=["persistence_m"])

@@ -10,6 +10,7 @@ from seastate.functions.time import MICROS_PER_HOUR
 from seastate.operators.sequence import with_neighbour
 from seastate.plans.silver import LATEST_OBSERVATIONS_SQL
 from seastate.schemas import OBSERVATION_MEASURES, OBSERVATION_TEXT_MEASURES
+from seastate.storage import cut_lineage
 
 
 def load_audit(raw_obs: DataFrame, raw_fc: DataFrame) -> DataFrame:
@@ -136,8 +137,13 @@ def sensor_null_rates(silver_obs: DataFrame) -> DataFrame:
 
 
 def observation_gaps(silver_obs: DataFrame, max_gap_minutes: int = 120) -> DataFrame:
-    """Stretches longer than ``max_gap_minutes`` between consecutive observations."""
-    rows = silver_obs.where(F.col("timestamp").isNotNull()).select("station_id", "timestamp")
+    """Stretches longer than ``max_gap_minutes`` between consecutive observations.
+
+    The neighbour lookup reads its rows twice (rows and day summary), so the
+    narrow rows are stored once rather than rebuilding silver twice.
+    """
+    rows = cut_lineage(silver_obs.where(F.col("timestamp").isNotNull())
+                       .select("station_id", "timestamp"))
     rows = with_neighbour(rows, ["station_id"], "timestamp", [], "previous", "_p")
     gap = epoch_micros("timestamp") - epoch_micros("_ptimestamp")
     return (rows.where(gap > F.lit(max_gap_minutes * 60 * 1_000_000))

@@ -262,10 +262,11 @@ def hourly_series_filled(hourly: DataFrame) -> DataFrame:
 
     Each known hour learns the next known hour of its station, then expands
     into itself plus the missing hours up to that next one, so every segment
-    is produced independently and in parallel.
+    is produced independently and in parallel. The known hours (one row per
+    station-hour) are stored once, as the neighbour lookup reads them twice.
     """
-    known = (hourly.where(F.col("mean_wave_height_m").isNotNull())
-             .select("station_id", "hour", F.col("mean_wave_height_m").alias("_v")))
+    known = cut_lineage(hourly.where(F.col("mean_wave_height_m").isNotNull())
+                        .select("station_id", "hour", F.col("mean_wave_height_m").alias("_v")))
     known = with_neighbour(known, ["station_id"], "hour", ["_v"], "next", "_n")
     span = F.coalesce(hours_between("hour", "_nhour"), F.lit(1))
     steps = known.withColumn("_span", span).withColumn(
