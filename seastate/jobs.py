@@ -178,6 +178,11 @@ def swell_window_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return conditions.swell_window_hours(conditions_mart(spark, data_dir))
 
 
+def longest_swell_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest unbroken run of swell-window hours per station and UTC day."""
+    return conditions.longest_swell_window(conditions_mart(spark, data_dir))
+
+
 def monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wave-height climatology per station and calendar month."""
     return conditions.monthly_climatology(conditions_mart(spark, data_dir))

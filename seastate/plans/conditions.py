@@ -79,6 +79,15 @@ def swell_window_hours(conditions: DataFrame,
     threshold). Two map-side-combined aggregations: station-hour extremes,
     then counts per station-day; a busy station spreads over its hours.
     """
+    return (_swell_hours(conditions, min_height_m, max_height_m, min_period_s)
+            .groupBy("station_id", "date")
+            .agg(F.count(F.lit(1)).alias("observed_hours"),
+                 F.count_if(F.col("in_band")).cast("long").alias("window_hours")))
+
+
+def _swell_hours(conditions: DataFrame, min_height_m: float, max_height_m: float,
+                 min_period_s: float) -> DataFrame:
+    """Observed station-hours with their UTC ``date`` and whether they are in the band."""
     reported = _timed(conditions).where(F.col("swell_height_m").isNotNull()
                                         & F.col("swell_period_s").isNotNull())
     hours = (reported.withColumn("hour", hour_floor("timestamp"))
@@ -87,10 +96,38 @@ def swell_window_hours(conditions: DataFrame,
                   F.min("swell_period_s").alias("_period")))
     in_band = ((F.col("_lo") >= F.lit(min_height_m)) & (F.col("_hi") <= F.lit(max_height_m))
                & (F.col("_period") >= F.lit(min_period_s)))
-    return (hours.withColumn("date", F.col("hour").cast("date"))
-            .groupBy("station_id", "date")
-            .agg(F.count(F.lit(1)).alias("observed_hours"),
-                 F.count_if(in_band).cast("long").alias("window_hours")))
+    return hours.select("station_id", F.col("hour").cast("date").alias("date"), "hour",
+                        in_band.alias("in_band"))
+
+
+def longest_swell_window(conditions: DataFrame,
+                         min_height_m: float = SWELL_WINDOW_MIN_HEIGHT_M,
+                         max_height_m: float = SWELL_WINDOW_MAX_HEIGHT_M,
+                         min_period_s: float = SWELL_WINDOW_MIN_PERIOD_S) -> DataFrame:
+    """Per station and UTC day: the longest unbroken run of window hours and
+    the UTC hour it starts (the earliest such run; NULL when there is none).
+
+    Window hours are those of ``swell_window_hours``; an hour without swell
+    reports breaks a run, and runs are cut at midnight UTC. Consecutive
+    window hours share ``hour of day - rank among the day's window hours``
+    (gaps and islands), ranked in windows over one station-day, which hold
+    at most 24 rows whatever a station's share of the data.
+    """
+    hours = _swell_hours(conditions, min_height_m, max_height_m, min_period_s)
+    rank = F.row_number().over(Window.partitionBy("station_id", "date", "in_band")
+                               .orderBy("hour"))
+    island = F.when(F.col("in_band"), F.hour("hour") - rank)
+    runs = (hours.withColumn("_island", island)
+            .groupBy("station_id", "date", "_island")
+            .agg(F.count_if(F.col("in_band")).alias("_len"), F.min("hour").alias("_start")))
+    longest = F.max("_len")
+    return (runs.groupBy("station_id", "date")
+            .agg(longest.cast("long").alias("longest_window_hours"),
+                 F.min_by("_start", F.struct((-F.col("_len")).alias("l"),
+                                             F.col("_start").alias("s"))).alias("_first"))
+            .select("station_id", "date", "longest_window_hours",
+                    F.when(F.col("longest_window_hours") > 0, F.col("_first"))
+                    .alias("window_start")))
 
 
 def hourly_conditions(conditions: DataFrame) -> DataFrame:
@@ -441,3 +478,29 @@ SELECT station_id, CAST(hour AS DATE) AS date, count(*) AS observed_hours,
     AND period >= {SWELL_WINDOW_MIN_PERIOD_S}) AS window_hours
 FROM h GROUP BY 1, 2
 """
+
+LONGEST_SWELL_WINDOW_SQL = _SC + f"""
+, h AS (
+  SELECT station_id, date_trunc('hour', "timestamp") AS hour, min(swell_height_m) AS lo,
+    max(swell_height_m) AS hi, min(swell_period_s) AS period
+  FROM surf_conditions
+  WHERE "timestamp" IS NOT NULL AND swell_height_m IS NOT NULL AND swell_period_s IS NOT NULL
+  GROUP BY 1, 2),
+f AS (
+  SELECT station_id, CAST(hour AS DATE) AS date, hour,
+    lo >= {SWELL_WINDOW_MIN_HEIGHT_M} AND hi <= {SWELL_WINDOW_MAX_HEIGHT_M}
+      AND period >= {SWELL_WINDOW_MIN_PERIOD_S} AS in_band
+  FROM h),
+k AS (
+  SELECT *, CASE WHEN in_band THEN hour(hour) - row_number() OVER (
+    PARTITION BY station_id, date, in_band ORDER BY hour) END AS island
+  FROM f),
+r AS (
+  SELECT station_id, date, island, count(*) FILTER (WHERE in_band) AS len, min(hour) AS start
+  FROM k GROUP BY 1, 2, 3),
+m AS (SELECT station_id, date, max(len) AS longest FROM r GROUP BY 1, 2)
+SELECT m.station_id, m.date, m.longest AS longest_window_hours,
+  (SELECT min(r.start) FROM r WHERE r.station_id = m.station_id AND r.date = m.date
+     AND r.len = m.longest AND m.longest > 0) AS window_start
+FROM m
+"""

@@ -37,6 +37,7 @@ CASES = {
     "forecast_skill_by_site": accuracy.FORECAST_SKILL_BY_SITE_SQL,
     "hourly_conditions": conditions.HOURLY_CONDITIONS_SQL,
     "swell_window_hours": conditions.SWELL_WINDOW_HOURS_SQL,
+    "longest_swell_window": conditions.LONGEST_SWELL_WINDOW_SQL,
     "monthly_climatology": conditions.MONTHLY_CLIMATOLOGY_SQL,
     "swell_direction_histogram": conditions.SWELL_DIRECTION_HISTOGRAM_SQL,
     "steepness_mix_by_month": conditions.STEEPNESS_MIX_BY_MONTH_SQL,

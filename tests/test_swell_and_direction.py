@@ -63,3 +63,29 @@ def test_error_by_observed_direction(spark):
     assert got["N"]["mae_m"] == pytest.approx(0.5)
     assert got["S"]["pairs"] == 1 and got["S"]["bias_m"] == pytest.approx(1.0)
     assert got[None]["pairs"] == 1 and got[None]["rmse_m"] == pytest.approx(0.5)
+
+
+def test_longest_swell_window_runs_break_at_gaps_and_bad_hours(spark):
+    L = "2024-03-01 00:00"
+    good = {"swh": 1.5, "swp": 12.0}
+    got = rows_of(conditions.longest_swell_window(_conditions(spark, [
+        # Run of two (01h, 02h), broken by a bad hour (03h), then a run of
+        # three (04h-06h), then a missing hour (07h) and a lone hour (08h).
+        obs_row("S", "2024-01-15 01:00", L, **good),
+        obs_row("S", "2024-01-15 02:30", L, **good),
+        obs_row("S", "2024-01-15 03:00", L, swh=0.5, swp=12.0),
+        obs_row("S", "2024-01-15 04:00", L, **good),
+        obs_row("S", "2024-01-15 05:10", L, **good),
+        obs_row("S", "2024-01-15 06:50", L, **good),
+        obs_row("S", "2024-01-15 08:00", L, **good),
+        # Two runs of one hour: the earlier one is reported.
+        obs_row("S", "2024-01-16 10:00", L, **good),
+        obs_row("S", "2024-01-16 12:00", L, **good),
+        # A day with no window hour at all.
+        obs_row("T", "2024-01-15 06:00", L, swh=5.0, swp=15.0),
+    ])))
+    assert got == [
+        ("S", dt.date(2024, 1, 15), 3, dt.datetime(2024, 1, 15, 4, 0)),
+        ("S", dt.date(2024, 1, 16), 1, dt.datetime(2024, 1, 16, 10, 0)),
+        ("T", dt.date(2024, 1, 15), 0, None),
+    ]
