@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seastate.llm import bpe, contamination, simhash, token_counts
+from seastate.llm import bpe, contamination, simhash, token_counts, toxicity
 from seastate.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -45,3 +45,22 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"), SIMHASH_WORDS, SIMHASH_BITS)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def _held_out(key: str = "doc_id"):
+    """One fifth of the documents, whose labels no model sees."""
+    return F.crc32(F.col(key).cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.Model:
+    """The toxicity model of the labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    return toxicity.fit(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is toxic."""
+    score = toxicity_model(spark, data_dir).score(F.col("text"))
+    scored = read_table(spark, data_dir, "documents").select("doc_id", _held_out().alias("held_out"),
+                                                             score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
