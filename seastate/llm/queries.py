@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seastate.llm import bpe, contamination, simhash, token_counts, toxicity
+from seastate.llm import (
+    bpe, contamination, html_text, private_data, quality, simhash, token_counts, top_vectors, toxicity,
+)
 from seastate.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -64,3 +66,35 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = read_table(spark, data_dir, "documents").select("doc_id", _held_out().alias("held_out"),
                                                              score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visible text of every page."""
+    return html_text.extract_pages(read_table(spark, data_dir, "pages"))
+
+
+def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document, and the words that reveal it, as counts and digests."""
+    docs = read_table(spark, data_dir, "documents")
+    spans = private_data.private_spans(F.col("text"), private_data.revealing_words(docs))
+    listed = lambda found: F.concat_ws(",", F.transform(
+        found, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
+    of = lambda *kinds: F.filter("found", lambda s: s["kind"].isin(*kinds))
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in private_data.KINDS]
+    return docs.select("doc_id", spans.alias("found")).select(
+        "doc_id", *counts, F.sha2(listed(of(*private_data.KINDS)), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is of good quality, and whether to keep it."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = docs.select("doc_id", quality.fit(docs).score(F.col("text")).alias("score"))
+    return scored.withColumn("keep", F.col("score") >= 0.5)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best other vectors, by inner product, for every fiftieth vector."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", top_vectors.whole_numbers(F.col("embedding")).alias("vector"))
+    return top_vectors.top_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0))
