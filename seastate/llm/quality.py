@@ -30,7 +30,7 @@ LABELLERS = {
     "capitals": (0.20, 0.06),    # share of letters that are capitals
     "repetition": (0.45, 0.35),  # share of words that occurred before
     "stutter": (0.05, 0.01),     # share of words that repeat the one before
-    "marks": (0.50, 0.20),       # share of words with two or more kinds of symbols, or no letter
+    "marks": (0.50, 0.20),       # share of words without a letter or with symbols other than punctuation
     "sentences": (0.92, 0.60),   # how far words per sentence are from the usual 3 to 40
 }
 _LEAST_WORDS = 8
@@ -49,8 +49,8 @@ def _shapes(raw: bytes) -> list[bytes]:
 
 def _feature(shape: bytes) -> tuple[int, bool]:
     """Hashed feature of a shape, and whether symbols mar the word."""
-    symbols = len(shape.translate(None, b"aA0"))
-    return xxhash.xxh32_intdigest(shape) % (FEATURES - 64), symbols > 1 or symbols == len(shape)
+    odd = shape.translate(None, b"aA0.,;:!?'\"()-")
+    return xxhash.xxh32_intdigest(shape) % (FEATURES - 64), bool(odd) or not shape.strip(b"0.,;:!?'\"()-")
 
 
 class Reader:
@@ -117,11 +117,12 @@ def agree(patterns: dict[str, int], steps: int = 100) -> dict[str, float]:
 def _train(features: np.ndarray, labels: np.ndarray, rounds: int = 300, rate: float = 0.5) -> np.ndarray:
     """Weights of a logistic scorer, the last one constant, by scaled gradient steps."""
     x = np.hstack([features, np.ones((len(features), 1), np.float32)])
-    weights, squares = np.zeros(x.shape[1]), np.full(x.shape[1], 1e-8)
+    labels = labels.astype(np.float32)
+    weights, squares = np.zeros(x.shape[1], np.float32), np.full(x.shape[1], 1e-8, np.float32)
     for _ in range(rounds):
-        slope = x.T @ (1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))) - labels) / len(x) + 1e-5 * weights
+        slope = x.T @ (1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))) - labels) / len(x) + np.float32(1e-5) * weights
         squares += slope ** 2
-        weights -= rate * slope / np.sqrt(squares)
+        weights -= np.float32(rate) * slope / np.sqrt(squares)
     return weights
 
 
