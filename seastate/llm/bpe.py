@@ -28,8 +28,10 @@ from seastate.llm.batches import keyed_text, read_file, slices
 from seastate.llm.vocabulary import PLAIN_WORD_PATTERN, Vocabulary, unusual_characters
 
 #: Distinct words and token pairs a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_WORDS = 300_000
+REMEMBERED_PAIRS = 500_000
+#: Rows of token ids that are decoded at once.
+DECODED_ROWS = 512
 
 
 class TrieEncoder:
@@ -198,7 +200,7 @@ def decode(encoded: DataFrame, vocabulary_path: str, key: str = "doc_id",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Vocabulary(vocabulary.value).pieces
         piece = [pieces.get(i, b"") for i in range(max(pieces) + 1)].__getitem__
-        for batch in batches:
+        for batch in (b.slice(at, DECODED_ROWS) for b in batches for at in range(0, b.num_rows, DECODED_ROWS)):
             texts = pa.array((b"".join(map(piece, ids.values.to_numpy().tolist() if ids.is_valid else ()))
                               .decode("utf-8", "replace") for ids in batch.column(1)), pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [key, token_ids, "text"])
