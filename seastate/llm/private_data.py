@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -171,15 +172,20 @@ def private_spans(text: Column, words: DataFrame) -> Column:
     return F.array_sort(F.concat(*found), lambda a, b: order(a, b).cast("int"))
 
 
-def sanitised(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by its mask; overlapping spans count as the first."""
-    @F.udf("string")
-    def mask(text: str, spans: list) -> str:
-        out, at = [], 0
-        for kind, start, end in spans:
-            if start >= at:
-                out += [text[at:start], MASKS[kind]]
-            at = max(at, end)
-        return "".join([*out, text[at:]])
+def _masked(text: str, spans: list[dict]) -> str:
+    out, at = [], 0
+    for span in spans:
+        if span["start"] >= at:
+            out += [text[at:span["start"]], MASKS[span["kind"]]]
+        at = max(at, span["end"])
+    return "".join([*out, text[at:]])
 
-    return F.when(F.size(spans) > 0, mask(text, spans)).otherwise(text)
+
+@F.arrow_udf(T.StringType())
+def sanitised(text: pa.Array, spans: pa.Array) -> pa.Array:
+    """The text with every span replaced by its mask; overlapping spans count as the first.
+
+    A text without spans, NULL or not, stays as it is.
+    """
+    return pa.array((_masked(t.as_py(), s.as_py()) if s.is_valid and len(s) else t.as_py()
+                     for t, s in zip(text, spans)), pa.string())

@@ -62,9 +62,10 @@ class Reader:
     def read(self, text: str) -> tuple[list[float], np.ndarray]:
         """The labellers' measures in their order, and the shares of the hashed features."""
         raw = text.encode()
-        words, shapes = raw.split(), _shapes(raw)
-        if not words or not shapes:
+        words = raw.split()
+        if not words:
             return [0.0] * len(LABELLERS), np.zeros(FEATURES, np.float32)
+        shapes = _shapes(raw)
         if len(self.known) > 100_000:
             self.known.clear()
         for shape in set(shapes).difference(self.known):
