@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from seastate.functions import format_pull_stamp
 from seastate.plans import accuracy, checks, marts, silver
-from seastate.schemas import OBSERVATION_MEASURES
+from seastate.schemas import FORECAST_VARIABLES, OBSERVATION_MEASURES
 from seastate.sources import bronze, buoy_text, forecast_json, snapshots
 
 
@@ -67,15 +67,16 @@ def ingest_forecast_pulls(pulls: DataFrame, run_dir: str) -> DataFrame:
      .write.mode("errorifexists").parquet(parsed_path))
     parsed = spark.read.parquet(parsed_path)
     snap_path = snapshots.snapshot_folder(run_dir, "forecast")
+    flat = forecast_json.flatten_pulls(parsed)
     in_parallel(
         lambda: (parsed.where(F.col("reason").isNotNull())
                  .select("pull_id", "latitude", "longitude", "pulled_at", "reason")
                  .write.mode("errorifexists").parquet(os.path.join(run_dir, "pull_rejects"))),
         lambda: (forecast_json.pull_row_counts(parsed).write.mode("errorifexists")
                  .parquet(os.path.join(run_dir, "pull_row_counts"))),
-        lambda: snapshots.write_forecast_snapshots(forecast_json.flatten_pulls(parsed),
-                                                   snap_path))
-    return (spark.read.parquet(snap_path)
+        lambda: snapshots.write_forecast_snapshots(flat, snap_path))
+    # Declared, since no file is left to infer it from when every pull is rejected.
+    return (spark.read.schema(flat.select(*forecast_json.FLAT_COLUMNS).schema).parquet(snap_path)
             .select(*forecast_json.FLAT_COLUMNS))
 
 
@@ -118,6 +119,20 @@ def ingested_bronze_rows(ingested: DataFrame, load_time) -> DataFrame:
         (F.row_number().over(order) - 1).cast("bigint").alias("_source_row"))
 
 
+def ingested_forecast_rows(flat: DataFrame, load_time) -> DataFrame:
+    """Parsed forecast hours as bronze rows.
+
+    ``_source_file`` names the pull and ``_source_row`` numbers its hours in a
+    fixed content order, so two responses for one pull time never tie.
+    """
+    order = Window.partitionBy("latitude", "longitude", "forecast_issued_at").orderBy(
+        "valid_time", *FORECAST_VARIABLES)
+    return flat.select(
+        "*", F.lit(load_time).cast("timestamp_ntz").alias("_loaded_at"),
+        F.format_string("marine_%s", format_pull_stamp("forecast_issued_at")).alias("_source_file"),
+        (F.row_number().over(order) - 1).cast("bigint").alias("_source_row"))
+
+
 # Names under which each layer is registered for SQL.
 VIEW_NAMES = {
     "silver_observations": "stg_buoy_observations",
@@ -170,26 +185,25 @@ def transform_refresh(raw_obs: DataFrame, raw_fc: DataFrame, stations: DataFrame
 
 def scheduled_refresh(feeds: DataFrame, pulls: DataFrame, landed_obs: DataFrame,
                       landed_fc: DataFrame, raw_obs: DataFrame, raw_fc: DataFrame,
-                      stations: DataFrame, run_dir: str, load_time) -> DataFrame:
+                      stations: DataFrame, run_dir: str, load_time,
+                      warehouse: str | None = None) -> DataFrame:
     """The recurring run: ingest, snapshot, load bronze, rebuild, check.
 
     Existing bronze (``raw_obs``, ``raw_fc``) is read in place; this run's
-    loads are appended to a bronze folder of its own, and silver is rebuilt
-    over the union of both. Returns one row per produced table and check:
+    loads are appended to the bronze tables in ``warehouse``, and silver is
+    rebuilt over the union of both. Runs that name the same ``warehouse`` see
+    what earlier ones loaded; without one the run has tables of its own. Returns one row per produced table and check:
     ``(step, name, rows, status)``.
     """
     spark = feeds.sparkSession
-    warehouse = os.path.join(run_dir, "bronze")
+    warehouse = warehouse or os.path.join(run_dir, "bronze")
     ingested = ingest_buoy_feeds(feeds, os.path.join(run_dir, "ingest_buoy"))
     flat = ingest_forecast_pulls(pulls, os.path.join(run_dir, "ingest_forecast"))
 
     bronze.append_bronze(ingested_bronze_rows(ingested, load_time), warehouse,
                          "raw_buoy_observations")
-    fc_rows = flat.select(
-        "*", F.lit(load_time).cast("timestamp_ntz").alias("_loaded_at"),
-        F.lit("ingest_forecast").alias("_source_file"),
-        F.lit(0).cast("bigint").alias("_source_row"))
-    bronze.append_bronze(fc_rows, warehouse, "raw_marine_forecasts")
+    bronze.append_bronze(ingested_forecast_rows(flat, load_time), warehouse,
+                         "raw_marine_forecasts")
     load_observation_snapshot_rows(landed_obs, warehouse, load_time)
     load_forecast_snapshot_rows(landed_fc, warehouse, load_time)
 

@@ -13,6 +13,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seastate.schemas import RAW_BUOY_OBSERVATIONS, RAW_MARINE_FORECASTS
 
@@ -45,4 +46,14 @@ def append_bronze(df: DataFrame, warehouse: str, table: str) -> str:
 
 
 def read_bronze(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
-    return spark.read.schema(BRONZE_TABLES[table]).parquet(bronze_path(warehouse, table))
+    """All rows of ``table``, whichever kind of load appended them."""
+    return read_bronze_folder(spark, bronze_path(warehouse, table), BRONZE_TABLES[table])
+
+
+def read_bronze_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of a bronze table's folder.
+
+    Batch loads add files to the folder itself, incremental ones add a folder
+    each. Read as partitions, such folders would hide the files beside them.
+    """
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)

@@ -23,6 +23,9 @@ BAD_JSON = "bad_json"
 NO_HOURLY = "no_hourly"
 LENGTH_MISMATCH = "length_mismatch"
 
+# Marks the end of a body while it is parsed.
+_END = "~end~"
+
 
 def dedupe_pulls(pulls: DataFrame) -> DataFrame:
     """One pull per distinct (latitude, longitude, pulled_at, body), keeping the
@@ -33,12 +36,18 @@ def dedupe_pulls(pulls: DataFrame) -> DataFrame:
 def parse_pulls(pulls: DataFrame) -> DataFrame:
     """Each pull with its ``time`` array, variable arrays and reject ``reason``."""
     ident = ["pull_id", "latitude", "longitude", "pulled_at"]
-    docs = pulls.select(*ident, F.col("body").isNull().alias("_null"),
-                        F.try_parse_json(F.col("body")).alias("_doc"))
+    # A response may repeat a key, which JSON allows.
+    pulls.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops after the first value. As the first of exactly two array
+    # elements, a body with anything behind its value is told from a valid one.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{_END}"]')))
+    docs = pulls.select(*ident, F.col("body").isNull().alias("_null"), wrapped.alias("_doc"))
+    whole = (F.coalesce(F.try_variant_get("_doc", "$[1]", "string") == _END, F.lit(False))
+             & F.try_variant_get("_doc", "$[2]", "variant").isNull())
     parsed = docs.select(
-        *ident, "_null", F.col("_doc").isNull().alias("_bad"),
-        F.try_variant_get("_doc", "$.hourly.time", "array<string>").alias("_time"),
-        *[F.try_variant_get("_doc", f"$.hourly.{v}", "array<double>").alias(v)
+        *ident, "_null", (~whole).alias("_bad"),
+        F.try_variant_get("_doc", "$[0].hourly.time", "array<string>").alias("_time"),
+        *[F.try_variant_get("_doc", f"$[0].hourly.{v}", "array<double>").alias(v)
           for v in FORECAST_VARIABLES])
     n = F.size("_time")
     mismatch = F.exists(

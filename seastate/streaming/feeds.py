@@ -73,13 +73,13 @@ def stream_buoy_feeds(spark: SparkSession, landing: str, out_dir: str,
                            lambda df: F.col("pulled_at").cast("date"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        landed = batch.withColumn("_digest", F.sha2(F.col("body"), 256))
+        landed = batch.withColumn("_digest", F.coalesce(F.sha2(F.col("body"), 256), F.lit("")))
         parts = state.touched_parts(landed)
         stored = state.read(parts)
         if not stored.where(F.col("_batch") == batch_id).isEmpty():
             return
         payloads = buoy_text.dedupe_payloads(landed).withColumn(
-            "_digest", F.sha2(F.col("body"), 256))
+            "_digest", F.coalesce(F.sha2(F.col("body"), 256), F.lit("")))
         known = stored.select(*_PAYLOAD_IDENTITY).distinct()
         fresh = payloads.join(known, _PAYLOAD_IDENTITY, "left_anti")
         parsed = buoy_text.parse_feed_lines(fresh.drop("_digest")).join(
@@ -126,7 +126,7 @@ def stream_forecast_pulls(spark: SparkSession, landing: str, out_dir: str,
     """Process every newly landed forecast pull file: hourly rows and rejects."""
     def parsed() -> DataFrame:
         src = _stream(spark, landing, FORECAST_PULLS, files_per_batch)
-        deduped = (src.withColumn("_digest", F.sha2(F.col("body"), 256))
+        deduped = (src.withColumn("_digest", F.coalesce(F.sha2(F.col("body"), 256), F.lit("")))
                    .dropDuplicates(["latitude", "longitude", "pulled_at", "_digest"])
                    .drop("_digest"))
         return forecast_json.parse_pulls(deduped)

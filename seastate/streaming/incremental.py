@@ -16,10 +16,10 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seastate.schemas import RAW_BUOY_OBSERVATIONS, RAW_MARINE_FORECASTS
 from seastate.sources import snapshots
+from seastate.sources.bronze import read_bronze_folder
 
 
 # Schema of Spark's binary-file source; only ``path`` is read, so file
@@ -76,10 +76,9 @@ def load_forecast_snapshots_incrementally(spark: SparkSession, landing: str,
 
 
 def read_incremental_bronze(spark: SparkSession, table_path: str, kind: str) -> DataFrame:
-    """The bronze rows loaded so far (every ``load_batch`` folder)."""
+    """The bronze rows loaded so far, by incremental and by batch loads."""
     schema = RAW_BUOY_OBSERVATIONS if kind == "observations" else RAW_MARINE_FORECASTS
     try:
-        df = spark.read.parquet(table_path)
+        return read_bronze_folder(spark, table_path, schema)
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
