@@ -96,21 +96,21 @@ def agree(patterns: dict[str, int], steps: int = 100) -> dict[str, float]:
     """Probability of a good text for every pattern of votes, given how many texts have it.
 
     Estimates by expectation-maximisation how often each labeller is right on
-    good and on bad texts and how many texts are good, starting from labellers
-    that are mostly right.
+    good and on bad texts and how many texts are good. It starts from labellers
+    that seldom blame a good text, but see only their own kind of bad ones.
     """
     names = sorted(patterns)
     counts = np.array([patterns[n] for n in names], float)
     votes = np.array([[GOOD == v for v in n] for n in names], float)
     given = np.array([[ABSTAIN != v for v in n] for n in names], float)
-    right_good, right_bad, good = np.full(votes.shape[1], 0.8), np.full(votes.shape[1], 0.6), 0.7
+    right_good, right_bad, good = np.full(votes.shape[1], 0.95), np.full(votes.shape[1], 0.4), 0.7
     for _ in range(steps):
         log_good = math.log(good) + (given * np.where(votes == 1, np.log(right_good), np.log1p(-right_good))).sum(1)
         log_bad = math.log(1 - good) + (given * np.where(votes == 1, np.log1p(-right_bad), np.log(right_bad))).sum(1)
         p = 1 / (1 + np.exp(np.clip(log_bad - log_good, -500, 500)))
         for_good, for_bad = (counts * p)[:, None] * given, (counts * (1 - p))[:, None] * given
-        right_good = ((for_good * votes).sum(0) + 4) / (for_good.sum(0) + 5)
-        right_bad = ((for_bad * (1 - votes)).sum(0) + 3) / (for_bad.sum(0) + 5)
+        right_good = ((for_good * votes).sum(0) + 4.75) / (for_good.sum(0) + 5)
+        right_bad = ((for_bad * (1 - votes)).sum(0) + 2) / (for_bad.sum(0) + 5)
         good = float(np.clip((counts @ p + 1) / (counts.sum() + 2), 0.01, 0.99))
     return dict(zip(names, p.tolist()))
 
