@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 #: Bytes of text that one step of an operator holds as Python objects.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 19
 
 
 def keyed_text(docs: DataFrame, key: str, text: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Byte-pair encoding of whole texts, and the way back.
 
-Words repeat far more often than texts do, so a worker encodes each distinct
+Words repeat far more often than texts do, so a task encodes each distinct
 word once. The words that are new to it are walked in sorted order, which is the
 depth-first order of their trie: what a word shares with the one before it is
 a path already walked, and its states are kept.
@@ -27,9 +27,9 @@ from tokenizers import Tokenizer
 from seastate.llm.batches import keyed_text, read_file, slices
 from seastate.llm.vocabulary import PLAIN_WORD_PATTERN, Vocabulary, unusual_characters
 
-#: Distinct words and token pairs a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
-REMEMBERED_PAIRS = 500_000
+#: Distinct words and token pairs a task remembers before it starts afresh.
+REMEMBERED_WORDS = 150_000
+REMEMBERED_PAIRS = 300_000
 #: Rows of token ids that are decoded at once.
 DECODED_ROWS = 512
 
@@ -125,12 +125,17 @@ class TextEncoder:
         self.trie = TrieEncoder(vocabulary)
         self.find_words = re.compile(PLAIN_WORD_PATTERN).findall
         self.unusual = unusual_characters().search
-        self.library = Tokenizer.from_str(content.decode())
+        self.content = content
         self.known = {name: np.int32(i).tobytes() for name, i in vocabulary.special.items()}
         self.special = dict(self.known)
         names = sorted(map(re.escape, self.special), key=len, reverse=True)
         self.cut = re.compile(f"({'|'.join(names)})").split if names else lambda text: [text]
 
+    @functools.cached_property
+    def library(self) -> Tokenizer:
+        """The ``tokenizers`` library, for texts with characters that it may class differently."""
+        return Tokenizer.from_str(self.content.decode())
+
     def words(self, text: str) -> list[str]:
         """The words of a text, special strings being words of their own."""
         found = []
@@ -157,12 +162,6 @@ class TextEncoder:
                 for words in split]
 
 
-@functools.lru_cache(maxsize=1)
-def _worker_encoder(content: bytes) -> TextEncoder:
-    """One encoder for all tasks of a Python worker, so that they share known words."""
-    return TextEncoder(content)
-
-
 def encode(docs: DataFrame, vocabulary_path: str, key: str = "doc_id",
            text: str = "text") -> DataFrame:
     """Token ids of every whole text: ``key``, ``token_ids``.
@@ -175,7 +174,7 @@ def encode(docs: DataFrame, vocabulary_path: str, key: str = "doc_id",
     narrow = keyed_text(docs, key, text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _worker_encoder(vocabulary.value)
+        encoder = TextEncoder(vocabulary.value)
         for part in slices(batches):
             ids = encoder.encode(part.column(1).to_pylist())
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)

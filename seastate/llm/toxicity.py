@@ -39,6 +39,9 @@ LEAST_TEXTS, LEAST_ODDS = 3, math.log(20)
 #: Chosen terms with which a toxic text counts as explained.
 ENOUGH_TERMS = 2
 
+#: Words or terms that a task holds in memory before it hands them on or starts afresh.
+REMEMBERED = 100_000
+
 #: Common words of English, German, French and Spanish by what they do in a clause.
 WORDS = {
     "insult": "idiot idiots moron morons loser losers stupid scum trash worthless pathetic disgusting "
@@ -105,7 +108,7 @@ class Grammar:
         """Sum of the weights of a text's hostile clauses."""
         lower, total, known = text.lower(), 0.0, self.known
         distinct = set(_WORD.findall(lower))
-        if len(known) > 1_000_000:
+        if len(known) > REMEMBERED:
             known.clear()
         for word in distinct.difference(known):
             known[word] = self.symbol(word)
@@ -150,7 +153,7 @@ def _term_counts(labelled: DataFrame) -> DataFrame:
         for part in slices(batches):
             for label, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                 counts[label].update(terms(text))
-            if len(counts[0]) > 500_000:
+            if len(counts[0]) > REMEMBERED:
                 yield table()
                 counts = {0: Counter(), 1: Counter()}
         yield table()
