@@ -20,14 +20,12 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from seastate.llm.batches import keyed_text, read_file, slices
-from seastate.llm.vocabulary import Vocabulary, unusual_characters
+from seastate.llm.vocabulary import WORD_PATTERN, Vocabulary, unusual_characters
 
 #: Characters of a piece of a long text, at least.
 PIECE_CHARACTERS = 64 << 10
 #: Characters of one word from which the ``tokenizers`` library is the faster one.
 LONG_WORD = regex.compile(r"\S{2000}")
-WORD_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
-                r"""|\s+(?!\S)|\s+""")
 #: White space behind a character that is none: a word always starts here.
 SAFE_CUT = regex.compile(r"(?<=\S)\s")
 
