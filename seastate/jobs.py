@@ -2,7 +2,8 @@
 
 ``data_dir`` is a folder holding the project's tables as
 ``<name>.parquet``. Each job reads only the tables it needs and returns a
-lazy DataFrame; nothing runs until the caller acts on it.
+DataFrame. Jobs that store tables or intermediate results do so when called;
+the others run when the caller acts on what they return.
 """
 
 from __future__ import annotations
@@ -10,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seastate.plans import (
-    accuracy, bronze_audit, checks, conditions, forecast_analysis, marts, models, pipelines,
-    silver, sites,
+    accuracy, bronze_audit, checks, conditions, forecast_analysis, history, marts, models,
+    outlook, pipelines, silver, sites, verification,
 )
 from seastate.sources import buoy_text, forecast_json
 from seastate.sources.tables import read_table
@@ -85,6 +86,16 @@ def forecast_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.forecast_preview(forecasts_mart(spark, data_dir))
 
 
+def observation_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five newest observations."""
+    return marts.observation_preview(read_table(spark, data_dir, "raw_buoy_observations"))
+
+
+def observation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each observation and when it was current."""
+    return history.observation_history(read_table(spark, data_dir, "raw_buoy_observations"))
+
+
 # --- Forecast accuracy ----------------------------------------------------------
 
 def forecast_accuracy_single_site(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,6 +166,24 @@ def forecast_bias_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.forecast_bias_correction(accuracy_pairs(spark, data_dir))
 
 
+def big_wave_forecast_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often forecasts of waves of 4 m and more came true, per forecast day."""
+    return verification.big_wave_forecast_verification(
+        forecasts_mart(spark, data_dir), conditions_mart(spark, data_dir),
+        read_table(spark, data_dir, "stations"))
+
+
+def bias_correction_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast error per month with and without a correction learnt before it."""
+    return verification.bias_correction_backtest(accuracy_pairs(spark, data_dir))
+
+
+def surf_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected waves and hours of good swell per station and coming local day."""
+    return outlook.surf_outlook(read_table(spark, data_dir, "raw_marine_forecasts"),
+                                read_table(spark, data_dir, "stations"))
+
+
 # --- Sea-state analytics --------------------------------------------------------
 
 def daily_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,6 +212,12 @@ def longest_swell_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return conditions.longest_swell_window(conditions_mart(spark, data_dir))
 
 
+def swell_window_local_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Swell-window hours and their runs per station and local day."""
+    return conditions.swell_window_local_day(conditions_mart(spark, data_dir),
+                                             read_table(spark, data_dir, "stations"))
+
+
 def monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wave-height climatology per station and calendar month."""
     return conditions.monthly_climatology(conditions_mart(spark, data_dir))
@@ -361,8 +396,8 @@ def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven silver tests as one run; violating rows are stored for inspection."""
-    return checks.quality_test_run(silver_observations(spark, data_dir),
-                                   silver_forecasts(spark, data_dir),
+    return checks.quality_test_run(cut_lineage(silver_observations(spark, data_dir)),
+                                   cut_lineage(silver_forecasts(spark, data_dir)),
                                    new_run_dir(spark, "quality_test_run"))
 
 

@@ -282,19 +282,6 @@ surf_conditions AS ({SURF_CONDITIONS_SQL})
 """
 
 
-FORECAST_ACCURACY_SINGLE_SITE_SQL = _accuracy_base_sql() + f"""
-SELECT f.valid_time, f.forecast_issued_at, f.lead_time_hours,
-  f.wave_height_m AS forecast_wave_height_m, o.wave_height_m AS observed_wave_height_m,
-  o.wave_height_m - f.wave_height_m AS wave_height_error_m,
-  abs(o.wave_height_m - f.wave_height_m) AS wave_height_abs_error_m,
-  f.swell_height_m AS forecast_swell_height_m, o.swell_height_m AS observed_swell_height_m,
-  o.swell_height_m - f.swell_height_m AS swell_height_error_m
-FROM marine_forecasts f
-JOIN surf_conditions o ON f.valid_time = date_trunc('hour', o."timestamp")
-WHERE f.latitude = {DEFAULT_LOCATION[0]} AND f.longitude = {DEFAULT_LOCATION[1]}
-  AND o.station_id = '{DEFAULT_STATION}'
-"""
-
 FORECAST_ACCURACY_BY_SITE_SQL = _accuracy_base_sql() + """,
 pairs AS (
   SELECT s.station_id, o."timestamp" AS observed_at, f.valid_time, f.forecast_issued_at,

@@ -130,6 +130,35 @@ def longest_swell_window(conditions: DataFrame,
                     .alias("window_start")))
 
 
+def swell_window_local_day(conditions: DataFrame, stations: DataFrame) -> DataFrame:
+    """Window hours and their unbroken runs on each station's local calendar day.
+
+    Hours are those of ``swell_window_hours`` and belong to the local date on
+    which they start (UTC for stations without a zone). An hour without reports
+    ends a run, and so does local midnight. Of equally long runs the first
+    counts. Runs are numbered within one station-day, at most 25 rows.
+    """
+    zone = F.coalesce(F.col("time_zone"), F.lit("UTC"))
+    hours = (_swell_hours(conditions, SWELL_WINDOW_MIN_HEIGHT_M, SWELL_WINDOW_MAX_HEIGHT_M,
+                          SWELL_WINDOW_MIN_PERIOD_S)
+             .join(stations.select("station_id", "time_zone"), "station_id", "left")
+             .withColumn("_local", utc_to_local("hour", zone))
+             .withColumn("local_date", F.col("_local").cast("date")))
+    rank = F.row_number().over(Window.partitionBy("station_id", "local_date", "in_band").orderBy("hour"))
+    run = F.when(F.col("in_band"), epoch_micros("hour") / MICROS_PER_HOUR - rank)
+    runs = (hours.withColumn("_run", run).groupBy("station_id", "local_date", "_run")
+            .agg(F.count(F.lit(1)).alias("_hours"), F.min(F.struct("hour", "_local")).alias("_start")))
+    in_run = lambda value: F.when(F.col("_run").isNotNull(), value)
+    longest = F.min(in_run(F.struct((-F.col("_hours")).alias("n"), F.col("_start"))))
+    return (runs.groupBy("station_id", "local_date")
+            .agg(F.sum("_hours").alias("reported_hours"),
+                 F.coalesce(F.sum(in_run(F.col("_hours"))), F.lit(0)).alias("window_hours"),
+                 F.count("_run").alias("runs"), longest.alias("_longest"))
+            .select("station_id", "local_date", "reported_hours", "window_hours", "runs",
+                    F.coalesce(-F.col("_longest.n"), F.lit(0)).alias("longest_run_hours"),
+                    F.col("_longest._start._local").alias("longest_run_start_local")))
+
+
 def hourly_conditions(conditions: DataFrame) -> DataFrame:
     """Per station and UTC hour: counts, mean wave and swell height, peak wind."""
     return (_timed(conditions).withColumn("hour", hour_floor("timestamp"))

@@ -9,7 +9,7 @@ from seastate.functions import (
     COMPASS_POINTS, DEFAULT_LOCAL_ZONE, celsius_to_fahrenheit, degrees_to_compass, lead_hours,
     metres_to_feet, utc_to_local,
 )
-from seastate.plans.silver import LATEST_FORECASTS_SQL, LATEST_OBSERVATIONS_SQL
+from seastate.plans.silver import LATEST_FORECASTS_SQL, LATEST_OBSERVATIONS_SQL, latest_observations
 
 
 def surf_conditions(silver_obs: DataFrame, zone: str = DEFAULT_LOCAL_ZONE) -> DataFrame:
@@ -104,6 +104,20 @@ def forecast_preview(forecasts: DataFrame, n: int = 5) -> DataFrame:
             .limit(n))
 
 
+def observation_preview(raw_obs: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` newest observations.
+
+    Their keys are found first, so that only those rows of bronze are compared
+    and shuffled whole; the broadcast side has ``n`` rows.
+    """
+    newest = [F.col("timestamp").desc_nulls_last(), F.col("station_id")]
+    keys = raw_obs.select("station_id", "timestamp").distinct().orderBy(*newest).limit(n)
+    keys = keys.select(F.col("station_id").alias("_station"), F.col("timestamp").alias("_time"))
+    rows = raw_obs.join(F.broadcast(keys), (F.col("station_id") == F.col("_station"))
+                        & F.col("timestamp").eqNullSafe(F.col("_time")), "left_semi")
+    return latest_observations(rows).orderBy(*newest)
+
+
 def _compass_sql(col: str) -> str:
     edges = [11.25 + 22.5 * i for i in range(16)]
     labels = COMPASS_POINTS[1:]

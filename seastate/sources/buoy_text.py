@@ -124,7 +124,8 @@ def parse_feed_lines(payloads: DataFrame) -> DataFrame:
                          (F.col("_pos") + 1).cast("int").alias("line_no"),
                          tokens.alias("tokens"),
                          tokens.try_cast("array<double>").alias("_numbers"),
-                         F.regexp_like(F.col("_line"), F.col("_shape"))
+                         # Keeps the compiled pattern until it changes; RLIKE would not.
+                         (F.expr("regexp_extract(_line, _shape, 0)") != "")
                          .alias("_well_formed"))
     t, h = F.col("tokens"), F.col("header")
     y, mo, d, hh, mi = [_field(t, f).try_cast("int") for f in TIME_FIELDS]

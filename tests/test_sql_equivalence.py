@@ -23,7 +23,6 @@ CASES = {
     "marine_forecasts": marts.MARINE_FORECASTS_SQL,
     "coverage_summary": marts.COVERAGE_SUMMARY_SQL,
     "forecast_preview": marts.FORECAST_PREVIEW_SQL,
-    "forecast_accuracy_single_site": accuracy.FORECAST_ACCURACY_SINGLE_SITE_SQL,
     "forecast_accuracy_by_site": accuracy.FORECAST_ACCURACY_BY_SITE_SQL,
     "forecast_error_by_lead_time": accuracy.ERROR_BY_LEAD_TIME_SQL,
     "forecast_error_by_site_and_lead": accuracy.ERROR_BY_SITE_AND_LEAD_SQL,
