@@ -31,8 +31,12 @@ _CLOSES = {
     "tbody": ({"tr", "td", "th", "thead", "tbody"}, {"table"}), "tfoot": ({"tr", "td", "th", "tbody"}, {"table"}),
     "option": ({"option"}, {"select"}), "body": ({"head"}, {"html"}),
 }
+for _tag in _BLOCKS.keys() - {"html", "body"}:
+    _closed, _within = _CLOSES.get(_tag, (set(), set()))
+    _CLOSES[_tag] = _closed | {"p"}, (_within | {"table", "td", "th", "li", "button"}) - _closed - {"p"}
 _HIDDEN_STYLE = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
+_SPACES = ("\n", "  ", "\t", "\r", "\f")
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|[^<]+
     |<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*)(?P<attributes>(?>[^"'>]+|"[^"]*"|'[^']*')*+)>
     |<(?P<end2>/?)(?P<tag2>[A-Za-z][^\s/>]*)[^>]*>|<""", re.S | re.X)
@@ -52,6 +56,11 @@ class _Element:
         self.number = 0
 
 
+def _collapsed(text: str) -> str:
+    """Text with every run of white space as one space; most texts have no such run."""
+    return _SPACE.sub(" ", text) if any(s in text for s in _SPACES) else text
+
+
 def _lay_out(content: list) -> str:
     """Join text and line breaks (numbers): white space collapses, the widest break counts.
 
@@ -64,7 +73,7 @@ def _lay_out(content: list) -> str:
             breaks, space = (breaks + 1 if part == 0 else max(breaks, part)), False
             continue
         done = isinstance(part, tuple)
-        text = part[0] if done else _SPACE.sub(" ", part)
+        text = part[0] if done else _collapsed(part)
         if not text.strip(" "):
             space = space or bool(text)
             continue
@@ -91,30 +100,32 @@ class _Page:
     def read(self, html: str) -> None:
         at = 0
         while at < len(html):
-            found = _TOKEN.match(html, at)
-            at, tag = found.end(), found["tag"] or found["tag2"]
-            if tag and (found["end"] or found["end2"]):
-                self.end(tag.lower())
-            elif tag:
-                tag = tag.lower()
-                self.start(tag, found["attributes"] or "")
-                if tag in _RAW:
-                    close = _RAW[tag].search(html, at)
-                    until = close.start() if close else len(html)
-                    self.text(html[at:until])
-                    at = until
-            elif not found[0].startswith(("<!", "<?")):
-                self.text(found[0])
+            for found in _TOKEN.finditer(html, at):
+                end, tag, attributes, end2, tag2 = found.groups()
+                if end or end2:
+                    self.end((tag or tag2).lower())
+                elif tag or tag2:
+                    tag = (tag or tag2).lower()
+                    self.start(tag, attributes or "")
+                    if tag in _RAW:
+                        close = _RAW[tag].search(html, found.end())
+                        at = close.start() if close else len(html)
+                        self.text(html[found.end():at])
+                        break
+                elif not found[0].startswith(("<!", "<?")):
+                    self.text(found[0])
+            else:
+                return
 
     def start(self, tag: str, attributes: str) -> None:
-        closes, within = _CLOSES.get(tag, ((), ()))
-        if tag in _BLOCKS and tag not in ("html", "body"):
-            closes, within = {*closes, "p"}, {*within, "table", "td", "th", "li", "button"}
-        for place in range(len(self.open) - 1, 0, -1):
-            if self.open[place].tag in within and self.open[place].tag not in closes:
-                break
-            if self.open[place].tag in closes:
-                self._close(place)
+        if tag in _CLOSES:
+            closes, within = _CLOSES[tag]
+            for place in range(len(self.open) - 1, 0, -1):
+                name = self.open[place].tag
+                if name in within:
+                    break
+                if name in closes:
+                    self._close(place)
         parent = self.open[-1]
         if tag in _BLOCKS:
             nested = tag in ("ul", "ol") and any(e.tag == "li" for e in self.open)
