@@ -122,10 +122,8 @@ def revealing_words(docs: DataFrame, text: str = "text") -> DataFrame:
     pairs = cut_lineage(pairs.join(seen.groupBy("entity").agg(F.count("*").alias("alone")), "entity"))
     words = pairs.select("word").distinct()
     held = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
-    if words.count() <= BLOCK_WORDS:
-        counts = held.join(F.broadcast(words), "word").groupBy("word").agg(F.count("*").alias("texts"))
-    else:
-        counts = held.groupBy("word").agg(F.count("*").alias("texts")).join(words, "word")
+    # Counted before the join: a common word would otherwise leave it once for every text.
+    counts = held.groupBy("word").agg(F.count("*").alias("texts")).join(words, "word")
     total = max(2, texts.count())
     given = F.least(F.lit(1.0), F.col("together") / F.col("texts"))
     content = F.log(F.lit(float(total)) / F.col("alone"))
