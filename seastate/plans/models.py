@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from seastate.functions import hour_floor
 from seastate.operators.stats import exact_mean
+from seastate.storage import cut_lineage
 
 MONTHS = list(range(1, 13))
 
@@ -44,7 +45,8 @@ def station_climate_clusters(conditions: DataFrame, k: int = 3, seed: int = 42,
     each a distributed pass) assigns every station a cluster; ``k`` shrinks
     to the number of stations when there are fewer.
     """
-    feats = station_climate_features(conditions)
+    # One row per station, read by the count, every pass of the fit and the result.
+    feats = cut_lineage(station_climate_features(conditions))
     n = feats.count()
     if n == 0:
         return feats.select("station_id", F.lit(None).cast("int").alias("cluster"),
@@ -77,8 +79,9 @@ def nowcast_features(conditions: DataFrame, silver_fc: DataFrame,
 
     Features: the hour's mean wave height, the three previous hours', and
     the newest forecast for the next hour issued no later than this hour at
-    the station's exact location. Lags come from equi-joins on
-    (station, hour), so no task ever holds a whole station's series.
+    the station's exact location. Each hour's mean is sent to the five hours
+    that need it and grouped there, so the observations are read once and no
+    task ever holds a whole station's series.
     """
     hourly = (conditions.where(F.col("timestamp").isNotNull()
                                & F.col("wave_height_m").isNotNull())
@@ -86,10 +89,15 @@ def nowcast_features(conditions: DataFrame, silver_fc: DataFrame,
               .groupBy("station_id", "hour")
               .agg(exact_mean(F.col("wave_height_m")).alias("h0")))
 
-    def shifted(hours: int, name: str) -> DataFrame:
-        return hourly.select("station_id",
-                             F.timestamp_add("HOUR", F.lit(hours), F.col("hour")).alias("hour"),
-                             F.col("h0").alias(name))
+    later = {"h0": 0, "h1": 1, "h2": 2, "h3": 3, "label": -1}
+    wanted = (hourly.select("station_id", F.explode(F.array(*[
+                  F.struct(F.lit(name).alias("name"),
+                           F.timestamp_add("HOUR", F.lit(hours), F.col("hour")).alias("hour"),
+                           F.col("h0").alias("height")) for name, hours in later.items()])).alias("sent"))
+              .groupBy("station_id", F.col("sent.hour").alias("hour"))
+              .agg(*[F.max(F.when(F.col("sent.name") == name, F.col("sent.height"))).alias(name)
+                     for name in later])
+              .dropna())
 
     sites = stations.select("station_id", "latitude", "longitude")
     fc = (silver_fc.where(F.col("wave_height").isNotNull()
@@ -100,12 +108,7 @@ def nowcast_features(conditions: DataFrame, silver_fc: DataFrame,
           .agg(F.max_by("wave_height", "forecast_issued_at").alias("fc_next"))
           .select("station_id", F.timestamp_add("HOUR", F.lit(-1), F.col("valid_time"))
                   .alias("hour"), "fc_next"))
-    label = shifted(-1, "label")
-    return (hourly.join(label, ["station_id", "hour"])
-            .join(shifted(1, "h1"), ["station_id", "hour"])
-            .join(shifted(2, "h2"), ["station_id", "hour"])
-            .join(shifted(3, "h3"), ["station_id", "hour"])
-            .join(fc, ["station_id", "hour"]))
+    return wanted.join(fc, ["station_id", "hour"])
 
 
 def wave_height_nowcast(conditions: DataFrame, silver_fc: DataFrame, stations: DataFrame,
@@ -116,7 +119,8 @@ def wave_height_nowcast(conditions: DataFrame, silver_fc: DataFrame, stations: D
     Returns one row per (model, split): the linear model, persistence (next
     hour equals this hour) and the raw forecast, with rows, RMSE and MAE.
     """
-    data = nowcast_features(conditions, silver_fc, stations).cache()
+    data = nowcast_features(conditions, silver_fc, stations)
+    data = cut_lineage(data)
     cutoff = data.select(F.percentile_approx("hour", 1 - holdout_fraction)).scalar()
     data = data.withColumn("split", F.when(F.col("hour") < cutoff, "train").otherwise("test"))
     train = data.where(F.col("split") == "train")

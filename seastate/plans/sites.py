@@ -38,7 +38,8 @@ def nearest_forecast_location(stations: DataFrame, raw_fc: DataFrame,
     station-by-location cross product is ever formed when candidates lie
     near. Ties go to the smaller latitude, then the smaller longitude.
     """
-    cands = (forecast_locations(raw_fc)
+    # Stored once: every round of the search reads them.
+    cands = (cut_lineage(forecast_locations(raw_fc))
              .select(F.floor(F.col("latitude") / band_degrees).cast("int").alias("_band"),
                      F.col("latitude").alias("_clat"), F.col("longitude").alias("_clon")))
     pending = stations.select("station_id", F.col("latitude").alias("_slat"),
@@ -62,7 +63,7 @@ def nearest_forecast_location(stations: DataFrame, raw_fc: DataFrame,
                 .groupBy("station_id", "_bound")
                 .agg(F.min(F.struct("_d", "_clat", "_clon")).alias("_b")))
         last = k >= bands_total
-        done = best if last else best.where(F.col("_b._d") < F.col("_bound"))
+        done = cut_lineage(best if last else best.where(F.col("_b._d") < F.col("_bound")))
         results.append(done.select("station_id", F.col("_b._clat").alias("latitude"),
                                    F.col("_b._clon").alias("longitude"),
                                    F.col("_b._d").alias("distance_km")))

@@ -105,9 +105,11 @@ def stream_forecast_accuracy(spark: SparkSession, landing: str, forecasts: DataF
         silver_now = store.read_silver(store.table.touched_parts(batch))
         touched_obs = silver_now.join(
             touched.withColumnRenamed("observed_at", "timestamp"), ["station_id", "timestamp"])
-        fresh = accuracy.forecast_accuracy_by_site(
-            forecasts, marts.surf_conditions(touched_obs), stations)
         parts = pairs_table.touched_parts(touched.where(F.col("observed_at").isNotNull()))
+        # A filter on a key column, so other days' forecasts are dropped before versions are compared.
+        same_days = forecasts.where(F.col("valid_time").cast("date").cast("string").isin(parts))
+        fresh = accuracy.forecast_accuracy_by_site(
+            same_days, marts.surf_conditions(touched_obs), stations)
         kept = pairs_table.read(parts).join(touched, keys, "left_anti")
         pairs_table.commit(kept.unionByName(fresh), parts)
 
