@@ -62,7 +62,8 @@ def shingle_hashes(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarra
     letters = np.where(word[kept], raw[kept], 32).astype(np.uint64) + np.uint64(1)
     room = 1 << max(10, int(len(kept)).bit_length())
     sums = np.r_[np.uint64(0), np.cumsum(letters * _powers(int(_FACTOR), room)[:len(kept)])]
-    starts, ends, text, until = starts[:len(starts) - size + 1], ends[size - 1:], text[:len(text) - size + 1], text[size - 1:]
+    count = max(0, len(ends) - size + 1)
+    starts, ends, text, until = starts[:count], ends[size - 1:], text[:count], text[size - 1:]
     within = text == until
     starts, ends, text = starts[within], ends[within], text[within]
     hashes = (sums[ends] - sums[starts]) * _powers(int(_INVERSE), room)[starts]

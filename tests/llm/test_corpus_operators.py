@@ -126,6 +126,14 @@ def test_contamination_is_found_by_containment(spark):
     assert contamination.find_contamination(docs, table.limit(0)).count() == 0
 
 
+def test_texts_shorter_than_a_shingle_contain_nothing(spark):
+    items = spark.createDataFrame([(1, "one two three four five")], "item_id long, text string")
+    for words in range(6):
+        text = " ".join("one two three four five".split()[:words])
+        docs = spark.createDataFrame([(0, text, "en")], DOCS)
+        assert contamination.find_contamination(docs, items).count() == (words == 5)
+
+
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
             "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
             "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
