@@ -8,8 +8,8 @@ the entity's own information content. It is 1 if the word never occurs without
 the entity. Words above a threshold are generalised, those above a higher one
 removed.
 
-Only words that stand near an entity in several different contexts are
-considered, so copies of one text are no evidence.
+Any word that shares several different texts with an entity is considered, so
+copies of one text alone are no evidence.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,11 +27,11 @@ from seastate.storage import cut_lineage
 
 KINDS = ("email", "ip", "card", "phone")
 HINTS = ("hint", "reveal")
-#: Words on each side of an entity that are looked at, and contexts that a pair needs.
-CONTEXT_WORDS, LEAST_CONTEXTS = 5, 3
+#: Different texts that an entity and a word must share.
+LEAST_TEXTS = 3
 #: Share of an entity's information from which a word is generalised or removed.
 GENERALISE, REMOVE = 0.8, 0.95
-#: Words that are sent to all tasks at once.
+#: Words, entities or pairs that are sent to all tasks at once.
 BLOCK_WORDS = 500_000
 #: What stands in a sanitised text for each kind of span.
 MASKS = {"email": "[email]", "ip": "[ip]", "card": "[card]", "phone": "[phone]", "hint": "[word]", "reveal": ""}
@@ -40,9 +39,7 @@ MASKS = {"email": "[email]", "ip": "[ip]", "card": "[card]", "phone": "[phone]",
 SPANS = T.ArrayType(T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
     T.StructField("end", T.IntegerType())]))
-_CONTEXTS = T.ArrayType(T.StructType([
-    T.StructField("entity", T.LongType()), T.StructField("context", T.LongType()),
-    T.StructField("words", T.ArrayType(T.StringType()))]))
+_PAIRS = T.ArrayType(T.StructType([T.StructField("entity", T.StringType()), T.StructField("word", T.StringType())]))
 
 _LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -86,48 +83,84 @@ def entities(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def _hash(text: str) -> int:
-    return xxhash.xxh64_intdigest(text.encode()) - (1 << 63)
+def _words_outside(text: str, spans: list[tuple[str, int, int]]) -> Iterator[re.Match]:
+    """The words of a text that no span touches; ``spans`` are ordered by start."""
+    taken = iter([*spans, ("", len(text) + 1, len(text) + 1)])
+    _, start, end = next(taken)
+    covered = 0
+    for m in _WORD.finditer(text):
+        while start < m.end():
+            covered = max(covered, end)
+            _, start, end = next(taken)
+        if m.start() >= covered:
+            yield m
 
 
-def contexts(text: str) -> list[tuple[int, int, list[str]]]:
-    """For every entity of a text, the words around it on its line."""
-    found = []
+def _terms(text: str) -> list[str]:
+    """Distinct entities and words of a text, in lower case."""
     spans = entities(text)
-    taken = [(start, end) for _, start, end in spans]
-    for _, start, end in spans:
-        reach = CONTEXT_WORDS * 30
-        before = text[max(0, start - reach):start].rpartition("\n")[2]
-        after = text[end:end + reach].partition("\n")[0]
-        base = start - len(before)
-        left = [m[0] for m in _WORD.finditer(before)
-                if not any(a < base + m.end() and base + m.start() < b for a, b in taken[-8:])]
-        words = left[-CONTEXT_WORDS:] + _WORD.findall(after)[:CONTEXT_WORDS]
-        words = [w.lower() for w in words]
-        found.append((_hash(text[start:end].lower()), _hash(" ".join(words)), sorted(set(words))))
-    return found
+    words = {m[0] for m in _words_outside(text, spans)} if spans else set(_WORD.findall(text))
+    return list({w.lower() for w in words} | {text[start:end].lower() for _, start, end in spans})
+
+
+def _pairs(text: str, reach: dict[str, float], common: dict[str, int]) -> list[tuple[str, str]]:
+    """Entities of ``reach`` in a text, each with the words that are rare enough to reveal it."""
+    spans = entities(text)
+    found = {text[start:end].lower() for _, start, end in spans} & reach.keys()
+    words = {m[0].lower() for m in _words_outside(text, spans)} if found else ()
+    return [(e, w) for e in found for w in words if common.get(w, 0) <= reach[e]]
+
+
+def _sent(df: DataFrame) -> DataFrame:
+    """``df`` as the side of a join that goes to all tasks, unless it is large."""
+    return F.broadcast(df) if df.count() <= BLOCK_WORDS else df
+
+
+def _pairs_of(text: str, alone: DataFrame, words: DataFrame, total: int) -> Column:
+    """Pairs of entity and word in a text whose share can reach the lowest threshold.
+
+    A word in more than ``alone * (total / alone) ** (1 - GENERALISE)`` texts
+    cannot, even if it is in all texts of the entity. The most frequent words
+    are known to the tasks and left out; what passes is counted exactly later.
+    """
+    spark = alone.sparkSession
+    most = lambda n: 1.000001 * n * (total / n) ** (1 - GENERALISE)
+    frequent = words.where(F.col("texts") > most(LEAST_TEXTS)).orderBy(F.desc("texts")).limit(BLOCK_WORDS)
+    common = spark.sparkContext.broadcast({r["word"]: r["texts"] for r in frequent.collect()})
+    blocks = alone.count() // BLOCK_WORDS + 1
+    found = []
+    for block in range(blocks):
+        rows = alone.where(F.pmod(F.xxhash64("entity"), F.lit(blocks)) == block).collect()
+        reach = spark.sparkContext.broadcast({r["entity"]: most(r["alone"]) for r in rows})
+        make = lambda reach=reach: lambda batch: [_pairs(t, reach.value, common.value) for t in batch]
+        found.append(text_function(make, _PAIRS)(text))
+    return F.concat(*found)
 
 
 def revealing_words(docs: DataFrame, text: str = "text") -> DataFrame:
     """``word`` and ``share``: the words that reveal an entity, by the largest share.
 
-    Every text of ``docs`` counts. NULL and empty texts hold nothing.
+    Every text of ``docs`` counts, for words, entities and pairs alike. NULL and
+    empty texts hold nothing.
     """
-    texts = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
-    near = text_function(lambda: lambda batch: list(map(contexts, batch)), _CONTEXTS)
-    seen = texts.select(F.explode(near("text")).alias("near")).select("near.*").dropDuplicates(["entity", "context"])
-    seen = cut_lineage(seen)
-    pairs = (seen.select("entity", F.explode("words").alias("word")).groupBy("entity", "word")
-             .agg(F.count("*").alias("together")).where(F.col("together") >= LEAST_CONTEXTS))
-    pairs = cut_lineage(pairs.join(seen.groupBy("entity").agg(F.count("*").alias("alone")), "entity"))
-    words = pairs.select("word").distinct()
-    held = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
-    # Counted before the join: a common word would otherwise leave it once for every text.
-    counts = held.groupBy("word").agg(F.count("*").alias("texts")).join(words, "word")
+    texts = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
     total = max(2, texts.count())
-    given = F.least(F.lit(1.0), F.col("together") / F.col("texts"))
+    terms = text_function(lambda: lambda batch: list(map(_terms, batch)), T.ArrayType(T.StringType()))
+    # A term with one hash is in copies of a single text.
+    counts = cut_lineage(texts.select("hash", F.explode(terms("text")).alias("term")).groupBy("term")
+                         .agg(F.count("*").alias("texts"), F.min("hash").alias("first"), F.max("hash").alias("last"))
+                         .where((F.col("texts") >= LEAST_TEXTS) & (F.col("first") < F.col("last")))
+                         .select("term", "texts"))
+    is_entity = F.col("term").rlike("[@0-9]")  # every entity has such a character, and no word
+    words = counts.where(~is_entity).withColumnRenamed("term", "word")
+    alone = counts.where(is_entity & (F.col("texts") < total)).toDF("entity", "alone")
+    pairs = texts.select("hash", F.explode(_pairs_of("text", alone, words, total)).alias("pair"))
+    pairs = cut_lineage(pairs.groupBy("pair.entity", "pair.word", "hash").agg(F.count("*").alias("copies"))
+                        .groupBy("entity", "word").agg(F.sum("copies").alias("together"), F.count("*").alias("different"))
+                        .where(F.col("different") >= LEAST_TEXTS).drop("different"))
+    given = F.col("together") / F.col("texts")
     content = F.log(F.lit(float(total)) / F.col("alone"))
-    return (pairs.join(counts, "word").where(F.col("alone") < total)
+    return (words.join(_sent(pairs), "word").join(_sent(alone), "entity")
             .groupBy("word").agg(F.max(1 + F.log(given) / content).alias("share"))
             .where(F.col("share") >= GENERALISE))
 
@@ -136,16 +169,7 @@ def _spans(text: str, hints: dict[str, str], base: bool) -> list[tuple[str, int,
     found = entities(text)
     if not hints:
         return found if base else []
-    taken = iter([*found, ("", len(text) + 1, len(text) + 1)])
-    _, start, end = next(taken)
-    more, covered = [], 0
-    for m in _WORD.finditer(text):
-        while start < m.end():
-            covered = max(covered, end)
-            _, start, end = next(taken)
-        if m.start() >= covered and (kind := hints.get(m[0].lower())):
-            more.append((kind, *m.span()))
-    return found * base + more
+    return found * base + [(kind, *m.span()) for m in _words_outside(text, found) if (kind := hints.get(m[0].lower()))]
 
 
 def private_spans(text: Column, words: DataFrame) -> Column:

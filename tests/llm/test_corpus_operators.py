@@ -166,6 +166,19 @@ def test_words_that_reveal_an_address_are_hidden(spark):
     assert private_data.revealing_words(none(spark)).count() == 0
 
 
+def revealed(spark, texts):
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], DOCS)
+    return {r["word"]: r["share"] for r in private_data.revealing_words(docs).collect()}
+
+
+def test_copies_do_not_hide_a_revealing_word(spark):
+    texts = [f"{w} Zorblatt ann@example.org" for w in ("one", "two", "three")]
+    others = [f"text number {i}" for i in range(200)]
+    assert revealed(spark, texts + others)["zorblatt"] == 1
+    assert revealed(spark, texts + texts[:1] * 500 + others)["zorblatt"] == 1
+    assert "zorblatt" not in revealed(spark, texts[:2] + texts[:1] * 500 + others)
+
+
 def test_toxicity_learns_insults_and_weighs_clauses(spark):
     rng = random.Random(6)
     rows = []
