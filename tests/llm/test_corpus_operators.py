@@ -179,6 +179,11 @@ def test_copies_do_not_hide_a_revealing_word(spark):
     assert "zorblatt" not in revealed(spark, texts[:2] + texts[:1] * 500 + others)
 
 
+def test_a_fixed_line_in_different_texts_reveals_its_name(spark):
+    signed = [f"text number {i}\nContact Jane Zorblatt: jane@example.org" for i in range(20)]
+    assert revealed(spark, signed + [f"text number {i}" for i in range(200)])["zorblatt"] == 1
+
+
 def test_toxicity_learns_insults_and_weighs_clauses(spark):
     rng = random.Random(6)
     rows = []
