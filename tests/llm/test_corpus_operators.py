@@ -184,6 +184,13 @@ def test_a_fixed_line_in_different_texts_reveals_its_name(spark):
     assert revealed(spark, signed + [f"text number {i}" for i in range(200)])["zorblatt"] == 1
 
 
+def test_words_anywhere_in_a_text_can_reveal_an_address(spark):
+    far = " ".join(["word"] * 300)
+    texts = [f"Zorblatt\n{far} {i}\nann@example.org\nSnarvel" for i in range(4)]
+    found = revealed(spark, texts + [f"{far} and text number {i}" for i in range(200)])
+    assert found == {"zorblatt": 1, "snarvel": 1}
+
+
 def test_toxicity_learns_insults_and_weighs_clauses(spark):
     rng = random.Random(6)
     rows = []
