@@ -19,7 +19,11 @@ from pyspark.sql import types as T
 from seastate.llm.batches import text_function
 
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_UNSEEN = set("head script style template noscript iframe object svg math audio video canvas datalist".split())
+_UNSEEN = set("head script style template noscript iframe object audio video canvas datalist".split())
+#: Parts of drawings and formulas that are not shown where they stand.
+_UNSEEN_FOREIGN = set("title desc metadata defs symbol clippath mask pattern marker annotation annotation-xml".split())
+#: What may stand in a head; anything else closes it.
+_IN_HEAD = set("html head base basefont bgsound link meta noframes noscript script style template title".split())
 #: Block elements with the line breaks that set them apart: 1 for a new line, 2 for an empty one.
 _BLOCKS = dict.fromkeys("address article aside body center dd details dialog div dt fieldset figcaption figure "
                         "footer form header html legend li main nav option section summary tr".split(), 1)
@@ -34,6 +38,7 @@ _CLOSES = {
 for _tag in _BLOCKS.keys() - {"html", "body"}:
     _closed, _within = _CLOSES.get(_tag, (set(), set()))
     _CLOSES[_tag] = _closed | {"p"}, (_within | {"table", "td", "th", "li", "button"}) - _closed - {"p"}
+_BLOCKS |= {"text": 1, "foreignobject": 1}  # labels of a drawing, which close nothing
 _HIDDEN_STYLE = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 _SPACES = ("\n", "  ", "\t", "\r", "\f")
@@ -41,17 +46,22 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|[^<]+
     |<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*)(?P<attributes>(?>[^"'>]+|"[^"]*"|'[^']*')*+)>
     |<(?P<end2>/?)(?P<tag2>[A-Za-z][^\s/>]*)[^>]*>|<""", re.S | re.X)
 _ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+#: A slash at the end of a tag that belongs to an unquoted value.
+_VALUE_SLASH = re.compile(r"""=\s*[^\s"'>]*/$""")
 #: Elements whose content is no markup.
 _RAW = {tag: re.compile(f"</{tag}", re.I) for tag in ("script", "style", "textarea", "title", "iframe")}
 
 
 class _Element:
-    """An open element; ``content`` is shared with its parent unless it has its own layout."""
+    """An open element; ``content`` is shared with its parent unless it has its own layout.
 
-    __slots__ = ("tag", "content", "hidden", "rows", "number", "pre")
+    ``foreign`` elements are those of drawings and formulas, where ``/>`` closes a tag.
+    """
+
+    __slots__ = ("tag", "content", "hidden", "rows", "number", "pre", "foreign")
 
-    def __init__(self, tag: str, content: list, hidden: bool, pre: bool):
-        self.tag, self.content, self.hidden, self.pre = tag, content, hidden, pre
+    def __init__(self, tag: str, content: list, hidden: bool, pre: bool, foreign: bool = False):
+        self.tag, self.content, self.hidden, self.pre, self.foreign = tag, content, hidden, pre, foreign
         self.rows: list[list[str]] = []
         self.number = 0
 
@@ -107,7 +117,7 @@ class _Page:
                 elif tag or tag2:
                     tag = (tag or tag2).lower()
                     self.start(tag, attributes or "")
-                    if tag in _RAW:
+                    if tag in _RAW and self.open[-1].tag == tag:
                         close = _RAW[tag].search(html, found.end())
                         at = close.start() if close else len(html)
                         self.text(html[found.end():at])
@@ -118,6 +128,8 @@ class _Page:
                 return
 
     def start(self, tag: str, attributes: str) -> None:
+        if self.open[-1].tag == "head" and tag not in _IN_HEAD:
+            self._close(len(self.open) - 1)
         if tag in _CLOSES:
             closes, within = _CLOSES[tag]
             for place in range(len(self.open) - 1, 0, -1):
@@ -134,12 +146,15 @@ class _Page:
             parent.content.append(0)
         if tag in _VOID:
             return
-        hidden = parent.hidden or tag in _UNSEEN
+        foreign = tag in ("svg", "math") or parent.foreign and parent.tag != "foreignobject"
+        if foreign and attributes.endswith("/") and not _VALUE_SLASH.search(attributes):
+            return
+        hidden = parent.hidden or tag in _UNSEEN or foreign and tag in _UNSEEN_FOREIGN
         if not hidden and ("hidden" in attributes.lower() or "none" in attributes.lower()):
             given = {m[1].lower(): m[2] or "" for m in _ATTRIBUTE.finditer(attributes)}
             hidden = "hidden" in given or bool(_HIDDEN_STYLE.search(given.get("style", "")))
         own = hidden or tag in ("li", "td", "th", "table", "pre")
-        self.open.append(_Element(tag, [] if own else parent.content, hidden, parent.pre or tag in ("pre", "textarea")))
+        self.open.append(_Element(tag, [] if own else parent.content, hidden, parent.pre or tag in ("pre", "textarea"), foreign))
 
     def end(self, tag: str) -> None:
         if tag == "br":
@@ -152,6 +167,8 @@ class _Page:
                 return
 
     def text(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self._close(len(self.open) - 1)
         element = self.open[-1]
         if not element.hidden:
             data = unescape(data) if "&" in data else data

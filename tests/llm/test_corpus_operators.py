@@ -229,6 +229,16 @@ def test_page_layout():
     assert html_text.visible_text("<div>" * 3000 + "deep") == "deep" and html_text.visible_text("") == ""
 
 
+def test_pages_without_end_of_head_or_with_drawings_keep_their_text():
+    text = html_text.visible_text
+    assert text("<html><head><title>t</title><meta charset=utf-8>\n<p>Hello<p>you") == "Hello\n\nyou"
+    assert text("<head><style>x</style> Hello <b>you</b>") == "Hello you"
+    assert text("<head><title>t</title></head><body>Hello") == "Hello"
+    assert text("<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>tex</annotation></math> holds") == "so x=2 holds"
+    assert text("a<svg><title>t</title><defs/><path d='M0'/><text>North</text><text>South</text></svg>b") == "a\nNorth\nSouth\nb"
+    assert text("<div>a <svg width='1'/>b <svg><title/><defs><text>no</text></defs></svg>c</div>") == "a b c"
+
+
 def test_archive_records_refer_to_their_source(spark):
     body = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<p>Hello</p>"
     head = f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:a:1>\r\nContent-Length: {len(body)}\r\n\r\n".encode()
