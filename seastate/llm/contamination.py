@@ -17,6 +17,7 @@ from __future__ import annotations
 import functools
 import math
 import re
+import warnings
 from collections import defaultdict
 
 import numpy as np
@@ -37,6 +38,15 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_FACTOR), -1, 1 << 64))
 _WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _WORDS = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+#: Letters of scripts that put no space between words: Thai to Myanmar, Khmer, kana, Chinese characters.
+_UNSPACED = re.compile("([\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+                       "\uff66-\uff9f\U00020000-\U0003ffff])")
+
+
+def _plain(text: str) -> bytes:
+    """A text in lower case; each letter of a script without spaces is a word."""
+    lower = text.lower()
+    return (lower if lower.isascii() else _UNSPACED.sub(r" \1 ", lower)).encode()
 
 
 @functools.lru_cache(maxsize=4)
@@ -81,7 +91,7 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str]], size: int, containment: float):
         self.size, self.containment = size, containment
-        self.items = [(i, s) for i, t in items if t and (s := shingles(t.lower().encode(), size))]
+        self.items = [(i, s) for i, t in items if t and (s := shingles(_plain(t), size))]
         partitions = defaultdict(list)
         for place, (_, own) in enumerate(self.items):
             partitions[len(own).bit_length()].append(place)
@@ -100,7 +110,7 @@ class ItemIndex:
 
     def search(self, texts: list[str]) -> list[list[tuple[int, float]]]:
         """For each text the items it contains, with the share of their shingles."""
-        lower = [t.lower().encode() for t in texts]
+        lower = [_plain(t) for t in texts]
         found: list[list[tuple[int, float]]] = [[] for _ in texts]
         hashes, text = shingle_hashes(lower, self.size)
         maybe = np.flatnonzero(self.seen[hashes >> np.uint64(44)])
@@ -122,9 +132,10 @@ def contained_items(text: Column, items: DataFrame, item_key: str = "item_id", i
                     size: int = SHINGLE_WORDS, containment: float = CONTAINMENT) -> Column:
     """Items that a text contains, as an array of ``item`` and ``containment``.
 
-    An item with fewer than ``size`` words has no shingle and is never found,
-    and so has a NULL one; a NULL or empty text contains nothing. An item that
-    is listed twice is found twice.
+    An item with fewer than ``size`` words has no shingle and is never found; a
+    warning names such items. In scripts without spaces each letter is a word.
+    A NULL item is never found, and a NULL or empty text contains nothing. An
+    item that is listed twice is found twice.
     """
     spark = items.sparkSession
     narrow = items.select(F.col(item_key).cast("long"), F.col(item_text)).where(F.col(item_text).isNotNull())
@@ -133,7 +144,10 @@ def contained_items(text: Column, items: DataFrame, item_key: str = "item_id", i
     found = []
     for block in range(blocks):
         rows = narrow.where(F.pmod(F.xxhash64(item_text), F.lit(blocks)) == block) if blocks > 1 else narrow
-        sent = spark.sparkContext.broadcast([tuple(r) for r in rows.collect()])
+        listed = [tuple(r) for r in rows.collect()]
+        if short := [i for i, t in listed if len(_WORDS.findall(_plain(t))) < size]:
+            warnings.warn(f"{len(short)} items have fewer than {size} words and are not searched for: {short}", stacklevel=2)
+        sent = spark.sparkContext.broadcast(listed)
         make = lambda sent=sent: ItemIndex(sent.value, size, containment).search
         found.append(text_function(make, _MATCHES)(text))
     return F.concat(*found)

@@ -134,6 +134,16 @@ def test_texts_shorter_than_a_shingle_contain_nothing(spark):
         assert contamination.find_contamination(docs, items).count() == (words == 5)
 
 
+def test_items_without_spaces_are_found_and_short_ones_reported(spark):
+    items = spark.createDataFrame([(1, "海浪的高度是多少米"), (2, "波の高さは何メートルですか"), (3, "too short"), (4, "短い")],
+                                  "item_id long, text string")
+    texts = ["问题：海浪的高度是多少米？请回答", "次の波の高さは何メートルですかと聞く", "海浪 too short 短い"]
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)
+    with pytest.warns(UserWarning, match="2 items have fewer than 5 words"):
+        found = contamination.find_contamination(docs, items)
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(0, 1), (1, 2)}
+
+
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
             "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
             "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
