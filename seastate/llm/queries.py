@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,18 @@ from pyspark.sql import functions as F
 
 from seastate.llm import (
     bpe, contamination, html_text, private_data, quality, simhash, token_counts, top_vectors, toxicity,
+    vector_clusters, vector_codes,
 )
 from seastate.sources.tables import read_table
+from seastate.storage import cut_lineage
 
 VOCABULARY = "byte_bpe_50k.json"
 MODEL_TOKENS = 512
 SIMHASH_WORDS, SIMHASH_BITS = 3, 3
+CLUSTER_COMPONENTS, CLUSTER_SCALE = 64, 64
+CODE_SCALE = 4096
+#: Labels whose sums are sent to all tasks; more of them are joined by a shuffle.
+FEW_LABELS = 10_000
 
 
 def vocabulary_path() -> str:
@@ -98,3 +105,25 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "embeddings").select(
         "vec_id", top_vectors.whole_numbers(F.col("embedding")).alias("vector"))
     return top_vectors.top_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every vector with 64 components, and how tight the clusters are."""
+    vectors = read_table(spark, data_dir, "embeddings").where(F.size("embedding") == CLUSTER_COMPONENTS).select(
+        "vec_id", top_vectors.whole_numbers(F.col("embedding"), CLUSTER_SCALE).alias("vector"))
+    return vector_clusters.cluster(vectors).withColumn(
+        "centroid_sha256", F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)).drop("centroid")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code of every vector, what it loses, and the loss summed over vectors of the same label."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", "label", top_vectors.whole_numbers(F.col("embedding"), CODE_SCALE).alias("vector"))
+    coded, books = vector_codes.encode(vectors, keep=["label"])
+    coded = cut_lineage(coded)
+    digest = hashlib.sha256(",".join(str(x) for book in books for entry in book for x in entry).encode()).hexdigest()
+    sums = cut_lineage(coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error")))
+    sums = F.broadcast(sums) if sums.count() <= FEW_LABELS else sums
+    code = F.concat_ws("", F.transform("codes", lambda x: F.lpad(F.lower(F.hex(x)), 2, "0")))
+    return coded.join(sums, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
