@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seastate.llm import (
-    bpe, contamination, html_text, private_data, quality, simhash, token_counts, top_vectors, toxicity,
+    bpe, contamination, context_trees, html_text, private_data, quality, simhash, token_counts, top_vectors, toxicity,
     vector_clusters, vector_codes,
 )
 from seastate.sources.tables import read_table
@@ -56,9 +56,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def _held_out(key: str = "doc_id"):
-    """One fifth of the documents, whose labels no model sees."""
-    return F.crc32(F.col(key).cast("string")) % 5 == 0
+def _held_out(part: int = 0, key: str = "doc_id"):
+    """One fifth of the documents, which a model does not learn from."""
+    return F.crc32(F.col(key).cast("string")) % 5 == part
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.Model:
@@ -127,3 +127,10 @@ def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     code = F.concat_ws("", F.transform("codes", lambda x: F.lpad(F.lower(F.hex(x)), 2, "0")))
     return coded.join(sums, F.col("label").eqNullSafe(F.col("same"))).select(
         "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a byte model and under plain word counts."""
+    scored = context_trees.score_texts(read_table(spark, data_dir, "documents"), ~_held_out(1))
+    return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score", "bits_per_byte")
