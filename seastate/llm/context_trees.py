@@ -60,16 +60,49 @@ def events_of(words: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray
     """
     texts = [_END * DEPTH + b" ".join(own[:-1]) + _END for own in words]
     raw = np.frombuffer(b"".join(texts), np.uint8)
-    starts = np.cumsum([0] + [len(t) for t in texts[:-1]])
+    sizes = [len(t) for t in texts]
+    texts = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    before = (np.cumsum([0] + sizes[:-1])[:, None] + np.arange(DEPTH)).ravel()
+    within = np.ones(len(raw), bool)
+    within[before] = False
     for first in range(DEPTH, len(raw), BLOCK_BYTES):
         until = min(first + BLOCK_BYTES, len(raw))
-        places = np.arange(first, until)
-        text = np.searchsorted(starts, places, side="right") - 1
         event = raw[first:until].astype(np.int64)
         for back in range(1, DEPTH + 1):
             event |= raw[first - back:until - back].astype(np.int64) << (_TOP - 8 * back)
-        own = places - starts[text] >= DEPTH
-        yield text[own], event[own]
+        own = within[first:until]
+        yield texts[first:until][own], event[own]
+
+
+class EventTable:
+    """Finds events by hashing: an event whose place is taken goes on to the next, smaller table."""
+
+    def __init__(self, events: np.ndarray):
+        self.events, self.tables = events, []
+        left = np.arange(len(events))
+        while len(left):
+            bits = len(left).bit_length() + 1
+            table = np.zeros(1 << bits, np.int32)
+            place = self._place(events[left], len(self.tables), bits)
+            table[place] = left
+            self.tables.append((bits, table))
+            left = left[table[place] != left]
+
+    @staticmethod
+    def _place(events: np.ndarray, turn: int, bits: int) -> np.ndarray:
+        mixed = (events + turn).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15 + 2 * turn)
+        return mixed >> np.uint64(64 - bits)
+
+    def find(self, events: np.ndarray) -> np.ndarray:
+        """Index of each event, or -1."""
+        found, left = np.full(len(events), -1), np.arange(len(events))
+        for turn, (bits, table) in enumerate(self.tables):
+            own = events[left]
+            at = table[self._place(own, turn, bits)]
+            same = self.events[at] == own
+            found[left[same]] = at[same]
+            left = left[~same]
+        return found
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -243,13 +276,14 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
     all_events = events.agg(F.sum("n")).first()[0]
     common_word = F.col("n") * FREQUENT_WORDS >= (all_words or 0)
     common_event = F.col("n") * FREQUENT_EVENTS >= (all_events or 0)
-    listed = events.where(common_event).select("item", "score").orderBy("item").toArrow()
+    listed = events.where(common_event).select("item", "score").toArrow()
     sent = spark.sparkContext.broadcast((
         {r["item"]: r["learnt"] for r in words.where(common_word).toArrow().to_pylist()},
-        np.append(listed.column(0).to_numpy(), 1 << _TOP), np.append(listed.column(1).to_numpy(), 0)))  # closed at the end
+        listed.column(0).to_numpy(), np.append(listed.column(1).to_numpy(), 0)))  # 0 for those not found
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, items, scores = sent.value
+        known, common, scores = sent.value
+        table = EventTable(common)
         for part in slices(batches, 2, BLOCK_BYTES):
             own = [words_of(t) for t in part.column(2).to_pylist()]
             counts = [np.fromiter(map(known.get, w, repeat(-1)), np.int64, len(w)) for w in own]
@@ -257,11 +291,10 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
             total, size = np.zeros(len(own)), np.zeros(len(own), np.int64)
             rare = [np.zeros((2, 0), np.int64)]
             for text, event in events_of(own):
-                at = np.searchsorted(items, event)
-                found = items[at] == event
-                total += np.bincount(text, np.where(found, scores[at], 0), len(own))
+                at = table.find(event)
+                total += np.bincount(text, scores[at], len(own))
                 size += np.bincount(text, minlength=len(own))
-                rare.append(np.stack([text[~found], event[~found]]))
+                rare.append(np.stack([text[at < 0], event[at < 0]]))
             place, event = np.concatenate(rare, 1)
             rare_events = pa.ListArray.from_arrays(
                 pa.array(np.searchsorted(place, np.arange(len(own) + 1)), pa.int32()), pa.array(event))

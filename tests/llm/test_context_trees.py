@@ -103,6 +103,15 @@ def test_probabilities_of_all_next_bytes_add_up_to_one():
     assert len(one) == 256 and (10 ** context_trees.log10_probability(one, levels)).sum() == pytest.approx(1)
 
 
+def test_event_table_finds_exactly_its_events():
+    rng = np.random.default_rng(3)
+    events = np.unique(rng.integers(0, 1 << 48, 5000))
+    table = context_trees.EventTable(rng.permutation(events[::2]))
+    found = table.find(events)
+    assert (found[1::2] == -1).all() and (table.events[found[::2]] == events[::2]).all()
+    assert (context_trees.EventTable(events[:0]).find(events) == -1).all()
+
+
 def test_no_texts_and_no_training_texts(spark):
     docs = spark.createDataFrame([(1, "a b", ""), (1, "a b", "")], DOCS)
     found = context_trees.score_texts(docs, F.lit(False)).collect()
