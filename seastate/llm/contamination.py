@@ -8,17 +8,20 @@ and still be contained. A document that contains an item therefore holds at
 least one hash of its signature, whatever else it says, and the search loses
 nothing. What it finds is verified by the exact shingles.
 
+An item with fewer words than a shingle is one shingle of its own length: a
+document contains it if it holds the whole word sequence.
+
 Items travel to the tasks in blocks of bounded size, so documents are neither
 shuffled nor compared with each other.
 """
 
 from __future__ import annotations
 
-import functools
 import math
 import re
-import warnings
+import unicodedata
 from collections import defaultdict
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -26,140 +29,173 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seastate.llm.batches import text_function
+from seastate.storage import cut_lineage
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
-#: Bytes of item texts that are sent to the tasks at once.
-BLOCK_BYTES = 16 << 20
+#: Bytes of item texts whose index a task holds at once.
+BLOCK_BYTES = 4 << 20
+#: Characters of a long text, and words of several texts, that are searched at once.
+PIECE_CHARS, RUN_WORDS = 1 << 18, 1 << 16
 
 _MATCHES = T.ArrayType(T.StructType([
     T.StructField("item", T.LongType()), T.StructField("containment", T.DoubleType())]))
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(int(_FACTOR), -1, 1 << 64))
-_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
-_WORDS = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 #: Letters of scripts that put no space between words: Thai to Myanmar, Khmer, kana, Chinese characters.
-_UNSPACED = re.compile("([\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
-                       "\uff66-\uff9f\U00020000-\U0003ffff])")
+_UNSPACED = ("\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+             "\U00020000-\U0003ffff")
+_WORD = re.compile(rf"[{_UNSPACED}]|[^\W_{_UNSPACED}]+")
+_ASCII_WORD = re.compile("[0-9a-z]+")
+_GAP = re.compile(rf"[\W_{_UNSPACED}]")
+#: Soft hyphens and characters of no width, which may stand inside a word.
+_UNSEEN = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff]+")
 
 
-def _plain(text: str) -> bytes:
-    """A text in lower case; each letter of a script without spaces is a word."""
-    lower = text.lower()
-    return (lower if lower.isascii() else _UNSPACED.sub(r" \1 ", lower)).encode()
+def word_runs(text: str, overlap: int = SHINGLE_WORDS - 1) -> Iterator[list[str]]:
+    """Words of a text; those of a long one in pieces that share ``overlap`` words.
 
+    Words are runs of letters and digits in lower case, and in scripts without
+    spaces single letters. Letters that differ only in form count as the same.
+    """
+    word = _ASCII_WORD
+    if not text.isascii():
+        text, word = _UNSEEN.sub("", unicodedata.normalize("NFKC", text)), _WORD
+    text, start, tail = text.lower(), 0, []
+    while start < len(text):
+        gap = _GAP.search(text, start + PIECE_CHARS)
+        stop = gap.start() if gap else len(text)
+        words = tail + word.findall(text, start, stop)
+        yield words
+        start, tail = stop, words[len(words) - overlap:] if len(words) > overlap else words
 
-@functools.lru_cache(maxsize=4)
-def _powers(factor: int, size: int) -> np.ndarray:
-    return np.multiply.accumulate(np.r_[np.uint64(1), np.full(size, np.uint64(factor))])
 
+def shingles(words: list[str], size: int) -> set[str]:
+    """Distinct runs of ``size`` words."""
+    return {" ".join(words[i:i + size]) for i in range(len(words) - size + 1)}
 
-def shingle_hashes(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every ``size``-word shingle of the texts, and the text it is from.
 
-    Words are runs of letters and digits; what stands between them counts as
-    one space. A hash is a polynomial of the shingle's bytes, so all of them
-    come from running sums over the texts.
-    """
-    raw = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
-    word = _WORD[raw]
-    ends_word = np.r_[False, word[:-1] & ~word[1:]]
-    kept = np.flatnonzero(word | ends_word)
-    ends = np.flatnonzero(ends_word[kept])  # one space behind each word
-    starts = np.r_[0, ends[:-1] + 1] if len(ends) else ends
-    last = np.cumsum([len(t) + 1 for t in texts]) - 1
-    text = np.searchsorted(last, kept[ends])
-    letters = np.where(word[kept], raw[kept], 32).astype(np.uint64) + np.uint64(1)
-    room = 1 << max(10, int(len(kept)).bit_length())
-    sums = np.r_[np.uint64(0), np.cumsum(letters * _powers(int(_FACTOR), room)[:len(kept)])]
-    count = max(0, len(ends) - size + 1)
-    starts, ends, text, until = starts[:count], ends[size - 1:], text[:count], text[size - 1:]
-    within = text == until
-    starts, ends, text = starts[within], ends[within], text[within]
-    hashes = (sums[ends] - sums[starts]) * _powers(int(_INVERSE), room)[starts]
-    return (hashes ^ (hashes >> np.uint64(32))) * _FACTOR, text
-
-
-def shingles(text: bytes, size: int) -> set[bytes]:
-    """Distinct word shingles of a text."""
-    words = _WORDS.findall(text)
-    return {b" ".join(words[i:i + size]) for i in range(len(words) - size + 1)}
+def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` words, from the hashes of the words."""
+    count = max(0, len(words) - size + 1)
+    mixed = np.zeros(count, np.uint64)
+    for at in range(size):
+        mixed = (mixed ^ words[at:at + count]) * _FACTOR
+        mixed ^= mixed >> np.uint64(32)
+    return mixed
+
+
+def _hashes(words: list[str]) -> np.ndarray:
+    """Hashes that hold within one process, which is where they are compared."""
+    return np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
 
 
 class ItemIndex:
     """Signatures of a block of items, and their shingles for the exact check."""
 
     def __init__(self, items: list[tuple[int, str]], size: int, containment: float):
-        self.size, self.containment = size, containment
-        self.items = [(i, s) for i, t in items if t and (s := shingles(_plain(t), size))]
+        self.largest, self.containment = size, containment
+        self.items = []
         partitions = defaultdict(list)
-        for place, (_, own) in enumerate(self.items):
-            partitions[len(own).bit_length()].append(place)
-        signed = []
-        for bits, places in partitions.items():
-            largest = (1 << bits) - 1
-            length = largest - math.ceil(containment * largest - 1e-9) + 1
-            for place in places:
-                own = np.unique(shingle_hashes([b" ".join([s]) for s in self.items[place][1]], size)[0])
-                signed += [(h, place) for h in own[:length]]
-        signed.sort()
-        self.hashes = np.array([h for h, _ in signed], np.uint64)
-        self.places = np.array([p for _, p in signed], np.int64)
-        self.seen = np.zeros(1 << 20, bool)  # by the first bits, to pass over most hashes
-        self.seen[self.hashes >> np.uint64(44)] = True
+        signed = defaultdict(list)
+        for item, text in items:
+            words = [w for run in word_runs(text, 0) for w in run]
+            if words:
+                length = min(size, len(words))
+                own = np.unique(shingle_hashes(_hashes(words), length))
+                partitions[length, len(own).bit_length()].append((len(self.items), own))
+                self.items.append((item, length, shingles(words, length)))
+        for (length, bits), members in partitions.items():
+            most = (1 << bits) - 1
+            kept = most - math.ceil(containment * most - 1e-9) + 1
+            signed[length] += [(h, place) for place, own in members for h in own[:kept]]
+        self.signatures = {}
+        for length, pairs in signed.items():
+            pairs.sort()
+            hashes = np.array([h for h, _ in pairs], np.uint64)
+            seen = np.zeros(1 << 20, bool)  # by the first bits, to pass over most hashes
+            seen[hashes >> np.uint64(44)] = True
+            self.signatures[length] = hashes, np.array([p for _, p in pairs], np.int64), seen
+
+    def _candidates(self, runs: list[tuple[int, list[str]]]) -> Iterator[tuple[int, int]]:
+        """Texts with the items of whose signatures they hold a hash."""
+        text = np.repeat([t for t, _ in runs], [len(w) for _, w in runs])
+        words = _hashes([w for _, run in runs for w in run])
+        for length, (signed, places, seen) in self.signatures.items():
+            hashes = shingle_hashes(words, length)
+            maybe = np.flatnonzero(seen[hashes >> np.uint64(44)])
+            maybe = maybe[text[maybe] == text[maybe + length - 1]]
+            first, until = (np.searchsorted(signed, hashes[maybe], side) for side in ("left", "right"))
+            for at in np.flatnonzero(first < until):
+                for place in places[first[at]:until[at]].tolist():
+                    yield int(text[maybe[at]]), place
 
     def search(self, texts: list[str]) -> list[list[tuple[int, float]]]:
         """For each text the items it contains, with the share of their shingles."""
-        lower = [_plain(t) for t in texts]
+        candidates, runs, size = defaultdict(set), [], 0
+        for number, text in enumerate(texts):
+            for words in word_runs(text, self.largest - 1):
+                runs.append((number, words))
+                size += len(words)
+                if size >= RUN_WORDS:
+                    for at, place in self._candidates(runs):
+                        candidates[at].add(place)
+                    runs, size = [], 0
+        for at, place in self._candidates(runs) if runs else ():
+            candidates[at].add(place)
         found: list[list[tuple[int, float]]] = [[] for _ in texts]
-        hashes, text = shingle_hashes(lower, self.size)
-        maybe = np.flatnonzero(self.seen[hashes >> np.uint64(44)])
-        first = np.searchsorted(self.hashes, hashes[maybe], "left")
-        until = np.searchsorted(self.hashes, hashes[maybe], "right")
-        candidates = defaultdict(set)
-        for at, a, b in zip(text[maybe].tolist(), first.tolist(), until.tolist()):
-            candidates[at].update(self.places[a:b].tolist())
         for at, places in candidates.items():
-            held = shingles(lower[at], self.size) if places else set()
-            for item, own in (self.items[p] for p in sorted(places)):
-                share = len(own & held) / len(own)
+            held = {place: set() for place in sorted(places)}
+            lengths = {self.items[place][1] for place in places}
+            for words in word_runs(texts[at], self.largest - 1):
+                has = {length: shingles(words, length) for length in lengths}
+                for place, own in held.items():
+                    own |= self.items[place][2] & has[self.items[place][1]]
+            for place, own in held.items():
+                share = len(own) / len(self.items[place][2])
                 if share >= self.containment:
-                    found[at].append((item, share))
+                    found[at].append((self.items[place][0], share))
         return found
 
 
-def contained_items(text: Column, items: DataFrame, item_key: str = "item_id", item_text: str = "text",
-                    size: int = SHINGLE_WORDS, containment: float = CONTAINMENT) -> Column:
-    """Items that a text contains, as an array of ``item`` and ``containment``.
+def item_searches(items: DataFrame, item_key: str = "item_id", item_text: str = "text", size: int = SHINGLE_WORDS,
+                  containment: float = CONTAINMENT) -> Iterator[Callable[[Column], Column]]:
+    """For each block of items a function that gives those a text contains, as ``item`` and ``containment``.
 
-    An item with fewer than ``size`` words has no shingle and is never found; a
-    warning names such items. In scripts without spaces each letter is a word.
-    A NULL item is never found, and a NULL or empty text contains nothing. An
-    item that is listed twice is found twice.
+    An item with fewer than ``size`` words is contained where all its words
+    stand in a row, so a one-word item is found wherever that word is. In scripts
+    without spaces each letter is a word. An item without a word is never found,
+    nor is a NULL one, and a NULL or empty text contains nothing. An item that is
+    listed twice is found twice. Long texts are searched piece by piece.
     """
     spark = items.sparkSession
     narrow = items.select(F.col(item_key).cast("long"), F.col(item_text)).where(F.col(item_text).isNotNull())
     total = narrow.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
     blocks = total // BLOCK_BYTES + 1
-    found = []
     for block in range(blocks):
         rows = narrow.where(F.pmod(F.xxhash64(item_text), F.lit(blocks)) == block) if blocks > 1 else narrow
-        listed = [tuple(r) for r in rows.collect()]
-        if short := [i for i, t in listed if len(_WORDS.findall(_plain(t))) < size]:
-            warnings.warn(f"{len(short)} items have fewer than {size} words and are not searched for: {short}", stacklevel=2)
-        sent = spark.sparkContext.broadcast(listed)
-        make = lambda sent=sent: ItemIndex(sent.value, size, containment).search
-        found.append(text_function(make, _MATCHES)(text))
-    return F.concat(*found)
+        sent = spark.sparkContext.broadcast([tuple(r) for r in rows.collect()])
+        yield text_function(lambda sent=sent: ItemIndex(sent.value, size, containment).search, _MATCHES)
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",
                        **how) -> DataFrame:
-    """One row for each document and item that it contains: ``key``, ``item_id``, ``containment``."""
-    found = docs.select(F.col(key), F.explode(contained_items(F.col(text), items, **how)).alias("found"))
+    """One row for each document and item that it contains: ``key``, ``item_id``, ``containment``.
+
+    Repeated documents are searched and reported each time.
+    """
+    found = None
+    for search in item_searches(items, **how):
+        part = docs.select(F.col(key), F.explode(search(F.col(text))).alias("found"))
+        found = part if found is None else found.union(part)
     return found.select(key, F.col("found.item").alias("item_id"), "found.containment")
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", **how) -> DataFrame:
-    """The documents that contain none of the items, all columns unchanged."""
-    return docs.where(F.size(contained_items(F.col(text), items, **how)) == 0)
+    """The documents that contain none of the items, all columns unchanged.
+
+    With several blocks of items the documents that passed one are stored before
+    the next, so that no task holds more than one block's index.
+    """
+    for number, search in enumerate(item_searches(items, **how)):
+        docs = (cut_lineage(docs) if number else docs).where(F.size(search(F.col(text))) == 0)
+    return docs

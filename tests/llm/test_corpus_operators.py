@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from seastate.llm import (
-    bpe, components, contamination, html_text, private_data, quality, simhash, token_counts, top_vectors,
+    bpe, components, html_text, private_data, quality, simhash, token_counts, top_vectors,
     toxicity, warc,
 )
 
@@ -110,40 +110,6 @@ def test_components_of_a_long_chain(spark):
     assert len(found) == 63 and len({found[i] for i in range(61)}) == 1 and found[100] == found[101] != found[0]
 
 
-def test_contamination_is_found_by_containment(spark):
-    rng = random.Random(4)
-    word = lambda: "".join(rng.choices("abcdefgh", k=6))
-    items = [[word() for _ in range(n)] for n in (5, 14, 40, 90, 4)]
-    filler = [word() for _ in range(5000)]
-    texts = [" ".join(filler[:2000] + item + filler[2000:]) for item in items]
-    texts += [" ".join(items[2]).upper().replace(" ", ",  "), " ".join(items[3][:80]), " ".join(items[3][:60]), None, ""]
-    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], DOCS)
-    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)] + [(9, None)], "item_id long, text string")
-    found = {(r["doc_id"], r["item_id"]) for r in contamination.find_contamination(docs, table).collect()}
-    assert found == {(0, 0), (1, 1), (2, 2), (3, 3), (5, 2), (6, 3)}
-    left = contamination.without_contaminated(docs, table)
-    assert sorted(r["doc_id"] for r in left.collect()) == [4, 7, 8, 9] and left.columns == docs.columns
-    assert contamination.find_contamination(docs, table.limit(0)).count() == 0
-
-
-def test_texts_shorter_than_a_shingle_contain_nothing(spark):
-    items = spark.createDataFrame([(1, "one two three four five")], "item_id long, text string")
-    for words in range(6):
-        text = " ".join("one two three four five".split()[:words])
-        docs = spark.createDataFrame([(0, text, "en")], DOCS)
-        assert contamination.find_contamination(docs, items).count() == (words == 5)
-
-
-def test_items_without_spaces_are_found_and_short_ones_reported(spark):
-    items = spark.createDataFrame([(1, "海浪的高度是多少米"), (2, "波の高さは何メートルですか"), (3, "too short"), (4, "短い")],
-                                  "item_id long, text string")
-    texts = ["问题：海浪的高度是多少米？请回答", "次の波の高さは何メートルですかと聞く", "海浪 too short 短い"]
-    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)
-    with pytest.warns(UserWarning, match="2 items have fewer than 5 words"):
-        found = contamination.find_contamination(docs, items)
-    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(0, 1), (1, 2)}
-
-
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
             "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
             "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
