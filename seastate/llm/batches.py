@@ -15,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 #: Bytes of text that one step of an operator holds as Python objects.
 SLICE_BYTES = 1 << 19
 
+_HASHES = 1 << 62
+
 
 def keyed_text(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Only the two columns an operator reads; a NULL text becomes empty."""
@@ -39,6 +41,13 @@ def slices(batches: Iterable[pa.RecordBatch], column: int = 1,
             start = stop
 
 
+def sampled(key: Column, rows: int, wanted: int) -> Column:
+    """Whether a hash of ``key`` puts a row among about ``wanted`` of ``rows``; always true if there are no more."""
+    if rows <= wanted:
+        return F.lit(True)
+    return F.pmod(F.xxhash64(key), F.lit(_HASHES)) < wanted * _HASHES // rows
+
+
 def read_file(path: str) -> bytes:
     """Contents of a vocabulary file, read once on the driver and sent to the tasks."""
     with open(path, "rb") as f:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seastate.llm.batches import text_function
+from seastate.llm.batches import sampled, text_function
 
 GOOD, BAD, ABSTAIN = "1", "0", "-"
 #: Features of the scorer, and texts that it is trained on, at most.
@@ -153,8 +153,7 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Model:
     if not patterns:
         return Model(np.zeros(FEATURES + 1))
     posterior = agree(patterns)
-    share = min(1.0, TRAINING_TEXTS / sum(patterns.values()))
-    chosen = docs.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < int(share * (1 << 20)))
+    chosen = docs.where(sampled(F.col(key), sum(patterns.values()), TRAINING_TEXTS))
 
     def read(texts):
         reader = Reader()

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seastate.llm.batches import keyed_text, slices, text_function
+from seastate.llm.batches import keyed_text, sampled, slices, text_function
 from seastate.storage import cut_lineage
 
 #: Labelled texts a model is fitted on, at most, and the terms it may learn.
@@ -195,9 +195,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     toxic examples the common words alone decide.
     """
     usable = labels.select(key, F.col(label).cast("int").alias("label")).where("label in (0, 1)")
-    share = LABELLED_TEXTS / max(1, usable.count())
-    if share < 1:
-        usable = usable.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < int(share * (1 << 20)))
+    usable = usable.where(sampled(F.col(key), usable.count(), LABELLED_TEXTS))
     # The labels are at most as many as the limit says, so sending them to all tasks is safe.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     labelled = (keyed_text(docs, key, text).join(F.broadcast(usable), key)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from seastate.llm import (
-    bpe, components, html_text, private_data, quality, simhash, token_counts, top_vectors,
+    batches, bpe, components, html_text, private_data, quality, simhash, token_counts, top_vectors,
     toxicity, warc,
 )
 
@@ -238,3 +238,11 @@ def test_top_vectors_equal_brute_force(spark):
     assert got == wanted
     assert top_vectors.top_inner_products(rows.limit(0), rows).count() == 0
     assert top_vectors.top_inner_products(rows.where("vec_id < 3"), rows.where("vec_id = 0")).count() == 2
+
+
+def test_samples_of_huge_tables_are_not_empty(spark):
+    keys = spark.range(100_000)
+    share = lambda rows, wanted: keys.where(batches.sampled(F.col("id"), rows, wanted)).count()
+    assert share(100, 100) == share(0, 1) == 100_000 and 900 < share(10**12, 10**10) < 1100
+    limit = batches.sampled(F.col("id"), 50 * 10**9, 10_000)._jc.toString().split("<")[1]
+    assert int("".join(filter(str.isdigit, limit))) > 10**11  # of 2^62 hashes
