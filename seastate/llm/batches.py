@@ -28,6 +28,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: int = 1,
     """Cut batches into runs of rows holding about ``limit`` bytes of ``column``.
 
     A row is never cut: one that is longer than the limit forms its own run.
+    Memory of earlier batches goes back to the system, as workers live on.
     """
     for batch in batches:
         if not batch.num_rows:
@@ -39,6 +40,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: int = 1,
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        pa.default_memory_pool().release_unused()
 
 
 def sampled(key: Column, rows: int, wanted: int) -> Column:

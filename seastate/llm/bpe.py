@@ -28,7 +28,7 @@ from seastate.llm.batches import keyed_text, read_file, slices
 from seastate.llm.vocabulary import PLAIN_WORD_PATTERN, Vocabulary, unusual_characters
 
 #: Distinct words and token pairs a task remembers before it starts afresh.
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 100_000
 REMEMBERED_PAIRS = 300_000
 #: Rows of token ids that are decoded at once.
 DECODED_ROWS = 512

@@ -37,8 +37,8 @@ from seastate.storage import cut_lineage
 DEPTH, TOGETHER = 5, 3
 #: An item is frequent if it is one in this many or more. There are no more frequent items than this.
 FREQUENT_EVENTS, FREQUENT_WORDS = 1 << 22, 1 << 19
-#: Bytes of text, and distinct words, that a task works on at once.
-BLOCK_BYTES, BLOCK_WORDS = 1 << 22, 1 << 17
+#: Bytes of text that a task works on at once, and distinct words or events that it adds up before it sends them on.
+BLOCK_BYTES, COUNTED = 1 << 20, 1 << 17
 #: Events from which trees are built at once.
 BLOCK_EVENTS = 1 << 17
 
@@ -201,22 +201,31 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _counted(texts: DataFrame, kind: str) -> DataFrame:
     """``item``, ``n`` and ``learnt``: how often each word or event occurs, in all and in training texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, words = ["item", "train", "n"], {True: Counter(), False: Counter()}
+        names, words, events = ["item", "train", "n"], {True: Counter(), False: Counter()}, []
         for part in slices(batches, 2, BLOCK_BYTES):
             train = part.column(1).to_pylist()
             own = [words_of(t) for t in part.column(2).to_pylist()]
             if kind == "word":
                 for learn, listed in zip(train, own):
                     words[learn].update(listed)
-                if sum(map(len, words.values())) > BLOCK_WORDS:
-                    yield from emitted(words, names)
+                if sum(map(len, words.values())) > COUNTED:
+                    yield from words_sent(words, names)
                 continue
             for text, event in events_of(own):
-                found, n = np.unique(event << 1 | np.array(train)[text], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found >> 1), pa.array(found & 1 == 1), pa.array(n)], names)
-        yield from emitted(words, names)
-
-    def emitted(words: dict[bool, Counter], names: list[str]) -> Iterator[pa.RecordBatch]:
+                events.append(np.unique(event << 1 | np.array(train)[text], return_counts=True))
+                if sum(len(found) for found, _ in events) > 4 * COUNTED:
+                    yield events_sent(events, names)
+        yield from words_sent(words, names)
+        if events:
+            yield events_sent(events, names)
+
+    def events_sent(events: list[tuple[np.ndarray, np.ndarray]], names: list[str]) -> pa.RecordBatch:
+        found, n = _merged(*map(np.concatenate, zip(*events)))
+        events.clear()
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found >> 1), pa.array(found & 1 == 1), pa.array(n.astype(np.int64))], names)
+
+    def words_sent(words: dict[bool, Counter], names: list[str]) -> Iterator[pa.RecordBatch]:
         for learn, found in words.items():
             if found:
                 yield pa.RecordBatch.from_arrays(

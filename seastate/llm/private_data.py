@@ -15,7 +15,7 @@ copies of one text alone are no evidence.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -165,33 +165,52 @@ def revealing_words(docs: DataFrame, text: str = "text") -> DataFrame:
             .where(F.col("share") >= GENERALISE))
 
 
-def _spans(text: str, hints: dict[str, str], base: bool) -> list[tuple[str, int, int]]:
-    found = entities(text)
-    if not hints:
-        return found if base else []
-    return found * base + [(kind, *m.span()) for m in _words_outside(text, found) if (kind := hints.get(m[0].lower()))]
+def _finder(words: DataFrame) -> Callable[[], Callable[[str], list[tuple[str, int, int]]]]:
+    """Makes a function that finds all spans of a text, by start, then by kind.
+
+    ``words`` go to the tasks in blocks of bounded size.
+    """
+    spark, words = words.sparkSession, cut_lineage(words)
+    blocks = words.count() // BLOCK_WORDS + 1
+    sent = [spark.sparkContext.broadcast(
+        {r["word"]: "reveal" if r["share"] >= REMOVE else "hint"
+         for r in words.where(F.pmod(F.xxhash64("word"), F.lit(blocks)) == block).collect()}) for block in range(blocks)]
+    order = {kind: place for place, kind in enumerate(KINDS + HINTS)}
+
+    def make():
+        hints = [s.value for s in sent if s.value]
+
+        def find(text: str) -> list[tuple[str, int, int]]:
+            found = entities(text)
+            revealing = [(kind, *m.span()) for m in _words_outside(text, found) for block in hints
+                         if (kind := block.get(m[0].lower()))] if hints else []
+            return sorted(found + revealing, key=lambda s: (s[1], order[s[0]]))
+
+        return find
+
+    return make
 
 
 def private_spans(text: Column, words: DataFrame) -> Column:
     """All spans to hide, as an array of ``kind``, ``start`` and ``end`` by start.
 
     Positions are code points, ``end`` is exclusive. ``words`` are those of
-    ``revealing_words``; they go to the tasks in blocks of bounded size. Words
-    inside an entity are part of it. A NULL or empty text has no spans.
+    ``revealing_words``. Words inside an entity are part of it. A NULL or empty
+    text has no spans.
     """
-    spark = words.sparkSession
-    words = cut_lineage(words)
-    blocks = words.count() // BLOCK_WORDS + 1
-    found = []
-    for block in range(blocks):
-        rows = words.where(F.pmod(F.xxhash64("word"), F.lit(blocks)) == block).collect()
-        sent = spark.sparkContext.broadcast(
-            {r["word"]: "reveal" if r["share"] >= REMOVE else "hint" for r in rows})
-        make = lambda sent=sent, base=not block: lambda batch: [_spans(t, sent.value, base) for t in batch]
-        found.append(text_function(make, SPANS)(text))
-    kind = lambda s: F.array_position(F.array(*map(F.lit, KINDS + HINTS)), s["kind"])
-    order = lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(kind(a) - kind(b))
-    return F.array_sort(F.concat(*found), lambda a, b: order(a, b).cast("int"))
+    finder = _finder(words)
+    return text_function(lambda: lambda texts, find=finder(): list(map(find, texts)), SPANS)(text)
+
+
+def masked(text: Column, words: DataFrame) -> Column:
+    """The text with all its ``private_spans`` masked, found and replaced in one step; NULL stays NULL."""
+    finder = _finder(words)
+
+    def make():
+        find = finder()
+        return lambda texts: [_masked(t, [{"kind": k, "start": a, "end": b} for k, a, b in find(t)]) for t in texts]
+
+    return F.when(text.isNotNull(), text_function(make, T.StringType())(text))
 
 
 def _masked(text: str, spans: list[dict]) -> str:

@@ -139,6 +139,7 @@ def test_words_that_reveal_an_address_are_hidden(spark):
     masked = {r[0]: r[1] for r in docs.select("doc_id", private_data.sanitised(F.col("text"), spans)).collect()}
     assert "ann@" not in masked[0] and "Zorblatt" not in masked[0] + masked[45] and masked[5] == texts[5]
     assert masked[47] == "" and not masked[46]
+    assert masked == {r[0]: r[1] for r in docs.select("doc_id", private_data.masked(F.col("text"), words)).collect()}
     assert private_data.revealing_words(none(spark)).count() == 0
 
 
