@@ -46,8 +46,7 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data and words that reveal it masked."""
-    spans = private_data.private_spans(F.col("text"), private_data.revealing_words(docs))
-    masked = docs.withColumn("text", private_data.sanitised(F.col("text"), spans))
+    masked = docs.withColumn("text", private_data.masked(F.col("text"), private_data.revealing_words(docs)))
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return masked.select(docs.columns)
