@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seastate.plans import (
     accuracy, bronze_audit, checks, conditions, forecast_analysis, history, marts, models,
-    outlook, pipelines, silver, sites, verification,
+    outlook, pipelines, silver, sites, upstream, verification,
 )
 from seastate.sources import buoy_text, forecast_json
 from seastate.sources.tables import read_table
@@ -358,6 +358,12 @@ def nearest_forecast_location(spark: SparkSession, data_dir: str) -> DataFrame:
                                            read_table(spark, data_dir, "raw_marine_forecasts"))
 
 
+def upstream_wave_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours ahead each of a station's nearest buoys announces its waves."""
+    return upstream.upstream_wave_lag(
+        conditions.hourly_conditions(conditions_mart(spark, data_dir)), read_table(spark, data_dir, "stations"))
+
+
 def unmatched_forecast_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast locations that match no station exactly."""
     return sites.unmatched_forecast_locations(

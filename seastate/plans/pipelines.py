@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seastate.functions import format_pull_stamp
@@ -101,6 +101,16 @@ def _loaded(spark: SparkSession, warehouse: str, table: str, load_time) -> DataF
             .where(F.col("_loaded_at") == F.lit(load_time).cast("timestamp_ntz")))
 
 
+def observation_pull_name(station: str, pulled_at: str) -> Column:
+    """Name of a buoy pull among the sources of bronze rows; later pulls of a station sort later."""
+    return F.format_string("buoy_%s_%s", F.col(station), format_pull_stamp(pulled_at))
+
+
+def forecast_pull_name(pulled_at: str) -> Column:
+    """Name of a forecast pull among the sources of bronze rows."""
+    return F.format_string("marine_%s", format_pull_stamp(pulled_at))
+
+
 def ingested_bronze_rows(ingested: DataFrame, load_time) -> DataFrame:
     """Parsed pull rows as bronze rows.
 
@@ -114,8 +124,7 @@ def ingested_bronze_rows(ingested: DataFrame, load_time) -> DataFrame:
     return ingested.select(
         "station_id", "timestamp", *OBSERVATION_MEASURES,
         F.lit(load_time).cast("timestamp_ntz").alias("_loaded_at"),
-        F.format_string("buoy_%s_%s", F.col("station_id"), format_pull_stamp("pulled_at"))
-        .alias("_source_file"),
+        observation_pull_name("station_id", "pulled_at").alias("_source_file"),
         (F.row_number().over(order) - 1).cast("bigint").alias("_source_row"))
 
 
@@ -129,7 +138,7 @@ def ingested_forecast_rows(flat: DataFrame, load_time) -> DataFrame:
         "valid_time", *FORECAST_VARIABLES)
     return flat.select(
         "*", F.lit(load_time).cast("timestamp_ntz").alias("_loaded_at"),
-        F.format_string("marine_%s", format_pull_stamp("forecast_issued_at")).alias("_source_file"),
+        forecast_pull_name("forecast_issued_at").alias("_source_file"),
         (F.row_number().over(order) - 1).cast("bigint").alias("_source_row"))
 
 

@@ -114,18 +114,21 @@ def read_snapshot_paths(spark: SparkSession, files: DataFrame,
     return out
 
 
-def rows_with_file_position(landed: DataFrame) -> DataFrame:
+def rows_with_file_position(landed: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
     """Landed snapshot rows held in a table with a ``source_file`` column:
     add ``_source_file`` and ``_source_row``, the row's position in its file.
 
     Positions follow the table's own storage order, read from the scan's
     file path and row index; the window is per source file, which is one
-    pull and so bounded in size.
+    pull and so bounded in size. Files named in ``loaded._source_file`` are
+    passed over before any row is numbered.
     """
     order = Window.partitionBy("source_file").orderBy("_scan_file", "_scan_row")
-    return (landed.withColumn("_scan_file", F.col("_metadata.file_path"))
-            .withColumn("_scan_row", F.col("_metadata.row_index"))
-            .withColumn("_source_row", F.row_number().over(order) - 1)
+    placed = (landed.withColumn("_scan_file", F.col("_metadata.file_path"))
+              .withColumn("_scan_row", F.col("_metadata.row_index")))
+    if loaded is not None:
+        placed = placed.join(loaded, F.col("source_file") == loaded["_source_file"], "left_anti")
+    return (placed.withColumn("_source_row", F.row_number().over(order) - 1)
             .withColumn("_source_file", F.col("source_file"))
             .drop("_scan_file", "_scan_row"))
 
