@@ -2,7 +2,7 @@
 
 Bronze rows may arrive in any order and arbitrarily late, and a late row
 must still replace an older version. Event-time watermarks would drop such
-rows, so none is used: latest-wins state lives in stored, versioned silver
+rows, so none is used: latest-wins state lives in stored silver
 tables merged per micro-batch (``foreachBatch``), and the merge is
 idempotent, so a batch replayed after a failure changes nothing.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from seastate.functions import hour_floor
 from seastate.plans import accuracy, marts
 from seastate.schemas import RAW_BUOY_OBSERVATIONS
-from seastate.streaming.store import VersionedTable
+from seastate.streaming.dated import DatedTable
 from seastate.streaming.upsert import observation_store
 
 
@@ -68,17 +68,17 @@ def stream_hourly_load_stats(spark: SparkSession, landing: str, state_dir: str,
              .agg(F.count(F.lit(1)).alias("rows_loaded"),
                   F.collect_set("timestamp").alias("_times"),
                   F.max("_loaded_at").alias("last_loaded_at")))
-    table = VersionedTable(spark, os.path.join(state_dir, "stats"), HOURLY_STATS,
+    table = DatedTable(spark, os.path.join(state_dir, "stats"), HOURLY_STATS,
                            lambda df: F.col("hour").cast("date"))
 
     def upsert(changed: DataFrame, _id: int) -> None:
         fresh = changed.select("station_id", "hour", "rows_loaded",
                                F.size("_times").cast("bigint").alias("distinct_times"),
                                "last_loaded_at")
-        parts = table.touched_parts(fresh)
+        parts = table.dates_of(fresh)
         kept = table.read(parts).join(fresh.select("station_id", "hour"),
                                       ["station_id", "hour"], "left_anti")
-        table.commit(kept.unionByName(fresh), parts)
+        table.replace(kept.unionByName(fresh), parts)
 
     _run(stats, upsert, os.path.join(state_dir, "_checkpoint"), mode="update")
     return table.read()
@@ -94,7 +94,7 @@ def stream_forecast_accuracy(spark: SparkSession, landing: str, forecasts: DataF
     previous pairs, so superseded versions leave no pair behind.
     """
     store = observation_store(spark, os.path.join(state_dir, "silver"))
-    pairs_table = VersionedTable(spark, os.path.join(state_dir, "pairs"),
+    pairs_table = DatedTable(spark, os.path.join(state_dir, "pairs"),
                                  _pairs_schema(spark, forecasts, stations),
                                  lambda df: F.col("observed_at").cast("date"))
     keys = ["station_id", "observed_at"]
@@ -102,16 +102,16 @@ def stream_forecast_accuracy(spark: SparkSession, landing: str, forecasts: DataF
     def handle(batch: DataFrame, _id: int) -> None:
         store.merge(batch)
         touched = batch.select("station_id", F.col("timestamp").alias("observed_at")).distinct()
-        silver_now = store.read_silver(store.table.touched_parts(batch))
+        silver_now = store.read_silver(store.table.dates_of(batch))
         touched_obs = silver_now.join(
             touched.withColumnRenamed("observed_at", "timestamp"), ["station_id", "timestamp"])
-        parts = pairs_table.touched_parts(touched.where(F.col("observed_at").isNotNull()))
+        parts = pairs_table.dates_of(touched.where(F.col("observed_at").isNotNull()))
         # A filter on a key column, so other days' forecasts are dropped before versions are compared.
         same_days = forecasts.where(F.col("valid_time").cast("date").cast("string").isin(parts))
         fresh = accuracy.forecast_accuracy_by_site(
             same_days, marts.surf_conditions(touched_obs), stations)
         kept = pairs_table.read(parts).join(touched, keys, "left_anti")
-        pairs_table.commit(kept.unionByName(fresh), parts)
+        pairs_table.replace(kept.unionByName(fresh), parts)
 
     _run(_bronze_stream(spark, landing, files_per_batch), handle,
          os.path.join(state_dir, "_checkpoint"))

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from seastate.schemas import BUOY_FEEDS, FORECAST_PULLS
 from seastate.sources import buoy_text, forecast_json
 from seastate.storage import cut_lineage
-from seastate.streaming.store import VersionedTable
+from seastate.streaming.dated import DatedTable
 
 
 def _stream(spark: SparkSession, landing: str, schema, files_per_batch: int | None
@@ -68,13 +68,13 @@ def stream_buoy_feeds(spark: SparkSession, landing: str, out_dir: str,
     skipped, and one whose state was not is recomputed identically.
     Writes ``observations`` and ``rejects`` under ``out_dir``.
     """
-    state = VersionedTable(spark, os.path.join(out_dir, "_state_lines"),
+    state = DatedTable(spark, os.path.join(out_dir, "_state_lines"),
                            _stored_lines_schema(spark),
                            lambda df: F.col("pulled_at").cast("date"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         landed = batch.withColumn("_digest", F.coalesce(F.sha2(F.col("body"), 256), F.lit("")))
-        parts = state.touched_parts(landed)
+        parts = state.dates_of(landed)
         stored = state.read(parts)
         if not stored.where(F.col("_batch") == batch_id).isEmpty():
             return
@@ -112,7 +112,7 @@ def stream_buoy_feeds(spark: SparkSession, landing: str, out_dir: str,
                    .agg(F.min("payload_id").alias("payload_id"))
                    .withColumn("reason", F.lit(REGISTERED)))
         keep = new_ok.unionByName(markers, allowMissingColumns=True)
-        state.commit(stored.unionByName(keep.select(*stored.columns)), parts)
+        state.replace(stored.unionByName(keep.select(*stored.columns)), parts)
 
     stream = _stream(spark, landing, BUOY_FEEDS, files_per_batch)
     query = (stream.writeStream.foreachBatch(handle)

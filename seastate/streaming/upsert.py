@@ -12,7 +12,7 @@ from seastate.operators.latest import latest_per_key
 from seastate.schemas import (
     FORECAST_KEY, LOAD_ORDER, OBSERVATION_KEY, RAW_BUOY_OBSERVATIONS, RAW_MARINE_FORECASTS,
 )
-from seastate.streaming.store import VersionedTable
+from seastate.streaming.dated import DatedTable
 
 
 def merge_latest(stored: DataFrame, batch: DataFrame, keys: Sequence[str],
@@ -38,17 +38,17 @@ class SilverStore:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
                  keys: Sequence[str], date_column: str):
         self.keys = tuple(keys)
-        self.table = VersionedTable(spark, path, schema,
+        self.table = DatedTable(spark, path, schema,
                                     lambda df: F.col(date_column).cast("date"))
 
-    def merge(self, batch: DataFrame) -> int:
+    def merge(self, batch: DataFrame) -> None:
         """Merge one batch of bronze rows; the stored table changes only if it succeeds."""
-        parts = self.table.touched_parts(batch)
+        parts = self.table.dates_of(batch)
         merged = merge_latest(self.table.read(parts), batch, self.keys)
-        return self.table.commit(merged, parts)
+        self.table.replace(merged, parts)
 
     def read_silver(self, parts: list[str] | None = None) -> DataFrame:
-        """The stored table (or some date partitions) without the load-order columns."""
+        """The stored table (or some dates) without the load-order columns."""
         data = [c for c in self.table.schema.fieldNames() if c not in LOAD_ORDER]
         return self.table.read(parts).select(*data)
 

@@ -2,13 +2,15 @@
 
 import datetime as dt
 import os
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from helpers import obs_row, raw_obs
-from seastate.plans import pipelines
-from seastate.schemas import FORECAST_PULLS
+from helpers import obs_row, raw_obs, rows_of, stations
+from test_feeds import MET, PULL, WAVE
+from seastate.plans import pipelines, recurring
+from seastate.schemas import BUOY_FEEDS, FORECAST_PULLS
 from seastate.sources import bronze, forecast_json
 from seastate.streaming import incremental
 
@@ -54,3 +56,31 @@ def test_two_responses_for_one_pull_time_never_tie(spark, scratch):
     rows = pipelines.ingested_forecast_rows(flat, "2026-01-01").collect()
     assert {(r["_source_file"], r["_source_row"], r["wave_height"]) for r in rows} == {
         (rows[0]["_source_file"], 0, 1.5), (rows[0]["_source_file"], 1, 2.5)}
+
+
+def test_recurring_feed_loads_add_each_pull_once(spark, scratch):
+    warehouse, sites = os.path.join(scratch, "warehouse"), stations(spark, [("a", 1.0, 2.0)])
+    later = PULL + dt.timedelta(hours=1)
+    first = [(1, "a", "txt", PULL, MET), (2, "a", "spec", PULL, WAVE), (3, "a", "txt", PULL - dt.timedelta(days=1), "junk")]
+    second = [*first, (4, "a", "txt", later, MET), (5, "a", "spec", later, WAVE.replace(" 1.5 1.2", " 2.5 1.2"))]
+    response = GOOD.replace("2025-12-01T00:00", "2024-01-15T10:00") % 2.0
+    forecasts = spark.createDataFrame([(1, 1.0, 2.0, dt.datetime(2024, 1, 15, 6), response)], FORECAST_PULLS)
+    log, saved = os.path.join(warehouse, "loaded_files"), os.path.join(scratch, "log before the second run")
+
+    def run(number, rows):
+        pairs = recurring.recurring_feed_refresh(spark.createDataFrame(rows, BUOY_FEEDS), forecasts, sites, warehouse,
+                                                 os.path.join(scratch, f"run-{number}"))
+        stored = bronze.read_bronze(spark, warehouse, "raw_buoy_observations")
+        return sorted((r["observed_at"].minute, r["observed_wave_height_m"]) for r in pairs.collect()), rows_of(
+            stored.drop("_loaded_at"))
+
+    pairs, loaded = run(1, first)
+    assert pairs == [(10, None), (40, 1.5)] and len(loaded) == 2
+    shutil.copytree(log, saved)
+    pairs, loaded = run(2, second)
+    assert pairs == [(10, None), (40, 2.5)] and len(loaded) == 4
+    assert run(3, second) == (pairs, loaded)
+    # As if the second run had stopped before it wrote the log.
+    shutil.rmtree(log)
+    shutil.copytree(saved, log)
+    assert run(4, second) == (pairs, loaded)
