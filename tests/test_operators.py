@@ -151,3 +151,15 @@ def test_first_landed_copy_matches_brute_force(spark):
     assert got == want
     assert first_landed_copy(df, ["site", "pull", "body"], "id").columns == [
         "id", "site", "pull", "body"]
+
+
+def test_only_ids_of_repeated_payloads_are_exchanged(spark, monkeypatch):
+    from seastate.operators import payloads
+    monkeypatch.setattr(payloads, "SPREAD_BELOW_BYTES", 0)
+    df = spark.createDataFrame([(3, "A", "x"), (1, "A", "x"), (2, "B", "x"), (4, "A", None),
+                                (5, "A", None), (6, "A", "")], "id long, site string, body string")
+    kept = payloads.first_landed_copy(df, ["site", "body"], "id")
+    assert sorted(r["id"] for r in kept.collect()) == [1, 2, 4, 6]
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(payloads, "BROADCAST_IDS", 0)
+    assert sorted(r["id"] for r in payloads.first_landed_copy(df, ["site", "body"], "id").collect()) == [1, 2, 4, 6]
