@@ -5,9 +5,8 @@ time as columns and have fixed types. Landed snapshot files from single-pull
 fetchers carry station and pull time only in the file name
 (``buoy_<station>_<stamp>.parquet``, ``marine_<stamp>.parquet``) and their
 column types drift between files (a column can be integer in one pull and
-double in the next). Spark cannot read such files under one schema, so the
-scan first groups files by footer layout, reads each group with its own
-types and casts to the bronze types before the union.
+double in the next). Spark cannot read such files under one schema, so tasks
+open each file with its own types and cast its columns to the bronze types.
 """
 
 from __future__ import annotations
@@ -15,10 +14,13 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from seastate.functions import instant_to_utc_ntz, month_start, parse_pull_stamp
 from seastate.schemas import (
@@ -29,44 +31,28 @@ from seastate.schemas import (
 OBSERVATION_SNAPSHOT_GLOB = "buoy_*.parquet"
 FORECAST_SNAPSHOT_GLOB = "marine_*.parquet"
 
-# Parquet footer type -> Spark type name used to read that file as written.
-_ARROW_TO_SPARK = {
-    "int8": "int", "int16": "int", "int32": "int", "int64": "bigint",
-    "uint8": "int", "uint16": "int", "uint32": "bigint", "float": "float",
-    "halffloat": "float", "double": "double", "string": "string", "large_string": "string",
-    "bool": "boolean",
-}
-
-
-def _arrow_type_name(t) -> str | None:
-    import pyarrow as pa
-
-    if pa.types.is_timestamp(t):
-        return "timestamp" if t.tz is not None else "timestamp_ntz"
-    if pa.types.is_null(t):
-        return None
-    return _ARROW_TO_SPARK.get(str(t))
-
-
-def _footer_layouts(batches: Iterator[pd.DataFrame], wanted: tuple[str, ...]
-                    ) -> Iterator[pd.DataFrame]:
-    """Read only the footer of each file and describe its wanted columns."""
-    import pyarrow.fs as pafs
-    import pyarrow.parquet as pq
-
-    for batch in batches:
-        layouts = []
-        for path in batch["path"]:
-            fs, inner = pafs.FileSystem.from_uri(path)
-            with fs.open_input_file(inner) as f:
-                schema = pq.read_schema(f)
-            cols = []
-            for field in schema:
-                name = _arrow_type_name(field.type) if field.name in wanted else None
-                if name is not None:
-                    cols.append(f"`{field.name}` {name}")
-            layouts.append(", ".join(cols))
-        yield pd.DataFrame({"path": batch["path"], "layout": layouts})
+#: Rows of a file held in memory at once.
+BATCH_ROWS = 50_000
+
+
+def _file_rows(batches: Iterator[pa.RecordBatch], target: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows of the listed files in the types of ``target``, whose last two columns
+    are the file's name and the row's position in it."""
+    wanted = target.names[:-2]
+    for path in (p for batch in batches for p in batch.column(0).to_pylist()):
+        fs, inner = pafs.FileSystem.from_uri(path)
+        with fs.open_input_file(inner) as source:
+            file = pq.ParquetFile(source)
+            present = [c for c in wanted if c in file.schema_arrow.names]
+            row = 0
+            for rows in file.iter_batches(BATCH_ROWS, columns=present):
+                n = rows.num_rows
+                cols = [rows.column(c).cast(target.field(c).type, safe=False) if c in present
+                        else pa.nulls(n, target.field(c).type) for c in wanted]
+                names = pa.array([os.path.basename(inner)] * n, pa.string())
+                yield pa.record_batch([*cols, names, pa.array(range(row, row + n), pa.int64())],
+                                      schema=target)
+                row += n
 
 
 def read_snapshot_files(spark: SparkSession, folder: str, glob: str,
@@ -83,35 +69,15 @@ def read_snapshot_paths(spark: SparkSession, files: DataFrame,
     """All rows of the snapshot files listed in ``files.path``, conformed to ``target``.
 
     Columns absent from a file are NULL, extra ones are dropped, and each
-    file's own types are cast to ``target``'s. ``_source_file`` is the file
-    name and ``_source_row`` the row's position in its file. Footers are
-    read inside tasks; only the distinct layouts and their file lists reach
-    the driver, which is what it needs to plan one scan per layout.
+    file's own types are cast to ``target``'s; times without a zone are UTC.
+    ``_source_file`` is the file name and ``_source_row`` the row's position in
+    its file. Each task reads the files of its own partition of ``files``, one
+    after the other, so the driver never gathers their paths.
     """
-    wanted = tuple(f.name for f in target.fields)
-    groups = (files.mapInPandas(lambda it: _footer_layouts(it, wanted),
-                                "path string, layout string")
-              .groupBy("layout").agg(F.collect_list("path").alias("paths")).collect())
-    parts = []
-    for g in groups:
-        reader = spark.read
-        if g["layout"]:
-            reader = reader.schema(g["layout"])
-        df = reader.parquet(*g["paths"])
-        present = set(df.columns)
-        cols = [(F.col(f"`{f.name}`").cast(f.dataType) if f.name in present
-                 else F.lit(None).cast(f.dataType)).alias(f.name) for f in target.fields]
-        parts.append(df.select(*cols, F.col("_metadata.file_name").alias("_source_file"),
-                               F.col("_metadata.row_index").alias("_source_row")))
-    if not parts:
-        schema = T.StructType(list(target.fields) + [
-            T.StructField("_source_file", T.StringType()),
-            T.StructField("_source_row", T.LongType())])
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    schema = T.StructType([*target.fields, T.StructField("_source_file", T.StringType()),
+                           T.StructField("_source_row", T.LongType())])
+    arrow = to_arrow_schema(schema)
+    return files.select("path").mapInArrow(lambda batches: _file_rows(batches, arrow), schema)
 
 
 def rows_with_file_position(landed: DataFrame, loaded: DataFrame | None = None) -> DataFrame:

@@ -38,6 +38,29 @@ def test_files_with_drifting_types_and_missing_columns_all_load(spark, scratch):
     assert by_file[("buoy_46226_20240115T133000Z.parquet", 0)]["mwd"] is None
 
 
+def test_many_files_are_read_by_several_tasks(spark, scratch):
+    for i in range(60):
+        t = pa.array([dt.datetime(2024, 1, 15, 10, m) for m in range(i % 4)], pa.timestamp("us"))
+        heights = pa.array([i] * (i % 4), pa.int32() if i % 2 else pa.float32())
+        _write(scratch, f"buoy_{i:05d}_20240115T113000Z.parquet", {"timestamp": t, "WVHT": heights})
+    spark.conf.set("spark.sql.files.openCostInBytes", str(64 << 20))
+    try:
+        snap = snapshots.read_observation_snapshot_folder(spark, scratch)
+        tasks = snap.select(F.spark_partition_id()).distinct().count()
+        rows = snapshots.observation_bronze_rows(snap, "2024-02-01").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert tasks > 4
+    assert {(r["station_id"], r["_source_row"], r["wvht"], r["timestamp"].minute) for r in rows} == {
+        (f"{i:05d}", m, float(i), m) for i in range(60) for m in range(i % 4)}
+
+
+def test_file_without_known_columns_gives_empty_rows(spark, scratch):
+    _write(scratch, "buoy_46225_20240115T113000Z.parquet", {"unknown": [1, 2, 3]})
+    rows = snapshots.read_observation_snapshot_folder(spark, scratch).collect()
+    assert sorted(r["_source_row"] for r in rows) == [0, 1, 2] and rows[0]["WVHT"] is None
+
+
 def test_folder_without_snapshots_gives_zero_rows(spark, scratch):
     _write(scratch, "unrelated.parquet", {"x": [1]})
     assert snapshots.read_forecast_snapshot_folder(spark, scratch).count() == 0
