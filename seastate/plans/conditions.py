@@ -211,21 +211,29 @@ def steepness_mix_by_month(conditions: DataFrame) -> DataFrame:
 def rolling_wave_height_24h(conditions: DataFrame) -> DataFrame:
     """Trailing 24-hour mean wave height at every observation.
 
-    The window is by time, (t - 24 h, t]. Rather than sorting each station's
-    whole history in one task, every row is also copied into the next UTC
-    day, and the range window runs per (station, day): a row's 24-hour
-    window lies within its own day and the day before.
+    The window is by time, (t - 24 h, t]. Every height enters a running sum at
+    its own time and leaves it 24 hours later, so each row costs the same
+    however many readings its window holds. Sums are decimal: what left leaves
+    nothing behind. They run per (station, UTC day), into which the readings of
+    the day before are copied, so no task sorts a station's whole history.
     """
-    base = _timed(conditions).select("station_id", "timestamp", "wave_height_m").withColumn(
-        "_t", epoch_micros("timestamp")).withColumn("_day", F.col("timestamp").cast("date"))
-    own = base.withColumn("_home", F.col("_day")).withColumn("_own", F.lit(True))
-    carry = base.withColumn("_home", F.date_add("_day", 1)).withColumn("_own", F.lit(False))
-    w = (Window.partitionBy("station_id", "_home").orderBy("_t")
-         .rangeBetween(-24 * MICROS_PER_HOUR + 1, 0))
     h = F.col("wave_height_m")
-    return (own.unionByName(carry)
-            .withColumn("rolling_count", F.count(h).over(w))
-            .withColumn("_sum", F.sum(h.cast("decimal(38,15)")).over(w))
+    day = F.col("timestamp").cast("date")
+
+    def event(home, hours: int, sign: int, own: bool):
+        return F.struct(home.alias("_home"), (F.col("_t") + hours * MICROS_PER_HOUR).alias("_at"),
+                        F.lit(sign).alias("_sign"), F.lit(own).alias("_own"))
+
+    # At equal times readings leave first: the window excludes its start.
+    w = Window.partitionBy("station_id", "_home").orderBy("_at", "_sign")
+    return (_timed(conditions).select("station_id", "timestamp", "wave_height_m")
+            .withColumn("_t", epoch_micros("timestamp"))
+            .select("*", F.inline(F.array(event(day, 0, 1, True), event(F.date_add(day, 1), 0, 1, False),
+                                          event(F.date_add(day, 1), 24, -1, False))))
+            .where(F.col("_own") | h.isNotNull())
+            .withColumn("rolling_count", F.sum(F.when(h.isNotNull(), F.col("_sign")).otherwise(0)).over(w))
+            .withColumn("_sum", F.sum(F.when(F.col("_sign") > 0, h.cast("decimal(38,15)"))
+                                      .otherwise(-h.cast("decimal(38,15)"))).over(w))
             .where("_own")
             .select("station_id", "timestamp", "wave_height_m", "rolling_count",
                     F.when(F.col("rolling_count") > 0,
