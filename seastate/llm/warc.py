@@ -9,7 +9,6 @@ follow from the source's, so a repeated run derives the same records.
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import json
 import re
@@ -58,8 +57,27 @@ def _split(block: bytes) -> tuple[bytes, bytes]:
     return (block[:end.start()], block[end.end():]) if end else (block, b"")
 
 
-def _unpacked(body: bytes, answer: dict[str, str]) -> bytes:
-    """The body without its transfer and content encoding; as it is if that fails."""
+def _inflated(body: bytes, window: int) -> bytes:
+    """What can be read of a packed body, which may be cut off or hold several members."""
+    parts = []
+    while body:
+        unpack = zlib.decompressobj(window)
+        try:
+            parts.append(unpack.decompress(body))
+        except zlib.error:
+            if not parts:
+                raise
+            break
+        body = unpack.unused_data
+    return b"".join(parts)
+
+
+def _unpacked(body: bytes, answer: dict[str, str]) -> tuple[bytes, str | None]:
+    """The body without its transfer and content encodings, and the encoding that can't be undone, if any.
+
+    Archives often keep the header of an encoding that they have already undone:
+    a body without the mark of a gzip file is taken as it is.
+    """
     if answer.get("transfer-encoding", "").lower() == "chunked":
         parts, at = [], 0
         while size := re.compile(rb"\s*([0-9A-Fa-f]+)[^\n]*\n").match(body, at):
@@ -68,11 +86,21 @@ def _unpacked(body: bytes, answer: dict[str, str]) -> bytes:
             if not parts[-1]:
                 break
         body = b"".join(parts) or body
-    try:
-        encoding = answer.get("content-encoding", "").lower()
-        return gzip.decompress(body) if encoding == "gzip" else zlib.decompress(body) if encoding == "deflate" else body
-    except (OSError, EOFError, zlib.error):
-        return body
+    for encoding in reversed(answer.get("content-encoding", "").lower().split(",")):
+        encoding = encoding.strip()
+        try:
+            if encoding in ("gzip", "x-gzip"):
+                body = _inflated(body, 31) if body.startswith(b"\x1f\x8b") else body
+            elif encoding == "deflate":
+                try:
+                    body = _inflated(body, 15)
+                except zlib.error:
+                    body = _inflated(body, -15)  # many servers leave out the zlib header
+            elif encoding not in ("", "identity"):
+                return b"", encoding
+        except zlib.error:
+            return b"", encoding
+    return body, None
 
 
 def derive(record: bytes) -> list[tuple]:
@@ -86,7 +114,7 @@ def derive(record: bytes) -> list[tuple]:
     answer_head, body = _split(block)
     answer = headers(answer_head)
     charset = _CHARSET.search(answer.get("content-type", ""))
-    page = _unpacked(body, answer)
+    page, unread = _unpacked(body, answer)
     try:
         page = page.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
@@ -96,6 +124,8 @@ def derive(record: bytes) -> list[tuple]:
     payload = source.get("warc-payload-digest") or digest(body)
     status = answer_head.split(b"\r\n", 1)[0].decode("utf-8", "replace")
     facts = {"status": status, "payload-digest": payload, "payload-length": len(body), "text-characters": len(text)}
+    if unread:
+        facts["undecoded-content-encoding"] = unread
     found = []
     for record_type, content_type, own in (
             ("metadata", "application/json", json.dumps(facts | {"http-headers": answer}, ensure_ascii=False)),
@@ -111,7 +141,8 @@ def derived_records(responses: DataFrame, record: str = "record") -> DataFrame:
     """Metadata and conversion records (``DERIVED``) of WARC records in a binary column.
 
     NULL, empty and broken records and those of other types derive nothing. A
-    repeated response derives the same records again.
+    repeated response derives the same records again. A body whose encoding can't be
+    undone gives an empty text, and its metadata name the encoding.
     """
     schema = to_arrow_schema(DERIVED)
 
