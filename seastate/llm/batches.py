@@ -7,19 +7,33 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 #: Bytes of text that one step of an operator holds as Python objects.
 SLICE_BYTES = 1 << 19
+#: Bytes that Spark sends to a Python worker at once, at most, but for a longer row.
+BATCH_BYTES = 4 << 20
 
 _HASHES = 1 << 62
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Make Spark cut Arrow batches by ``BATCH_BYTES``, unless the session sets a limit of its own.
+
+    The setting stays, as Spark reads it when a job starts. Batches that are cut
+    by rows alone hold 64 MB of texts, once in the executor and once in each worker.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, f"{BATCH_BYTES}b")
+
+
 def keyed_text(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Only the two columns an operator reads; a NULL text becomes empty."""
+    bound_batches(docs.sparkSession)
     return docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias(text))
 
 
@@ -64,6 +78,7 @@ def text_function(make: Callable[[], Callable[[list[str]], list]],
     to as many results. NULL texts reach it as empty ones.
     """
     kind = to_arrow_type(returns)
+    bound_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -2,14 +2,16 @@
 
 A lexicon turns words into symbols: insult, threat, target ("you"), negation
 and report ("said"). Five small transducers read the symbols of a clause side
-by side, each keeping a state of its own and scaling the weight of the symbol
-at hand: a target before an insult makes it worse, a negation or a reported
-speech before it makes it weaker, and a threat needs a target. Their composition
-is built state by state as texts need it. A text is scored by the weights of
-its clauses, not by words on their own.
-
-Insults and their weights are learned from labelled texts: words and word
-beginnings that explain toxic texts which stronger ones leave unexplained.
+by side, each keeping a state of its own; their composition is built state by
+state as texts need it. It accepts a clause that insults or that threatens
+someone, and puts out what it found there as the clause's pattern, such as
+"insult target" or "insult report". Patterns have weights, words have none: an
+insult on its own, denied or quoted, weighs less than one aimed at the reader
+or than several in one clause. A text is scored by the patterns of its clauses.
+
+Both are learned from labelled texts: insults are words and word beginnings
+that explain toxic texts which stronger ones leave unexplained, and the weights
+of patterns start from those of the grammar and move as far as labels show.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import heapq
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -51,20 +53,21 @@ WORDS = {
     "negation": "not never no isn don doesn nicht kein keine nie pas jamais nunca jamás",
     "report": "said says wrote called quoted claimed sagte schrieb nannte dit écrit appelé dijo escribió llamó",
 }
-#: What a symbol weighs before the transducers scale it; insults have their own weights.
-WEIGHTS = {"insult": 3.0, "threat": 0.0, "target": 4.0, "negation": 0.0, "report": 0.0, "word": 0.0}
-#: (state, symbol) -> (next state, factor); anything else leaves both as they are.
+#: (state, symbol) -> next state; anything else leaves the state as it is.
 TRANSDUCERS = {
-    "insult": {("", "insult"): ("insulted", 1.0), ("insulted", "insult"): ("insulted", 1.0)},
-    "threat": {("", "threat"): ("near", 0.0), ("", "target"): ("", 0.0), ("near", "word"): ("far", 0.0),
-               ("far", "word"): ("", 0.0), ("near", "target"): ("", 1.0), ("far", "target"): ("", 1.0)},
-    "target": {("", "target"): ("aimed", 1.0), ("aimed", "insult"): ("aimed", 1.25)},
-    "negation": {("", "negation"): ("near", 0.0), ("near", "word"): ("far", 0.0), ("far", "word"): ("", 0.0),
-                 ("near", "insult"): ("", 0.5), ("far", "insult"): ("", 0.5),
-                 ("near", "target"): ("far", 0.5), ("far", "target"): ("", 0.5)},
-    "report": {("", "report"): ("quoted", 0.0), ("quoted", "insult"): ("quoted", 0.6),
-               ("quoted", "target"): ("quoted", 0.6)},
+    "insult": {("", "insult"): "insult", ("insult", "insult"): "insults"},
+    "threat": {("", "threat"): "near", ("near", "word"): "far", ("far", "word"): "",
+               ("near", "target"): "threat", ("far", "target"): "threat"},
+    "target": {("", "target"): "target"},
+    "negation": {("", "negation"): "near", ("near", "word"): "far", ("far", "word"): "",
+                 **{(state, symbol): "negation" for state in ("near", "far") for symbol in ("insult", "threat")}},
+    "report": {("", "report"): "open", **{("open", symbol): "report" for symbol in ("insult", "threat", "target")}},
 }
+#: What each part of a pattern adds to its weight before labels are seen, and what it multiplies it by.
+ADDED = {"insult": 2.0, "insults": 5.0, "threat": 3.0, "target": 1.5}
+SCALED = {"negation": 0.5, "report": 0.5}
+#: Log odds of a text without a hostile clause before labels are seen.
+START = -3.0
 
 _CLAUSE = re.compile(r"[.!?;:\n]+")
 _WORD = re.compile(r"\w+")
@@ -78,64 +81,76 @@ def terms(text: str) -> set[str]:
     return words | {f"{w[:n]}*" for w in words for n in _STEMS if len(w) > n}
 
 
+def first_weight(pattern: str) -> float:
+    """Weight of a clause pattern before labels are seen."""
+    parts = pattern.split()
+    return sum(ADDED.get(p, 0.0) for p in parts) * math.prod(SCALED.get(p, 1.0) for p in parts)
+
+
 class Grammar:
     """The composed transducers over a lexicon of learned and common words."""
 
-    def __init__(self, insults: dict[str, float]):
-        self.symbols = {w: (kind, WEIGHTS[kind]) for kind, words in WORDS.items() for w in words.split()}
-        self.symbols |= {w: ("insult", weight) for w, weight in insults.items()}
-        self.stems = any(term.endswith("*") for term in insults)
-        self.known: dict[str, tuple[str, float]] = {}
-        self.composed: dict[tuple, tuple[tuple[str, ...], float]] = {}
+    def __init__(self, insults: Iterable[str], weights: dict[str, float] | None = None):
+        self.symbols = {w: kind for kind, words in WORDS.items() for w in words.split()}
+        self.symbols |= dict.fromkeys(insults, "insult")
+        self.stems = any(term.endswith("*") for term in self.symbols)
+        self.weights = weights or {}
+        self.known: dict[str, str] = {}
+        self.composed: dict[tuple, tuple[str, ...]] = {}
         self.begin = ("",) * len(TRANSDUCERS)
 
-    def symbol(self, word: str) -> tuple[str, float]:
+    def symbol(self, word: str) -> str:
         """What a word is; a whole word counts before its beginnings, long ones first."""
         found = self.symbols.get(word)
         for n in reversed(_STEMS) if self.stems and not found else ():
             found = found or (self.symbols.get(f"{word[:n]}*") if len(word) > n else None)
-        return found or ("word", 0.0)
+        return found or "word"
 
-    def step(self, states: tuple[str, ...], symbol: str) -> tuple[tuple[str, ...], float]:
-        """Next state of the composition and the product of its factors."""
+    def step(self, states: tuple[str, ...], symbol: str) -> tuple[str, ...]:
+        """Next state of the composition."""
         if (found := self.composed.get((states, symbol))) is None:
-            moves = [rules.get((state, symbol), (state, 1.0))
-                     for state, rules in zip(states, TRANSDUCERS.values())]
-            found = self.composed[states, symbol] = tuple(m[0] for m in moves), math.prod(m[1] for m in moves)
+            found = self.composed[states, symbol] = tuple(
+                rules.get((state, symbol), state) for state, rules in zip(states, TRANSDUCERS.values()))
         return found
 
-    def weight(self, text: str) -> float:
-        """Sum of the weights of a text's hostile clauses."""
-        lower, total, known = text.lower(), 0.0, self.known
+    def patterns(self, text: str) -> list[str]:
+        """The pattern of each hostile clause of a text."""
+        lower, found, known = text.lower(), [], self.known
         distinct = set(_WORD.findall(lower))
         if len(known) > REMEMBERED:
             known.clear()
         for word in distinct.difference(known):
             known[word] = self.symbol(word)
-        if not {known[w][0] for w in distinct} & {"insult", "threat"}:
-            return 0.0
+        if not {known[w] for w in distinct} & {"insult", "threat"}:
+            return found
         for clause in _CLAUSE.split(lower):
             states = self.begin
             for word in _WORD.findall(clause):
-                symbol, weight = known[word]
-                states, factor = self.step(states, symbol)
-                total += weight * factor
-        return total
+                states = self.step(states, known[word])
+            if states[0] or states[1] == "threat":
+                found.append(" ".join(s for s in states if s in ADDED or s in SCALED))
+        return found
+
+    def weight(self, text: str) -> float:
+        """Sum of the weights of a text's hostile clauses."""
+        return sum(self.weights[p] if p in self.weights else first_weight(p) for p in self.patterns(text))
 
 
 class Model:
-    """Learned insults and the line that turns weights into probabilities."""
+    """Learned insults, the weights of clause patterns, and the log odds of a text without any."""
 
-    def __init__(self, insults: dict[str, float], slope: float = 1.0, start: float = -3.0):
-        self.insults, self.slope, self.start = insults, slope, start
+    def __init__(self, insults: Iterable[str], weights: dict[str, float] | None = None, start: float = START):
+        self.insults, self.weights, self.start = sorted(insults), weights or {}, start
 
     def scorer(self):
-        grammar = Grammar(self.insults)
-        return lambda texts: [1 / (1 + math.exp(-max(-30, min(30, self.start + self.slope * grammar.weight(t)))))
-                              for t in texts]
+        grammar = Grammar(self.insults, self.weights)
+        return lambda texts: [1 / (1 + math.exp(-max(-30, min(30, self.start + grammar.weight(t))))) for t in texts]
 
     def score(self, text: Column) -> Column:
-        """Probability that a text is toxic; an empty or NULL one has no hostile clause."""
+        """Probability that a text is toxic; an empty or NULL one has no hostile clause.
+
+        Whole texts are read, however long. Repeated rows get the same score.
+        """
         return text_function(self.scorer, T.DoubleType())(text)
 
 
@@ -188,7 +203,7 @@ def _explaining_terms(texts: list[list[str]], weights: dict[str, float]) -> dict
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
         label: str = "toxic") -> Model:
-    """Learn insults and the score's scale from at most ``LABELLED_TEXTS`` labelled texts.
+    """Learn insults and the weights of clause patterns from at most ``LABELLED_TEXTS`` labelled texts.
 
     ``labels`` has ``key`` and ``label`` (0 or 1; NULL rows are ignored). Equal
     texts count once, so copies don't make their words look significant. Without
@@ -214,22 +229,35 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     held = text_function(lambda: lambda texts: [sorted(terms(t) & weights.keys()) for t in texts],
                          T.ArrayType(T.StringType()))
     insults = _explaining_terms([r[0] for r in labelled.where("label = 1").select(held(text)).collect()], weights)
-    weigh = text_function(lambda: functools.partial(_weights, Grammar(insults)), T.DoubleType())
-    points = np.array(labelled.select(weigh(text), "label").collect(), float)
-    return Model(insults, *_logistic(points[:, 0], points[:, 1]))
+    match = text_function(lambda: functools.partial(_patterns, Grammar(insults)), T.ArrayType(T.StringType()))
+    matched = labelled.select(match(text).alias("patterns"), "label").groupBy("patterns", "label").count().collect()
+    return Model(insults, *_pattern_weights([tuple(r) for r in matched]))
 
 
-def _weights(grammar: Grammar, texts: list[str]) -> list[float]:
-    return [grammar.weight(text) for text in texts]
+def _patterns(grammar: Grammar, texts: list[str]) -> list[list[str]]:
+    return [sorted(grammar.patterns(text)) for text in texts]
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
-    """Slope and start of a logistic line, by Newton's method with a weak prior."""
-    a = np.stack([x, np.ones_like(x)], axis=1)
-    w, prior = np.zeros(2), np.array([0.1, 0.01])
+def _pattern_weights(matched: list[tuple[list[str], int, int]], steps: int = 50) -> tuple[dict[str, float], float]:
+    """Weight of each pattern and log odds without any, from patterns, label and number of texts.
+
+    Logistic regression by Newton's method, drawn towards the first weights, so
+    that rare patterns keep them. A hostile clause never lowers a score.
+    """
+    names = sorted({p for found, _, _ in matched for p in found})
+    place = {name: i for i, name in enumerate(names)}
+    x = np.zeros((len(matched), len(names) + 1))
+    x[:, -1] = 1
+    for row, (found, _, _) in zip(x, matched):
+        for pattern in found:
+            row[place[pattern]] += 1
+    y, texts = (np.array([m[i] for m in matched], float) for i in (1, 2))
+    first = np.array([*map(first_weight, names), START])
+    w, prior = first.copy(), np.array([0.3] * len(names) + [0.01])
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(a @ w, -30, 30)))
-        step = np.linalg.solve((a * (p * (1 - p) + 1e-6)[:, None]).T @ a + np.diag(prior),
-                               a.T @ (y - p) - prior * w)
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        step = np.linalg.solve((x * (texts * (p * (1 - p) + 1e-6))[:, None]).T @ x + np.diag(prior),
+                               x.T @ (texts * (y - p)) - prior * (w - first))
         w += np.clip(step, -2, 2)
-    return max(0.0, float(w[0])), float(w[1])
+        w[:-1] = np.maximum(0, w[:-1])
+    return dict(zip(names, w[:-1].tolist())), float(w[-1])

@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -184,10 +185,35 @@ def test_toxicity_learns_insults_and_weighs_clauses(spark):
     weigh = toxicity.Grammar({}).weight
     assert weigh("you are an idiot") > weigh("an idiot") > weigh("he said you idiot") > weigh("kill time") == 0
     assert weigh("not an idiot") < weigh("an idiot") and weigh("i will kill you") > 0
+    lone = [r[0] for r in spark.createDataFrame([("glorptic",), ("Abcd glorptic efgh. Dcba abcd.",)], "text string")
+            .select(model.score(F.col("text"))).collect()]
+    assert max(lone) < 0.5 < score[0]
     empty = toxicity.fit(none(spark), docs.select("doc_id", F.lit(1).alias("toxic")))
     assert none(spark).select(empty.score(F.col("text"))).count() == 0
 
 
+def test_clause_patterns_say_what_the_transducers_accept():
+    patterns = toxicity.Grammar(["snarv*"]).patterns
+    assert patterns("You snarvel! He said: you are not an idiot; fine.") == ["insult target", "insult target negation"]
+    assert patterns("She wrote idiot. Scum and trash.") == ["insult report", "insults"]
+    assert patterns("I will kill you. We kill time, and you wait. Not you.") == ["threat target"]
+    assert patterns("") == patterns("you said no") == []
+
+
+def test_pattern_weights_follow_labels_and_keep_first_weights_of_rare_ones():
+    weights, start = toxicity._pattern_weights(
+        [([], 0, 900), (["insult"], 0, 50), (["insult"], 1, 5), (["insults"], 1, 100), (["threat target"], 1, 1)])
+    assert start + weights["insult"] < 0 < start + weights["insults"]
+    assert weights["threat target"] >= toxicity.first_weight("threat target")
+
+
+def test_arrow_batches_are_bounded_by_bytes(spark):
+    texts = spark.range(0, 3000, 1, 1).select("id", F.repeat(F.lit("x"), 5000).alias("text"))
+    sizes = batches.keyed_text(texts, "id", "text").mapInArrow(
+        lambda parts: (pa.RecordBatch.from_pydict({"bytes": [part.nbytes]}) for part in parts), "bytes long").collect()
+    assert sum(r[0] for r in sizes) > 3000 * 5000 and max(r[0] for r in sizes) < 1.1 * batches.BATCH_BYTES
+
+
 def test_quality_tells_junk_from_prose(spark):
     rng = random.Random(7)
     prose = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) + "." * (i % 9 == 8) for i in range(90))
