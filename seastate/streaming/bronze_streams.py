@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from seastate.functions import hour_floor
 from seastate.plans import accuracy, marts
-from seastate.schemas import RAW_BUOY_OBSERVATIONS
+from seastate.schemas import OBSERVATION_MEASURES, RAW_BUOY_OBSERVATIONS
 from seastate.streaming.dated import DatedTable
 from seastate.streaming.upsert import observation_store
 
@@ -84,34 +84,33 @@ def stream_hourly_load_stats(spark: SparkSession, landing: str, state_dir: str,
     return table.read()
 
 
+#: Measures that forecasts are compared with.
+COMPARED_MEASURES = ("wvht", "swh")
+
+
 def stream_forecast_accuracy(spark: SparkSession, landing: str, forecasts: DataFrame,
                              stations: DataFrame, state_dir: str,
                              files_per_batch: int | None = None) -> DataFrame:
     """Accuracy pairs kept current as observation versions stream in.
 
-    Per micro-batch: merge the rows into stored silver, then recompute pairs
-    only for the (station, time) keys the batch touched, replacing their
-    previous pairs, so superseded versions leave no pair behind.
+    Per micro-batch: merge the rows into stored silver, which holds only the
+    measures that forecasts are compared with, then work out all pairs of the
+    dates that the batch touched. These dates are written anew anyway, so
+    nothing has to be matched with their previous pairs, and superseded versions
+    leave no pair behind.
     """
-    store = observation_store(spark, os.path.join(state_dir, "silver"))
+    store = observation_store(spark, os.path.join(state_dir, "silver"), COMPARED_MEASURES)
+    others = {m: F.lit(None).cast("double") for m in OBSERVATION_MEASURES if m not in COMPARED_MEASURES}
     pairs_table = DatedTable(spark, os.path.join(state_dir, "pairs"),
                                  _pairs_schema(spark, forecasts, stations),
                                  lambda df: F.col("observed_at").cast("date"))
-    keys = ["station_id", "observed_at"]
 
     def handle(batch: DataFrame, _id: int) -> None:
-        store.merge(batch)
-        touched = batch.select("station_id", F.col("timestamp").alias("observed_at")).distinct()
-        silver_now = store.read_silver(store.table.dates_of(batch))
-        touched_obs = silver_now.join(
-            touched.withColumnRenamed("observed_at", "timestamp"), ["station_id", "timestamp"])
-        parts = pairs_table.dates_of(touched.where(F.col("observed_at").isNotNull()))
+        dates = store.merge(batch)
         # A filter on a key column, so other days' forecasts are dropped before versions are compared.
-        same_days = forecasts.where(F.col("valid_time").cast("date").cast("string").isin(parts))
-        fresh = accuracy.forecast_accuracy_by_site(
-            same_days, marts.surf_conditions(touched_obs), stations)
-        kept = pairs_table.read(parts).join(touched, keys, "left_anti")
-        pairs_table.replace(kept.unionByName(fresh), parts)
+        same_days = forecasts.where(F.col("valid_time").cast("date").cast("string").isin(dates))
+        observed = marts.surf_conditions(store.read_silver(dates).withColumns(others))
+        pairs_table.replace(accuracy.forecast_accuracy_by_site(same_days, observed, stations), dates)
 
     _run(_bronze_stream(spark, landing, files_per_batch), handle,
          os.path.join(state_dir, "_checkpoint"))

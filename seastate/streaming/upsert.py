@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from seastate.operators.latest import latest_per_key
 from seastate.schemas import (
-    FORECAST_KEY, LOAD_ORDER, OBSERVATION_KEY, RAW_BUOY_OBSERVATIONS, RAW_MARINE_FORECASTS,
+    FORECAST_KEY, LOAD_ORDER, OBSERVATION_KEY, OBSERVATION_MEASURES, RAW_BUOY_OBSERVATIONS, RAW_MARINE_FORECASTS,
 )
 from seastate.streaming.dated import DatedTable
 
@@ -41,11 +41,15 @@ class SilverStore:
         self.table = DatedTable(spark, path, schema,
                                     lambda df: F.col(date_column).cast("date"))
 
-    def merge(self, batch: DataFrame) -> None:
-        """Merge one batch of bronze rows; the stored table changes only if it succeeds."""
+    def merge(self, batch: DataFrame) -> list[str]:
+        """Merge one batch of bronze rows and return the dates it touched.
+
+        The stored table changes only if the merge succeeds.
+        """
         parts = self.table.dates_of(batch)
         merged = merge_latest(self.table.read(parts), batch, self.keys)
         self.table.replace(merged, parts)
+        return parts
 
     def read_silver(self, parts: list[str] | None = None) -> DataFrame:
         """The stored table (or some dates) without the load-order columns."""
@@ -53,9 +57,11 @@ class SilverStore:
         return self.table.read(parts).select(*data)
 
 
-def observation_store(spark: SparkSession, path: str) -> SilverStore:
-    """Silver observations keyed by (station_id, timestamp)."""
-    return SilverStore(spark, path, RAW_BUOY_OBSERVATIONS, OBSERVATION_KEY, "timestamp")
+def observation_store(spark: SparkSession, path: str, measures: Sequence[str] = OBSERVATION_MEASURES) -> SilverStore:
+    """Silver observations keyed by (station_id, timestamp), with the given measures."""
+    kept = {*OBSERVATION_KEY, *measures, *LOAD_ORDER}
+    schema = T.StructType([f for f in RAW_BUOY_OBSERVATIONS.fields if f.name in kept])
+    return SilverStore(spark, path, schema, OBSERVATION_KEY, "timestamp")
 
 
 def forecast_store(spark: SparkSession, path: str) -> SilverStore:

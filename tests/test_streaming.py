@@ -4,11 +4,12 @@ import os
 
 from pyspark.sql import functions as F
 
-from seastate.plans import silver
+from seastate.plans import marts, silver
+from seastate.schemas import OBSERVATION_MEASURES
 from seastate.sources.tables import read_table
 from seastate.streaming import bronze_streams, incremental
 from seastate.streaming.upsert import observation_store
-from tests.helpers import obs_row, raw_obs, rows_of
+from tests.helpers import fc_row, obs_row, raw_fc, raw_obs, rows_of, stations
 
 
 def test_upsert_is_order_free_and_idempotent(spark, small_dir, scratch):
@@ -48,6 +49,21 @@ def test_streaming_latest_accepts_late_corrections_after_restart(spark, scratch)
     assert second == {10: 9.0, 40: 1.5}
 
 
+def test_accuracy_stream_stores_only_compared_measures_and_replaces_old_pairs(spark, scratch):
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    forecasts = marts.marine_forecasts(silver.latest_forecasts(raw_fc(spark, [
+        fc_row(33.4, -118.0, "2024-01-15 00:00", "2024-01-15 10:00", "2024-02-01", wave_height=2.0)])))
+    sites = stations(spark, [("1", 33.4, -118.0)])
+    for rows in ([obs_row("1", "2024-01-15 10:10", "2024-02-01", "a", 0, wvht=1.0, wspd=5.0),
+                  obs_row("1", "2024-01-15 10:40", "2024-02-01", "a", 1, wvht=1.5)],
+                 [obs_row("1", "2024-01-15 10:10", "2024-03-01", "b", 0, wvht=9.0), obs_row("1", None, "2024-03-01")]):
+        raw_obs(spark, rows).write.mode("append").parquet(landing)
+        pairs = bronze_streams.stream_forecast_accuracy(spark, landing, forecasts, sites, state)
+    assert {r["observed_at"].minute: r["observed_wave_height_m"] for r in pairs.collect()} == {10: 9.0, 40: 1.5}
+    stored = spark.read.parquet(os.path.join(state, "silver")).columns
+    assert set(stored) & set(OBSERVATION_MEASURES) == {"wvht", "swh"}
+
+
 def test_incremental_load_never_rereads_a_file(spark, small_dir, scratch):
     import pyarrow as pa
     import pyarrow.parquet as pq
