@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seastate.schemas import RAW_BUOY_OBSERVATIONS, RAW_MARINE_FORECASTS
+from seastate.sources.tables import bound_splits
 
 BRONZE_TABLES = {"raw_buoy_observations": RAW_BUOY_OBSERVATIONS,
                  "raw_marine_forecasts": RAW_MARINE_FORECASTS}
@@ -56,4 +57,5 @@ def read_bronze_folder(spark: SparkSession, path: str, schema: StructType) -> Da
     Batch loads add files to the folder itself, incremental ones add a folder
     each. Read as partitions, such folders would hide the files beside them.
     """
+    bound_splits(spark)
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)

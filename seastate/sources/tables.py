@@ -14,6 +14,22 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+#: Bytes of Parquet that one task reads, at most, but for a larger row group.
+SPLIT_BYTES = 32 << 20
+
+
+def bound_splits(spark: SparkSession) -> None:
+    """Make tasks read ``SPLIT_BYTES`` at once, unless the session sets a limit of its own.
+
+    Bronze repeats itself, so Parquet packs a row into about 20 bytes. Spark's
+    usual 128 MB are then gigabytes of rows, which a task that looks for the latest
+    versions has to sort.
+    """
+    name = "spark.sql.files.maxPartitionBytes"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, f"{SPLIT_BYTES}b")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table; a declared schema is applied so nothing is inferred.
 
@@ -23,5 +39,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
+        bound_splits(spark)
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))

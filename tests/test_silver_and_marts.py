@@ -1,6 +1,7 @@
 
 
 from seastate.plans import accuracy, marts, silver
+from seastate.sources.tables import read_table
 from tests.helpers import fc_row, obs_row, raw_fc, raw_obs, rows_of, stations, ts
 
 
@@ -113,3 +114,12 @@ def test_preview_is_first_five_in_time_order(spark):
         silver.latest_forecasts(raw_fc(spark, rows)))).collect()
     assert [r["valid_time"].hour for r in prev] == [10, 10, 10, 11, 11]
     assert [r["longitude"] for r in prev] == [0.0, 3.0, 6.0, 1.0, 4.0]
+
+
+def test_tasks_read_bounded_pieces_unless_the_session_says_otherwise(spark, small_dir):
+    name = "spark.sql.files.maxPartitionBytes"
+    own, unset = spark.newSession(), spark.newSession()
+    own.conf.set(name, "64m")
+    for session in (own, unset):
+        read_table(session, small_dir, "raw_buoy_observations")
+    assert (own.conf.get(name), unset.conf.get(name)) == ("64m", f"{32 << 20}b")
