@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +34,28 @@ def _load_time() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
 
 
+#: Snapshot files are small and many. By Spark's defaults a task gets only a few of
+#: them, and one task looks up each file, so that starting tasks takes most of the time.
+SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k",
+               "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
+
+
+@contextmanager
+def _many_files_a_task(spark: SparkSession) -> Iterator[None]:
+    """The session has the settings ``SMALL_FILES`` in this block, and its own again afterwards."""
+    before = {name: spark.conf.get(name, None) for name in SMALL_FILES}
+    for name, value in SMALL_FILES.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def _run(spark: SparkSession, landing: str, glob: str, table_path: str, checkpoint: str,
          to_bronze, files_per_batch: int | None) -> None:
     files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
@@ -45,10 +69,11 @@ def _run(spark: SparkSession, landing: str, glob: str, table_path: str, checkpoi
         rows.write.mode("overwrite").parquet(
             os.path.join(table_path, f"load_batch={batch_id:012d}"))
 
-    query = (paths.writeStream.foreachBatch(load_batch)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    with _many_files_a_task(spark):
+        query = (paths.writeStream.foreachBatch(load_batch)
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
 
 
 def load_observation_snapshots_incrementally(spark: SparkSession, landing: str,

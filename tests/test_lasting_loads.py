@@ -84,3 +84,23 @@ def test_recurring_feed_loads_add_each_pull_once(spark, scratch):
     shutil.rmtree(log)
     shutil.copytree(saved, log)
     assert run(4, second) == (pairs, loaded)
+
+
+def load_small_files(spark, folder, name, load):
+    """Load 320 files of one row each in one batch; return the files that bronze got."""
+    os.makedirs(folder)
+    when = pa.array([dt.datetime(2024, 1, 15, 10, tzinfo=dt.timezone.utc)], pa.timestamp("us", "UTC"))
+    for i in range(320):
+        pq.write_table(pa.table({"timestamp": when}), os.path.join(folder, name % i))
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    load(spark, folder, os.path.join(folder, "bronze"), os.path.join(folder, "ck"))
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
+    rows = spark.read.parquet(os.path.join(folder, "bronze"))
+    assert rows.count() == 320
+    return rows.inputFiles()
+
+
+def test_many_small_observation_files_take_few_tasks(spark, scratch):
+    written = load_small_files(spark, os.path.join(scratch, "landing"), "buoy_1_20240115T10%04dZ.parquet",
+                               incremental.load_observation_snapshots_incrementally)
+    assert len(written) <= 2 * spark.sparkContext.defaultParallelism
