@@ -104,3 +104,9 @@ def test_many_small_observation_files_take_few_tasks(spark, scratch):
     written = load_small_files(spark, os.path.join(scratch, "landing"), "buoy_1_20240115T10%04dZ.parquet",
                                incremental.load_observation_snapshots_incrementally)
     assert len(written) <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_many_small_forecast_files_take_few_tasks(spark, scratch):
+    written = load_small_files(spark, os.path.join(scratch, "landing"), "marine_20240115T10%04dZ.parquet",
+                               incremental.load_forecast_snapshots_incrementally)
+    assert len(written) <= 2 * spark.sparkContext.defaultParallelism
