@@ -15,15 +15,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 #: Bytes of Parquet that one task reads, at most, but for a larger row group.
-SPLIT_BYTES = 32 << 20
+SPLIT_BYTES = 8 << 20
 
 
 def bound_splits(spark: SparkSession) -> None:
     """Make tasks read ``SPLIT_BYTES`` at once, unless the session sets a limit of its own.
 
-    Bronze repeats itself, so Parquet packs a row into about 20 bytes. Spark's
-    usual 128 MB are then gigabytes of rows, which a task that looks for the latest
-    versions has to sort.
+    Bronze repeats itself, so Parquet packs a row into 5 to 20 bytes, but sorting it takes
+    over 300. Of Spark's usual 128 MB, a task that looks for the latest versions would
+    have to sort gigabytes of rows.
     """
     name = "spark.sql.files.maxPartitionBytes"
     if spark.conf.get(name, None) is None:

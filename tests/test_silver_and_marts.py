@@ -122,4 +122,4 @@ def test_tasks_read_bounded_pieces_unless_the_session_says_otherwise(spark, smal
     own.conf.set(name, "64m")
     for session in (own, unset):
         read_table(session, small_dir, "raw_buoy_observations")
-    assert (own.conf.get(name), unset.conf.get(name)) == ("64m", f"{32 << 20}b")
+    assert (own.conf.get(name), unset.conf.get(name)) == ("64m", f"{8 << 20}b")
