@@ -43,7 +43,8 @@ def _file_rows(batches: Iterator[pa.RecordBatch], target: pa.Schema) -> Iterator
         fs, inner = pafs.FileSystem.from_uri(path)
         with fs.open_input_file(inner) as source:
             file = pq.ParquetFile(source)
-            present = [c for c in wanted if c in file.schema_arrow.names]
+            held = set(file.schema_arrow.names)
+            present = [c for c in wanted if c in held]
             row = 0
             for rows in file.iter_batches(BATCH_ROWS, columns=present):
                 n = rows.num_rows

@@ -36,7 +36,9 @@ def _load_time() -> str:
 
 #: Snapshot files are small and many. By Spark's defaults a task gets only a few of
 #: them, and one task looks up each file, so that starting tasks takes most of the time.
+#: The split size counts files here, about 500 a task, so it doesn't follow the one for tables.
 SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k",
+               "spark.sql.files.maxPartitionBytes": "128m",
                "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
 
 

@@ -110,3 +110,12 @@ def test_many_small_forecast_files_take_few_tasks(spark, scratch):
     written = load_small_files(spark, os.path.join(scratch, "landing"), "marine_20240115T10%04dZ.parquet",
                                incremental.load_forecast_snapshots_incrementally)
     assert len(written) <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_split_size_of_tables_does_not_spread_small_files(spark, scratch):
+    name = "spark.sql.files.maxPartitionBytes"
+    session = spark.newSession()
+    session.conf.set(name, "1m")
+    written = load_small_files(session, os.path.join(scratch, "landing"), "marine_20240115T10%04dZ.parquet",
+                               incremental.load_forecast_snapshots_incrementally)
+    assert session.conf.get(name) == "1m" and len(written) <= 2 * spark.sparkContext.defaultParallelism
