@@ -29,8 +29,8 @@ def _bronze_stream(spark: SparkSession, landing: str, files_per_batch: int | Non
     return reader.parquet(landing)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
-    query = (stream.writeStream.foreachBatch(handler).outputMode(mode)
+def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+    query = (stream.writeStream.foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -52,35 +52,39 @@ HOURLY_STATS = T.StructType([
 ])
 
 
+#: How often one micro-batch holds each observation time.
+LOADED_TIMES = ("station_id string, timestamp timestamp_ntz, rows bigint, last_loaded_at timestamp_ntz, "
+                "batch bigint, _date string")
+
+
 def stream_hourly_load_stats(spark: SparkSession, landing: str, state_dir: str,
                              files_per_batch: int | None = None) -> DataFrame:
     """Rows, distinct times and latest load per station and UTC hour, kept current.
 
-    A streaming aggregation holds each (station, hour) in the state store;
-    the distinct times of an hour are a set of at most sixty minute stamps,
-    so its state stays small. Update mode hands each micro-batch only the
-    groups it changed, which replace their stored rows.
+    Each micro-batch stores how often it holds every observation time in a
+    folder of its own, so a replayed batch replaces its counts. The statistics
+    of the dates that it touches are then summed over all batches and replace
+    the stored ones. No state stays in the executors, whose number of partitions
+    would be fixed by the first run, however much is loaded later.
     """
-    stats = (_bronze_stream(spark, landing, files_per_batch)
-             .where(F.col("timestamp").isNotNull())
-             .withColumn("hour", hour_floor("timestamp"))
-             .groupBy("station_id", "hour")
-             .agg(F.count(F.lit(1)).alias("rows_loaded"),
-                  F.collect_set("timestamp").alias("_times"),
-                  F.max("_loaded_at").alias("last_loaded_at")))
+    times_path = os.path.join(state_dir, "times")
     table = DatedTable(spark, os.path.join(state_dir, "stats"), HOURLY_STATS,
                            lambda df: F.col("hour").cast("date"))
 
-    def upsert(changed: DataFrame, _id: int) -> None:
-        fresh = changed.select("station_id", "hour", "rows_loaded",
-                               F.size("_times").cast("bigint").alias("distinct_times"),
-                               "last_loaded_at")
-        parts = table.dates_of(fresh)
-        kept = table.read(parts).join(fresh.select("station_id", "hour"),
-                                      ["station_id", "hour"], "left_anti")
-        table.replace(kept.unionByName(fresh), parts)
-
-    _run(stats, upsert, os.path.join(state_dir, "_checkpoint"), mode="update")
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        (batch.where(F.col("timestamp").isNotNull()).groupBy("station_id", "timestamp")
+         .agg(F.count(F.lit(1)).alias("rows"), F.max("_loaded_at").alias("last_loaded_at"))
+         .withColumn("_date", F.col("timestamp").cast("date").cast("string")).hint("rebalance", "_date")
+         .write.mode("overwrite").partitionBy("_date").parquet(os.path.join(times_path, f"batch={batch_id:012d}")))
+        times = spark.read.schema(LOADED_TIMES).parquet(times_path)
+        dates = [r[0] for r in times.where(F.col("batch") == batch_id).select("_date").distinct().collect()]
+        if dates:
+            table.replace(times.where(F.col("_date").isin(dates))
+                          .groupBy("station_id", hour_floor("timestamp").alias("hour"))
+                          .agg(F.sum("rows").alias("rows_loaded"), F.count_distinct("timestamp").alias("distinct_times"),
+                               F.max("last_loaded_at").alias("last_loaded_at")), dates)
+
+    _run(_bronze_stream(spark, landing, files_per_batch), upsert, os.path.join(state_dir, "_times_checkpoint"))
     return table.read()
 
 

@@ -64,6 +64,19 @@ def test_accuracy_stream_stores_only_compared_measures_and_replaces_old_pairs(sp
     assert set(stored) & set(OBSERVATION_MEASURES) == {"wvht", "swh"}
 
 
+def test_hourly_load_stats_count_late_copies_and_keep_no_state_in_executors(spark, scratch):
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    for rows in ([obs_row("1", "2024-01-15 10:10", "2024-02-01"), obs_row("1", "2024-01-15 10:40", "2024-02-01"),
+                  obs_row("2", "2024-01-16 10:10", "2024-02-01"), obs_row("1", None, "2024-02-01")],
+                 [obs_row("1", "2024-01-15 10:10", "2024-03-01"), obs_row(None, "2024-01-15 10:10", "2024-03-01")]):
+        raw_obs(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+        stats = bronze_streams.stream_hourly_load_stats(spark, landing, state)
+    found = {(r["station_id"], r["hour"].day): (r["rows_loaded"], r["distinct_times"], r["last_loaded_at"].month)
+             for r in stats.collect()}
+    assert found == {("1", 15): (3, 2, 3), ("2", 16): (1, 1, 2), (None, 15): (1, 1, 3)}
+    assert not [folder for folder, _, _ in os.walk(state) if os.path.basename(folder) == "state" and folder != state]
+
+
 def test_incremental_load_never_rereads_a_file(spark, small_dir, scratch):
     import pyarrow as pa
     import pyarrow.parquet as pq
