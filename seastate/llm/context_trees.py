@@ -37,8 +37,12 @@ from seastate.storage import cut_lineage
 DEPTH, TOGETHER = 5, 3
 #: An item is frequent if it is one in this many or more. There are no more frequent items than this.
 FREQUENT_EVENTS, FREQUENT_WORDS = 1 << 22, 1 << 19
-#: Bytes of text that a task works on at once, and distinct words or events that it adds up before it sends them on.
+#: Bytes of text that a task works on at once, and distinct words that it adds up before it sends them on.
 BLOCK_BYTES, COUNTED = 1 << 20, 1 << 17
+#: Counts of events that a task holds. It adds them up then, and sends them on if over half of them are left.
+HELD_EVENTS = 3 << 19
+#: Bits that an event leaves free for a text's number. A task looks up no more texts at once than they can tell apart.
+TEXT_BITS = 63 - 8 * (DEPTH + 1)
 #: Events from which trees are built at once.
 BLOCK_EVENTS = 1 << 17
 
@@ -93,6 +97,14 @@ class EventTable:
         mixed = (events + turn).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15 + 2 * turn)
         return mixed >> np.uint64(64 - bits)
 
+    def look_up(self, texts: np.ndarray, events: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, event and index (or -1) of every event, sorted by event, so that each is searched for once."""
+        both = np.sort(events << TEXT_BITS | texts)
+        events = both >> TEXT_BITS
+        first = np.flatnonzero(np.diff(events, prepend=-1))
+        found = np.repeat(self.find(events[first]), np.diff(first, append=len(events)))
+        return both & (1 << TEXT_BITS) - 1, events, found
+
     def find(self, events: np.ndarray) -> np.ndarray:
         """Index of each event, or -1."""
         found, left = np.full(len(events), -1), np.arange(len(events))
@@ -213,15 +225,16 @@ def _counted(texts: DataFrame, kind: str) -> DataFrame:
                 continue
             for text, event in events_of(own):
                 events.append(np.unique(event << 1 | np.array(train)[text], return_counts=True))
-                if sum(len(found) for found, _ in events) > 4 * COUNTED:
-                    yield events_sent(events, names)
+                if sum(len(found) for found, _ in events) > HELD_EVENTS:
+                    events = [_merged(*map(np.concatenate, zip(*events)))]
+                    if 2 * len(events[0][0]) > HELD_EVENTS:
+                        yield events_sent(events.pop(), names)
         yield from words_sent(words, names)
         if events:
-            yield events_sent(events, names)
+            yield events_sent(_merged(*map(np.concatenate, zip(*events))), names)
 
-    def events_sent(events: list[tuple[np.ndarray, np.ndarray]], names: list[str]) -> pa.RecordBatch:
-        found, n = _merged(*map(np.concatenate, zip(*events)))
-        events.clear()
+    def events_sent(counted: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
+        found, n = counted
         return pa.RecordBatch.from_arrays(
             [pa.array(found >> 1), pa.array(found & 1 == 1), pa.array(n.astype(np.int64))], names)
 
@@ -292,19 +305,22 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, common, scores = sent.value
-        table = EventTable(common)
-        for part in slices(batches, 2, BLOCK_BYTES):
+        table, most = EventTable(common), 1 << TEXT_BITS
+        few = (batch.slice(at, most) for batch in batches for at in range(0, batch.num_rows, most))
+        for part in slices(few, 2, BLOCK_BYTES):
             own = [words_of(t) for t in part.column(2).to_pylist()]
             counts = [np.fromiter(map(known.get, w, repeat(-1)), np.int64, len(w)) for w in own]
             rare_words = [[w[at] for at in np.flatnonzero(c < 0)] for w, c in zip(own, counts)]
             total, size = np.zeros(len(own)), np.zeros(len(own), np.int64)
             rare = [np.zeros((2, 0), np.int64)]
             for text, event in events_of(own):
-                at = table.find(event)
+                text, event, at = table.look_up(text, event)
                 total += np.bincount(text, scores[at], len(own))
                 size += np.bincount(text, minlength=len(own))
                 rare.append(np.stack([text[at < 0], event[at < 0]]))
             place, event = np.concatenate(rare, 1)
+            order = np.argsort(place, kind="stable")
+            place, event = place[order], event[order]
             rare_events = pa.ListArray.from_arrays(
                 pa.array(np.searchsorted(place, np.arange(len(own) + 1)), pa.int32()), pa.array(event))
             yield pa.RecordBatch.from_arrays(

@@ -71,6 +71,8 @@ def test_scores_equal_the_plain_version(spark, monkeypatch, common):
     monkeypatch.setattr(context_trees, "FREQUENT_WORDS", common)
     monkeypatch.setattr(context_trees, "BLOCK_BYTES", 50)
     monkeypatch.setattr(context_trees, "BLOCK_EVENTS", 64)
+    monkeypatch.setattr(context_trees, "HELD_EVENTS", 80)
+    monkeypatch.setattr(context_trees, "TEXT_BITS", 2)
     rng = random.Random(1)
     texts = [" ".join(rng.choices(["the", "The", "wave", "waves", "rose", "é", "fell  \n"], k=9)) for _ in range(12)]
     texts += [None, "", "  ", "unseen words", "the", "the"]
@@ -112,6 +114,16 @@ def test_event_table_finds_exactly_its_events():
     assert (context_trees.EventTable(events[:0]).find(events) == -1).all()
 
 
+def test_repeated_events_are_searched_for_once(monkeypatch):
+    table, searched = context_trees.EventTable(np.array([7, 9])), []
+    find = table.find
+    monkeypatch.setattr(table, "find", lambda events: searched.extend(events.tolist()) or find(events))
+    last = (1 << context_trees.TEXT_BITS) - 1
+    found = table.look_up(np.array([0, last, 2, 2, 0]), np.array([9, 9, 8, (1 << 48) - 1, 9]))
+    assert [x.tolist() for x in found] == [[2, 0, 0, last, 2], [8, 9, 9, 9, (1 << 48) - 1], [-1, 1, 1, 1, -1]]
+    assert searched == [8, 9, (1 << 48) - 1]
+
+
 def test_no_texts_and_no_training_texts(spark):
     docs = spark.createDataFrame([(1, "a b", ""), (1, "a b", "")], DOCS)
     found = context_trees.score_texts(docs, F.lit(False)).collect()
