@@ -16,18 +16,22 @@ def table_path(data_dir: str, name: str) -> str:
 
 #: Bytes of Parquet that one task reads, at most, but for a larger row group.
 SPLIT_BYTES = 8 << 20
+#: Bytes that one task gets from a shuffle, as far as there are partitions enough.
+SHUFFLE_BYTES = 16 << 20
 
 
 def bound_splits(spark: SparkSession) -> None:
-    """Make tasks read ``SPLIT_BYTES`` at once, unless the session sets a limit of its own.
+    """Make tasks read ``SPLIT_BYTES`` or ``SHUFFLE_BYTES`` at once, unless the session sets limits of its own.
 
     Bronze repeats itself, so Parquet packs a row into 5 to 20 bytes, but sorting it takes
     over 300. Of Spark's usual 128 MB, a task that looks for the latest versions would
-    have to sort gigabytes of rows.
+    have to sort gigabytes of rows. Shuffled keys are packed as well: to find repeated ones,
+    a task takes about fifteen times the memory of what it reads.
     """
-    name = "spark.sql.files.maxPartitionBytes"
-    if spark.conf.get(name, None) is None:
-        spark.conf.set(name, f"{SPLIT_BYTES}b")
+    for name, most in (("spark.sql.files.maxPartitionBytes", SPLIT_BYTES),
+                       ("spark.sql.adaptive.advisoryPartitionSizeInBytes", SHUFFLE_BYTES)):
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, f"{most}b")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -123,3 +123,12 @@ def test_tasks_read_bounded_pieces_unless_the_session_says_otherwise(spark, smal
     for session in (own, unset):
         read_table(session, small_dir, "raw_buoy_observations")
     assert (own.conf.get(name), unset.conf.get(name)) == ("64m", f"{8 << 20}b")
+
+
+def test_tasks_get_bounded_pieces_of_a_shuffle_unless_the_session_says_otherwise(spark, small_dir):
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    own, unset = spark.newSession(), spark.newSession()
+    own.conf.set(name, "64m")
+    for session in (own, unset):
+        read_table(session, small_dir, "raw_buoy_observations")
+    assert (own.conf.get(name), unset.conf.get(name)) == ("64m", f"{16 << 20}b")
